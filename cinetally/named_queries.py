@@ -9,7 +9,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "quality", "incremental", "reports", "streaming", "affinity")
+PACKAGES = ("plans", "quality", "incremental", "reports", "streaming", "affinity", "models")
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.schemas import AGE_BANDS, GENDERS, OCCUPATION_RANGE
+from cinetally.schemas import AGE_BANDS, GENDERS, OCCUPATIONS
 
 _ZIP_CODE = r"\A[0-9]{5}(-[0-9]{4})?\z"
 
@@ -18,7 +18,7 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
     usable = {
         "gender": F.when(gender.isin(*GENDERS), gender),
         "age": F.when(age.isin(*AGE_BANDS), age),
-        "occupation": F.when(occupation.between(*OCCUPATION_RANGE), occupation),
+        "occupation": F.when(occupation.isin(*OCCUPATIONS), occupation),
         "zip_code": F.when(zip_code.rlike(_ZIP_CODE), zip_code.substr(1, 5)),
     }
     lost = [(F.col(name).isNotNull() & kept.isNull()).cast("int") for name, kept in usable.items()]

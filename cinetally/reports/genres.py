@@ -14,7 +14,7 @@ from cinetally.operators.joins import skew_join
 from cinetally.operators.ranking import top_k
 from cinetally.plans.views import movie_genres, votes_by
 from cinetally.reports.movies import best_rated
-from cinetally.schemas import OCCUPATION_RANGE
+from cinetally.schemas import OCCUPATIONS
 
 
 def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def top_genres_per_user(ratings: DataFrame, movies: DataFrame, size: int = 3) ->
 
 def occupation_affinity(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
     """Votes per occupation and genre. A `lift` above 1 means more votes than the genre usually gets."""
-    employed = profiles.where(F.col("occupation").between(*OCCUPATION_RANGE))
+    employed = profiles.where(F.col("occupation").isin(*OCCUPATIONS))
     by_movie = votes_by(skew_join(ratings, employed, "userid"), "occupation", "movieid")
     cells = (
         skew_join(by_movie, movie_genres(movies), "movieid")

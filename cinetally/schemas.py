@@ -65,7 +65,7 @@ STARS = (1, 2, 3, 4, 5)
 LOWEST_STAR, HIGHEST_STAR = STARS[0], STARS[-1]
 LIKED_FROM = 4
 
-# Profile codes: genders, the first year of each age band, and the range of occupation codes.
+# Profile codes: genders, the first year of each age band, and occupations.
 GENDERS = ("F", "M")
 AGE_BANDS = (1, 18, 25, 35, 45, 50, 56)
-OCCUPATION_RANGE = (0, 20)
+OCCUPATIONS = tuple(range(21))

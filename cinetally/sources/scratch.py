@@ -28,6 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its own lineage in the shared folder, even if that was named after start-up."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new URI in this run's own part of the shared folder, removed when the application ends."""
     run_folder = temporary_folder(spark, child(shared_folder(spark), _RUN_FOLDER))
