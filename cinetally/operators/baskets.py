@@ -16,13 +16,13 @@ BASKET_SIZE = 256
 _PLACES = 2**31
 
 
-def baskets(links: DataFrame, size: int = BASKET_SIZE) -> DataFrame:
-    """Gather distinct (owner, item) rows into `entries` of about `size` rows at most.
+def baskets(links: DataFrame) -> DataFrame:
+    """Gather distinct (owner, item) rows into `entries` of about `BASKET_SIZE` rows at most.
 
     Items are put in one pseudo-random order for all owners. An owner's baskets are numbered in
     `part`, from 0 to `parts` - 1, and hold consecutive ranges of that order.
     """
-    counts = links.groupBy("owner").agg(F.ceil(F.count("*") / size).alias("parts"))
+    counts = links.groupBy("owner").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("parts"))
     place = F.pmod(F.xxhash64("item"), F.lit(_PLACES))
     entry = F.struct(place.alias("place"), *links.drop("owner").columns)
     return (
@@ -34,7 +34,7 @@ def baskets(links: DataFrame, size: int = BASKET_SIZE) -> DataFrame:
 
 
 def partner_lists(
-    links: DataFrame, carry: Sequence[str] = (), both_ways: bool = False, size: int = BASKET_SIZE
+    links: DataFrame, carry: Sequence[str] = (), both_ways: bool = False
 ) -> DataFrame:
     """Each link with `other_item`: an array of at most one basket of its owner's items.
 
@@ -43,7 +43,7 @@ def partner_lists(
     """
     part, last = F.col("part"), F.col("parts") - 1
     fields = ["item", *carry]
-    packed = baskets(links, size)
+    packed = baskets(links)
     left = packed.select(
         "owner",
         part.alias("left"),

@@ -15,13 +15,12 @@ def skew_join(
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits an
     oversized partition over many tasks. But it skips the split whenever the join shares its
     partitioning with an aggregate or window before or after it, as a join with per-key totals
-    does. Adding a hash of the key to the join columns gives the join a partitioning of its own,
-    so the split always applies. The result is that of `rows.join(other, on, how)`.
+    does. Joining on a copy of the key as well gives the join a partitioning of its own, so the
+    split always applies. The result is that of `rows.join(other, on, how)`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys).alias("_route")
-    joined = rows.select("*", route).join(other.select("*", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    left, right = (side.selectExpr("*", f"`{keys[0]}` AS _route") for side in (rows, other))
+    return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

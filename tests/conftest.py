@@ -1,11 +1,14 @@
 """Fixtures: one local Spark session, and the folders of input tables that tests run on."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cinetally.sources import filesystem, keyed_table
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -17,6 +20,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("cinetally-tests")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.ui.enabled", "false")
@@ -28,6 +32,24 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(earlier.items()):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -46,3 +68,31 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), genre_names=[("Drama",), ("Comedy",)])
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    """Each of the data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context in which the run is stopped at a keyed table's commit, just before or just after."""
+
+    @contextmanager
+    def stopping(number=1, committed=False):
+        commits = count(1)
+
+        def mark_or_stop(spark, folder):
+            stops = next(commits) == number
+            if committed or not stops:
+                filesystem.mark_committed(spark, folder)
+            if stops:
+                raise OSError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(keyed_table, "mark_committed", mark_or_stop)
+            yield
+
+    return stopping

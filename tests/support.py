@@ -1,6 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -68,6 +70,21 @@ def assert_matches_sql(table, data_dir, statement):
     assert_rows(table, rows)
 
 
+def write_export(folder, **files):
+    """Write each list of lines as `<name>.dat`, and return the folder."""
+    Path(folder).mkdir(exist_ok=True)
+    for name, lines in files.items():
+        Path(folder, f"{name}.dat").write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(folder)
+
+
+def plan_of(table):
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
 def data_files(folder):
     return sorted(Path(folder).rglob("part-*.parquet"))
 
