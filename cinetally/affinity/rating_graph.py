@@ -1,10 +1,10 @@
 """The shape of the graph that links users to the movies they rated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import has_both_ids, is_vote
-from cinetally.operators.graphs import connected_components, k_core
+from cinetally.operators.graphs import bipartite_core, connected_components
 from cinetally.operators.joins import skew_join, stack_labelled
 from cinetally.operators.minhash import similar_sets
 from cinetally.plans.views import links
@@ -24,17 +24,9 @@ def similar_users(ratings: DataFrame, min_jaccard: float = 0.6, min_movies: int
 
 def dense_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     """The users and movies that keep `min_links` distinct votes once all thinner ones are gone."""
-
-    def node(column: str) -> Column:
-        return F.struct(F.lit(column == "userid").alias("is_user"), F.col(column).alias("id"))
-
-    voted = materialize(links(ratings.where(is_vote())), "links")
-    edges = voted.select(node("userid").alias("node"), node("movieid").alias("neighbour"))
-    return k_core(edges, min_links).select(
-        F.when(F.col("node.is_user"), "user").otherwise("movie").alias("kind"),
-        F.col("node.id").alias("entity_id"),
-        F.col("degree").alias("core_links"),
-    )
+    core = bipartite_core(materialize(links(ratings.where(is_vote())), "links"), min_links)
+    kind = F.when(F.col("side") == 0, "user").otherwise("movie")
+    return core.select(kind, "node", "degree").toDF("kind", "entity_id", "core_links")
 
 
 def islands(ratings: DataFrame) -> DataFrame:

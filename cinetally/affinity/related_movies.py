@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.ratings import has_both_ids, is_like
+from cinetally.functions.ratings import has_both_ids, highest_first, is_like
 from cinetally.operators.cooccurrence import frequent_pairs, top_overlaps
 from cinetally.operators.joins import skew_join
 from cinetally.operators.ranking import top_k
@@ -24,7 +24,7 @@ def similar_movies(ratings: DataFrame, size: int = 10, min_common_raters: int =
         F.col("shared").alias("common_raters"),
         cosine.alias("similarity"),
     )
-    order = [F.round("similarity", 9).desc(), "similar_movieid"]
+    order = [highest_first("similarity"), "similar_movieid"]
     return top_k(pairs, ["movieid"], order, size).select(
         "movieid", "rank", "similar_movieid", "common_raters", "similarity"
     )

@@ -57,3 +57,8 @@ def mean_vote() -> Column:
 def total(counts: Column | str) -> Column:
     """Sum of counts that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def highest_first(score: str) -> Column:
+    """Descending order of a score to nine decimals, so that summation noise can't break a tie."""
+    return F.floor(F.col(score) * 1e9 + 0.5).desc()

@@ -10,7 +10,7 @@ from cinetally.incremental.catalog import Catalog
 from cinetally.incremental.current_ratings import CurrentRatings, TopLists, changed_places
 from cinetally.incremental.monthly_ratings import MonthlyRatings
 from cinetally.incremental.movie_stats import MovieStats
-from cinetally.sources.archive import unordered_deliveries
+from cinetally.sources.archive import deliveries
 from cinetally.sources.scratch import output_folder
 from cinetally.sources.tables import read_tables
 
@@ -20,7 +20,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_path: str | None =
     ratings, updates = read_tables(spark, data_dir, "ratings", "rating_updates")
     current = CurrentRatings(spark, output_folder(spark, output_path))
     current.create(ratings)
-    for batch in unordered_deliveries(updates):
+    for batch in deliveries(updates):
         current.apply(batch)
     return current.read()
 
@@ -33,7 +33,7 @@ def refresh_movie_stats(
     stats = MovieStats(spark, output_folder(spark, output_path))
     stats.create(ratings)
     stats.publish(movies)
-    for batch in unordered_deliveries(updates):
+    for batch in deliveries(updates):
         stats.apply(batch)
     return stats.publish(movies)
 
@@ -57,7 +57,7 @@ def merge_catalog_edits(
     movies, edits = read_tables(spark, data_dir, "movies", "movie_updates")
     catalog = Catalog(spark, output_folder(spark, output_path))
     catalog.create(movies)
-    for batch in unordered_deliveries(edits):
+    for batch in deliveries(edits):
         catalog.apply(batch)
     return catalog.read()
 

@@ -15,7 +15,7 @@ def assign_audiences(rated: DataFrame, space: GenreSpace, count: int) -> DataFra
 
     Users who rated no labelled movie have no mix and are left out.
     """
-    mix = space.vector(lambda index: F.col("mentions")[index] / F.col("mention_count"))
+    mix = space.vector("mentions[{i}] / mention_count")
     mixes = space.user_mentions(rated).select("userid", "mention_count", mix.alias("mix"))
     mixes = materialize(mixes, "mixes")
     if mixes.isEmpty():
@@ -31,12 +31,7 @@ def cluster_user_tastes(
     """Each user's audience, and the squared `distance` of their mix from the audience's mean mix."""
     space = GenreSpace.of_allowed_genres(movies, genre_names)
     members = assign_audiences(links(ratings), space, count)
-    mix, centre = F.col("mix"), F.col("centre")
-    centres = members.groupBy("cluster_id").agg(
-        space.vector(lambda index: F.avg(mix[index])).alias("centre")
-    )
-    return (
-        members.join(F.broadcast(centres), "cluster_id")
-        .withColumn("squares", space.vector(lambda index: (mix[index] - centre[index]) ** 2))
-        .select("userid", "mention_count", "cluster_id", space.total("squares").alias("distance"))
-    )
+    centres = members.groupBy("cluster_id").agg(space.vector("avg(mix[{i}])").alias("centre"))
+    distance = space.total("pow(mix[{i}] - centre[{i}], 2)").alias("distance")
+    centred = members.join(F.broadcast(centres), "cluster_id")
+    return centred.select("userid", "mention_count", "cluster_id", distance)

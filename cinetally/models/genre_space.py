@@ -1,6 +1,6 @@
 """Movies and users as vectors over a short list of genres."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ class GenreSpace:
         if not 0 < len(names) <= MAX_GENRES:
             raise ValueError(f"There must be from 1 to {MAX_GENRES} genres")
         self.names = sorted(names)
-        genre = F.col("genre")
-        labels = self.vector(lambda index: F.max((genre == self.names[index]).cast("int")))
-        labelled = movie_genres(movies).where(genre.isin(self.names))
-        self.movies = materialize(labelled.groupBy("movieid").agg(labels.alias("labels")), "labels")
+        dimension = F.array_position(F.lit(self.names), F.col("genre")) - 1
+        labelled = movie_genres(movies).withColumn("dimension", dimension).where("dimension >= 0")
+        labels = self.vector("max(int(dimension = {i}))").alias("labels")
+        self.movies = materialize(labelled.groupBy("movieid").agg(labels), "labels")
 
     @classmethod
     def of_allowed_genres(cls, movies: DataFrame, genre_names: DataFrame) -> "GenreSpace":
@@ -38,20 +38,19 @@ class GenreSpace:
         usage = movie_genres(movies).groupBy("genre").count().orderBy(F.desc("count"), "genre")
         return cls(movies, [row.genre for row in usage.head(count)] or [""])
 
-    def vector(self, element: Callable[[int], Column]) -> Column:
-        """The array of `element(index)` for all genres. The elements may be aggregates."""
-        return F.array(*map(element, range(len(self.names))))
+    def vector(self, element: str) -> Column:
+        """The array of a SQL expression, which may be an aggregate, for each dimension `{i}`."""
+        return F.expr(f"array({', '.join(element.format(i=i) for i in range(len(self.names)))})")
 
-    def total(self, vector: str) -> Column:
-        """The sum of the elements of a vector."""
-        return sum(F.col(vector)[index] for index in range(len(self.names)))
+    def total(self, element: str) -> Column:
+        """The sum of a SQL expression over all dimensions `{i}`."""
+        return F.expr(" + ".join(element.format(i=i) for i in range(len(self.names))))
 
     def user_mentions(self, links: DataFrame) -> DataFrame:
         """For each user with a labelled movie, the `mentions` of each genre and `mention_count`."""
-        mentions = self.vector(lambda index: F.sum(F.col("labels")[index]))
         return (
             skew_join(links, self.movies, "movieid")
             .groupBy("userid")
-            .agg(mentions.alias("mentions"))
-            .withColumn("mention_count", self.total("mentions"))
+            .agg(self.vector("sum(labels[{i}])").alias("mentions"))
+            .withColumn("mention_count", self.total("mentions[{i}]"))
         )

@@ -1,9 +1,8 @@
 """Suggest a movie's genre from what else its raters rate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.ratings import total
 from cinetally.models.genre_space import GenreSpace
 from cinetally.operators.joins import skew_join
 from cinetally.plans.views import links
@@ -20,41 +19,39 @@ def suggest_genres(
     """
     space = GenreSpace.of_allowed_genres(movies, genre_names)
     rated = materialize(links(ratings), "links")
-    labels, raters = F.col("labels"), F.col("rater_count")
     own = materialize(
         rated.groupBy("movieid")
         .agg(F.count("*").alias("rater_count"))
         .join(space.movies, "movieid", "left")
-        .withColumn("labels", F.coalesce(labels, F.array_repeat(F.lit(0), len(space.names))))
-        .withColumn("label_count", space.total("labels")),
+        .withColumn("labels", F.coalesce("labels", space.vector("0")))
+        .withColumn("label_count", space.total("labels[{i}]")),
         "own-labels",
     )
-    all_mentions = own.agg(space.vector(lambda index: total(raters * labels[index]))).scalar()
-
-    def rater_share(index: int) -> Column:
-        elsewhere = F.col("mention_count") - F.col("label_count")
-        return F.avg(F.try_divide(F.col("mentions")[index] - labels[index], elsewhere))
-
-    def prominence(index: int) -> Column:
-        usual = F.col("others")[index] / F.col("other_count")
-        return F.coalesce((F.col("shares")[index] - usual) / F.sqrt(usual), usual)
+    judged = own.where(F.col("rater_count") >= min_raters)
+    tastes = materialize(space.user_mentions(rated), "mentions")
+    rater_share = "avg(try_divide(mentions[{i}] - labels[{i}], mention_count - label_count))"
+    shares = (
+        skew_join(skew_join(rated, judged, "movieid"), tastes, "userid")
+        .groupBy("movieid")
+        .agg(space.vector(rater_share).alias("shares"))
+    )
 
-    # One extra mention of every genre keeps its usual share above 0.
-    others = space.vector(lambda index: F.col("all")[index] - raters * labels[index] + 1)
+    # One extra mention of every genre keeps its usual share above 0. A movie whose raters say
+    # nothing about it gets the most usual genre.
+    all_mentions = own.agg(space.vector("sum(rater_count * labels[{i}]) + 1")).scalar()
+    prominence = space.vector("coalesce((shares[{i}] - usual[{i}]) / sqrt(usual[{i}]), usual[{i}])")
     best = F.array_position("prominence", F.array_max("prominence")).cast("int")
-    judged = skew_join(rated, own.where(raters >= min_raters), "movieid")
     return (
-        skew_join(judged, space.user_mentions(rated), "userid", "left")
-        .groupBy(*own.columns)
-        .agg(space.vector(rater_share).alias("shares"))
-        .withColumn("all", all_mentions)
-        .withColumn("others", others)
-        .withColumn("other_count", space.total("others"))
-        .withColumn("prominence", space.vector(prominence))
+        judged.join(shares, "movieid", "left")
+        .withColumn("all_mentions", all_mentions)
+        .withColumn("others", space.vector("all_mentions[{i}] - rater_count * labels[{i}]"))
+        .withColumn("other_count", space.total("others[{i}]"))
+        .withColumn("usual", space.vector("others[{i}] / other_count"))
+        .withColumn("prominence", prominence)
         .select(
             "movieid",
             "rater_count",
             F.element_at(F.lit(space.names), best).alias("suggested_genre"),
-            F.when(F.col("label_count") > 0, F.element_at(labels, best) == 1).alias("agrees"),
+            F.when(F.col("label_count") > 0, F.element_at("labels", best) == 1).alias("agrees"),
         )
     )

@@ -1,10 +1,14 @@
-"""Predict what a user will like before they have rated anything."""
+"""Predict what a user will like before they have rated anything.
+
+A vote is expected to lie above the overall mean by the movie's `reception`, plus the `taste` that
+people of the user's gender, age band and occupation have shown for the movie's genres. Both are
+damped means, so learning them takes aggregates only. A logistic regression then turns expected
+stars into the chance of a like.
+"""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import is_like, mean_vote, summed_vote_totals
@@ -12,63 +16,67 @@ from cinetally.models.holdout import hold_out_newest_users
 from cinetally.operators.joins import skew_join
 from cinetally.plans.views import PAIR, movie_genres, votes_by
 from cinetally.quality.profiles import clean_profiles
-from cinetally.reports.audience import DEMOGRAPHICS
+from cinetally.schemas import DEMOGRAPHICS
 from cinetally.sources.scratch import materialize
 
-# A movie's mean leans towards the overall mean as if it had this many votes more.
-PRIOR_VOTES = 5
-
-# Genres, and their pairings with profile values, are hashed into this many slots.
-SLOTS = 8_192
+# A movie's reception and a group's taste lean towards 0 as if they had this many votes more.
+MOVIE_PRIOR_VOTES = 5
+TASTE_PRIOR_VOTES = 150
 
 
 def predict_newcomer_likes(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each vote of the newest fifth of the users, the `probability` that it is a like.
-
-    A logistic regression learns from all other users' votes how a like depends on the movie's mean
-    and popularity, and on each pairing of a gender, age band or occupation with a genre.
-    """
+    """For each vote of the newest fifth of the users, the `probability` that it is a like."""
     training, newcomers = hold_out_newest_users(ratings)
     liked = is_like().alias("liked")
     if newcomers.isEmpty():
         return newcomers.select(*PAIR, liked, F.lit(0.5).alias("probability"))
 
-    facts = materialize(_movie_facts(training, movies), "movie-facts")
-    profiles = clean_profiles(profiles)
-    examples = _with_features(training, facts, profiles, counted=True)
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
-    model = regression.fit(examples.withColumn("label", is_like().cast("double")))
-
-    scored = model.transform(_with_features(newcomers, facts, profiles, counted=False))
-    return scored.select(*PAIR, liked, vector_to_array("probability")[1].alias("probability"))
-
-
-def _movie_facts(training: DataFrame, movies: DataFrame) -> DataFrame:
-    """The vote totals and hashed `genres` of every movie that has either."""
-    slots = F.collect_set(F.pmod(F.hash("genre"), F.lit(SLOTS))).alias("genres")
-    genres = movie_genres(movies).groupBy("movieid").agg(slots)
-    return votes_by(training, "movieid").join(genres, "movieid", "full")
-
-
-def _with_features(
-    votes: DataFrame, facts: DataFrame, profiles: DataFrame, counted: bool
-) -> DataFrame:
-    """Add `features`. A vote that is `counted` in its movie's totals is taken out of them again."""
-    mean = facts.agg(*summed_vote_totals()).select(mean_vote()).scalar()
-    others = F.coalesce("vote_count", F.lit(0)) - int(counted)
-    their_stars = F.coalesce("vote_sum", F.lit(0)) - (F.col("rating") if counted else 0)
-    pairings = F.transform(
-        F.coalesce("genres", F.array(F.lit(-1))),
-        lambda genre: F.array(*(F.hash(genre, F.lit(trait), trait) for trait in DEMOGRAPHICS)),
+    totals = materialize(votes_by(training, "movieid"), "movie-totals")
+    mean = totals.agg(*summed_vote_totals()).select(mean_vote()).first().avg_rating
+    profiles, genres = clean_profiles(profiles), movie_genres(movies)
+
+    def reception(votes: Column, stars: Column) -> Column:
+        return F.coalesce((stars - votes * mean) / (votes + MOVIE_PRIOR_VOTES), F.lit(0.0))
+
+    def per_genre(votes: DataFrame) -> DataFrame:
+        return skew_join(skew_join(votes, profiles, "userid", "left"), genres, "movieid", "left")
+
+    # A training vote is taken out of its movie's totals, as a newcomer's vote isn't in them either.
+    examples = skew_join(training, totals, "movieid").withColumn(
+        "reception", reception(F.col("vote_count") - 1, F.col("vote_sum") - F.col("rating"))
+    )
+    intercept, slope = _fit_like_odds(examples)
+    tastes = _fit_tastes(per_genre(examples), F.col("rating") - mean - F.col("reception"))
+
+    with_taste = (
+        skew_join(_per_trait(per_genre(newcomers)), tastes, ["genre", "trait"], "left")
+        .groupBy(*PAIR, "rating")
+        .agg((len(DEMOGRAPHICS) * F.avg(F.coalesce("taste", F.lit(0.0)))).alias("taste"))
     )
-    inputs = {
-        "reception": (their_stars - others * mean) / (others + PRIOR_VOTES),
-        "popularity": F.log1p(others),
-        "pairings": F.flatten(pairings),
-    }
-    stages = [
-        HashingTF(inputCol="pairings", outputCol="tastes", numFeatures=SLOTS),
-        VectorAssembler(inputCols=["reception", "popularity", "tastes"], outputCol="features"),
-    ]
-    joined = skew_join(skew_join(votes, profiles, "userid", "left"), facts, "movieid", "left")
-    return PipelineModel(stages).transform(joined.withColumns(inputs))
+    expected = reception(F.col("vote_count"), F.col("vote_sum")) + F.col("taste")
+    probability = (1 / (1 + F.exp(-intercept - slope * expected))).alias("probability")
+    return skew_join(with_taste, totals, "movieid", "left").select(*PAIR, liked, probability)
+
+
+def _fit_like_odds(examples: DataFrame) -> tuple[float, float]:
+    """Intercept and slope of the log odds of a like, fitted to counts per hundredth of a star."""
+    step = F.rint(F.col("reception") * 100) / 100
+    counts = examples.groupBy(step.alias("step"), is_like().cast("double").alias("label")).count()
+    points = materialize(counts, "likes").withColumn("features", array_to_vector(F.array("step")))
+    model = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3).fit(points)
+    return model.intercept, float(model.coefficients[0])
+
+
+def _fit_tastes(genre_votes: DataFrame, surplus: Column) -> DataFrame:
+    """The damped mean `surplus` of stars, as `taste`, per genre and trait."""
+    per_profile = genre_votes.groupBy("genre", *DEMOGRAPHICS).agg(
+        F.count("*").alias("votes"), F.sum(surplus).alias("surplus")
+    )
+    taste = (F.sum("surplus") / (F.sum("votes") + TASTE_PRIOR_VOTES)).alias("taste")
+    return materialize(_per_trait(per_profile).groupBy("genre", "trait").agg(taste), "tastes")
+
+
+def _per_trait(rows: DataFrame) -> DataFrame:
+    """Each row once per `trait`, such as 'age=25', or plain 'age' if the age is unknown."""
+    traits = F.array(*(F.concat_ws("=", F.lit(name), name) for name in DEMOGRAPHICS))
+    return rows.withColumn("trait", F.explode(traits))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinetally.models.audiences import assign_audiences
 from cinetally.models.genre_space import GenreSpace
 from cinetally.models.holdout import hold_out_latest_votes
-from cinetally.operators.concurrency import in_parallel
+from cinetally.concurrency import in_parallel
 from cinetally.operators.joins import skew_join, stack
 from cinetally.operators.ranking import number_rows, top_k
 from cinetally.plans.views import PAIR, listed_ids

@@ -1,7 +1,7 @@
-"""The items of each owner as short arrays, from which co-occurrences can be counted.
+"""The items that go together under each owner, as short arrays instead of as pairs.
 
-An owner with many items gets several baskets. They are matched up on separate tasks, so neither a
-row nor a task's share of the work grows with the size of an owner.
+An owner with many items is cut into several baskets, and each two baskets meet in a task of their
+own. So neither a row nor a task's share of the work grows with the size of an owner.
 """
 
 from collections.abc import Sequence
@@ -16,54 +16,54 @@ BASKET_SIZE = 256
 _PLACES = 2**31
 
 
-def baskets(links: DataFrame) -> DataFrame:
-    """Gather distinct (owner, item) rows into `entries` of about `BASKET_SIZE` rows at most.
+def partner_lists(
+    links: DataFrame, carry: Sequence[str] = (), both_ways: bool = False
+) -> DataFrame:
+    """Each of the distinct (owner, item) links with arrays `other_item` of its owner's items.
 
-    Items are put in one pseudo-random order for all owners. An owner's baskets are numbered in
-    `part`, from 0 to `parts` - 1, and hold consecutive ranges of that order.
+    An array holds at most about `BASKET_SIZE` items, and every column in `carry` gets a parallel
+    array `other_<column>`. Of two items, one lists the other, and it is the same one for all
+    owners. With `both_ways` each lists the other, and also itself.
     """
-    counts = links.groupBy("owner").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("parts"))
-    place = F.pmod(F.xxhash64("item"), F.lit(_PLACES))
-    entry = F.struct(place.alias("place"), *links.drop("owner").columns)
+    index, lows, size = F.col("index"), F.col("lows"), F.size("other_item")
+    within_basket, is_low = lows == size, index < lows
+    start = F.when(within_basket, 0 if both_ways else index + 1).when(is_low, lows).otherwise(0)
+    end = F.when(is_low, size).otherwise(lows if both_ways else 0)
+    lists = {f"other_{name}": F.col("entries")[name] for name in ("item", *carry)}
     return (
-        skew_join(links, counts.where(F.col("parts") > 1), "owner", "left")
-        .fillna(1, "parts")
-        .groupBy("owner", "parts", F.floor(place / _PLACES * F.col("parts")).alias("part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        _tiles(links)
+        .withColumns(lists)
+        .select("*", F.posexplode("entries").alias("index", "entry"))
+        .where(start < end)
+        .select(
+            "owner",
+            "entry.*",
+            *(F.slice(name, start + 1, end - start).alias(name) for name in lists),
+        )
+        .drop("place")
     )
 
 
-def partner_lists(
-    links: DataFrame, carry: Sequence[str] = (), both_ways: bool = False
-) -> DataFrame:
-    """Each link with `other_item`: an array of at most one basket of its owner's items.
+def _tiles(links: DataFrame) -> DataFrame:
+    """The `entries` of each basket, and of each two baskets, of an owner.
 
-    Every column in `carry` gets a parallel array `other_<column>`. Two items of an owner meet once.
-    With `both_ways` each of them lists the other, and an item also lists itself.
+    Items get a pseudo-random place that is the same for all owners, and an owner's baskets hold
+    consecutive ranges of places. So the first `lows` entries of a tile are its lower basket.
     """
-    part, last = F.col("part"), F.col("parts") - 1
-    fields = ["item", *carry]
-    packed = baskets(links)
-    left = packed.select(
-        "owner",
-        part.alias("left"),
-        F.explode(F.sequence(F.lit(0) if both_ways else part, last)).alias("right"),
-        "entries",
-    )
-    right = packed.select(
-        "owner",
-        F.explode(F.sequence(F.lit(0), last if both_ways else part)).alias("left"),
-        part.alias("right"),
-        *(F.col("entries")[name].alias(f"other_{name}") for name in fields),
+    counts = links.groupBy("owner").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("baskets"))
+    place, baskets = F.pmod(F.xxhash64("item"), F.lit(_PLACES)), F.coalesce("baskets", F.lit(1))
+    entry = F.struct(place.alias("place"), "item", *links.drop("owner", "item").columns)
+    copies = (
+        skew_join(links, counts.where("baskets > 1"), "owner", "left")
+        .withColumn("basket", F.floor(place / _PLACES * baskets))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), baskets - 1)))
+        .withColumns({"low": F.least("basket", "met"), "high": F.greatest("basket", "met")})
     )
-    tile = ["owner", "left", "right"]
-    tiles = spread(left, *tile).join(spread(right, *tile).hint("merge"), tile)
-
-    later_only = (F.col("left") == F.col("right")) & F.lit(not both_ways)
-    first = F.when(later_only, F.col("index") + 2).otherwise(1)
-    lists = [F.col(f"other_{name}") for name in fields]
-    return tiles.select("*", F.posexplode("entries").alias("index", "entry")).select(
-        "owner",
-        *(F.col("entry")[name].alias(name) for name in links.drop("owner").columns),
-        *(F.slice(of, first, F.size(of)).alias(f"other_{name}") for name, of in zip(fields, lists)),
+    return (
+        spread(copies, "owner", "low", "high")
+        .groupBy("owner", "low", "high")
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.count_if(F.col("basket") == F.col("low")).cast("int").alias("lows"),
+        )
     )

@@ -2,63 +2,72 @@
 
 No owner is sampled or cut short. The work is kept in check in three ways:
 
-- Pairs aren't shuffled. Each item's task receives its partners as arrays, adds them up in place and
-  passes on only the totals that can still matter.
+- An owner's pairs never become rows. An item's partners travel as arrays to one task, which adds
+  them up and passes on only the totals that can still matter.
 - A popular item is split into lanes by owner, and a large owner into baskets.
 - An owner who has so many items that their pairs would outweigh all others is never paired up. What
   they add is looked up for the pairs that the other owners produce.
 
-`links` is a stored table of distinct (owner, item) rows.
+`links` is a stored table of distinct (owner, item) rows with 64-bit ids.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.baskets import partner_lists
 from cinetally.operators.joins import skew_join, spread, stack
 from cinetally.operators.ranking import top_k
 
-OWNERS_PER_LANE = 8_192
+# A task adds up about this many meetings of two items at a time.
+MEETINGS_PER_BUNDLE = 400_000
 
 # An owner is dominant if the square of their items is more than this many times all links.
 DOMINANCE = 16
 MAX_DOMINANT_OWNERS = 4
 
 
+class _Workload(NamedTuple):
+    """The dominant owners, and the links and ordered pairs of all the others."""
+
+    dominant: list[int]
+    links: int
+    meetings: int
+
+
 def frequent_pairs(links: DataFrame, min_owners: int) -> DataFrame:
     """Both directions of each (item, other) that at least `min_owners` owners have in common.
 
     `shared` counts those owners. If the links have a `weight`, `product` sums the products of their
     two weights.
     """
-    weighted = "weight" in links.columns
-    # Fewer than `min_owners` owners cannot make a pair frequent alone, so the others reveal them all.
-    dominant = _dominant_owners(links, min(min_owners - 1, MAX_DOMINANT_OWNERS))
-    is_frequent = F.col("shared") >= min_owners - len(dominant)
+    carry, measures = [], ["shared"]
+    if "weight" in links.columns:
+        carry, measures = ["weight"], ["shared", "product"]
+    # Fewer than `min_owners` owners can't make a pair frequent, so the rest reveal all such pairs.
+    load = _measure(links, min(min_owners - 1, MAX_DOMINANT_OWNERS))
+    needed = min_owners - len(load.dominant)
 
     items = links.groupBy("item").agg(F.count("*").alias("owners"))
     kept = skew_join(links, items.where(F.col("owners") >= min_owners), "item")
-    measures = {"shared": F.count("*")}
-    if weighted:
-        measures["product"] = F.sum(F.col("weight").cast("double") * F.col("other_weight"))
     pairs = (
-        _meetings(kept, dominant, carry=["weight"] if weighted else [])
-        .groupBy("item", "lane", "other")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .where(is_frequent | _is_split())
+        _lane_totals(kept, load, carry, min_shared=needed)
         .groupBy("item", "other")
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .where(is_frequent)
+        .where(F.col("shared") >= needed)
     )
-    for owner in dominant:
+    for owner in load.dominant:
         pairs = _add_owner(pairs, links.where(F.col("owner") == owner))
-    directions = F.array(
-        F.struct("item", "other"),
-        F.struct(F.col("other").alias("item"), F.col("item").alias("other")),
-    )
-    return pairs.where(F.col("shared") >= min_owners).select(F.inline(directions), *measures)
+    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    directions = F.inline(F.array(F.struct("item", "other"), mirrored))
+    return pairs.where(F.col("shared") >= min_owners).select(directions, *measures)
 
 
 def top_overlaps(links: DataFrame, k: int) -> DataFrame:
@@ -66,63 +75,91 @@ def top_overlaps(links: DataFrame, k: int) -> DataFrame:
 
     Ties go to the smaller id.
     """
-    dominant = _dominant_owners(links, MAX_DOMINANT_OWNERS)
-    bits = [F.when(F.col("owner") == owner, 1 << index) for index, owner in enumerate(dominant)]
+    load = _measure(links, MAX_DOMINANT_OWNERS)
+    bits = [F.when(F.col("owner") == owner, 1 << bit) for bit, owner in enumerate(load.dominant)]
     items = links.groupBy("item").agg(
-        F.count("*").alias("owners"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("holders")
-    )
-    if dominant:
-        carry, held = ["holders"], F.bit_count(F.col("holders").bitwiseAND(F.col("other_holders")))
-    else:
-        carry, held = [], F.lit(0)
-
-    shared = F.col("met") + F.col("held")
-    in_lane = Window.partitionBy("item", "lane").orderBy(shared.desc(), "other")
-    contenders = (
-        _meetings(skew_join(links, items, "item"), dominant, carry, both_ways=True)
-        .groupBy("item", "lane", "other")
-        .agg(F.count("*").alias("met"), F.max(held).alias("held"))
-        .withColumn("place", F.row_number().over(in_lane))
-        .where((F.col("place") <= k) | _is_split())
+        F.count("*").alias("owners"),
+        F.bit_or(F.coalesce(*bits, F.lit(0)).cast("byte")).alias("holders"),
     )
-    if dominant:
-        unmet = _held_contenders(items, len(dominant), k)
-        unmet = unmet.select("item", "other", F.lit(0).alias("met"), held.alias("held"))
-        contenders = stack([contenders, unmet])
-    totals = contenders.groupBy("item", "other").agg((F.sum("met") + F.max("held")).alias("shared"))
+    contenders = _lane_totals(skew_join(links, items, "item"), load, ["holders"], best=k)
+    if load.dominant:
+        contenders = stack([contenders, _held_contenders(items, len(load.dominant), k)])
+    shared = (F.sum("shared") + F.max("held")).alias("shared")
+    totals = contenders.groupBy("item", "other").agg(shared)
     return top_k(totals, ["item"], [F.desc("shared"), "other"], k).drop("rank")
 
 
-def _dominant_owners(links: DataFrame, at_most: int) -> list[int]:
+def _measure(links: DataFrame, max_dominant: int) -> _Workload:
     sizes = links.groupBy("owner").count()
-    all_links = sizes.agg(F.sum("count")).scalar()
-    dominant = sizes.where(F.col("count") > F.sqrt(DOMINANCE * all_links))
-    return [row.owner for row in dominant.orderBy(F.desc("count"), "owner").head(at_most)]
+    largest = sizes.orderBy(F.desc("count"), "owner").limit(max_dominant)
+    link_count, meetings, candidates = sizes.agg(
+        F.sum("count"),
+        F.sum(F.col("count").cast("decimal(19)") * F.col("count")),
+        largest.agg(F.collect_list(F.struct("owner", "count"))).scalar(),
+    ).first()
+    dominant = {owner: size for owner, size in candidates if size**2 > DOMINANCE * link_count}
+    return _Workload(
+        sorted(dominant),
+        (link_count or 0) - sum(dominant.values()),
+        int(meetings or 0) - sum(size**2 for size in dominant.values()),
+    )
 
 
-def _meetings(
-    links: DataFrame, dominant: Sequence[int], carry: Sequence[str], both_ways: bool = False
+def _lane_totals(
+    links: DataFrame,
+    load: _Workload,
+    carry: Sequence[str],
+    min_shared: int = 1,
+    best: int | None = None,
 ) -> DataFrame:
-    """The partners of each item under all but the dominant owners, partitioned by item and lane.
+    """Totals per (item, other) over all but the dominant owners, which may come in several parts.
+
+    `held` counts the `holders` bits that both items have. A complete total is passed on only if it
+    reaches `min_shared` and, if `best` is given, is among that many best of its item. With `best`
+    pairs come in both directions, else in one.
 
-    An item that fits into one lane has lane 0, and the lanes of the others count from 1.
+    Most pairs meet just once, the worst case for a hash aggregate. Sorting them in NumPy, a bounded
+    bundle at a time, is several times faster and never spills.
     """
-    lanes = F.ceil(F.col("owners") / OWNERS_PER_LANE)
-    lane = F.when(lanes > 1, F.pmod(F.xxhash64("owner"), lanes) + 1).otherwise(0)
-    lists = partner_lists(links.where(~F.col("owner").isin(dominant)), carry, both_ways)
-    routed = spread(lists.withColumn("lane", lane).drop("owner", "owners"), "item", "lane")
+
+    def add_up(bundle: pa.Table) -> pa.Table:
+        own = {name: bundle[name].to_numpy() for name in ("item", "split", *carry)}
+        met = {name: pc.list_flatten(bundle[f"other_{name}"]).to_numpy() for name in ("item", *carry)}
+        row = np.repeat(np.arange(len(bundle)), pc.list_value_length(bundle["other_item"]))
+        other_code, others = pd.factorize(met["item"], sort=True)
+        pair_code = pd.factorize(own["item"])[0][row] * len(others) + other_code
+        order = np.argsort(pair_code)
+        starts = np.flatnonzero(np.diff(pair_code[order], prepend=-1))
+        first = order[starts]
+
+        totals = pd.DataFrame({name: own[name][row[first]] for name in ("item", "split")})
+        totals["other"], totals["shared"] = met["item"][first], np.diff(starts, append=len(order))
+        totals["product"], totals["held"] = 0.0, 0
+        if "weight" in carry:
+            products = own["weight"].astype(np.float64)[row] * met["weight"]
+            totals["product"] = np.add.reduceat(products[order], starts)
+        if "holders" in carry:
+            totals["held"] += np.bitwise_count(own["holders"][row[first]] & met["holders"][first])
+
+        totals = totals[(totals.split | (totals.shared >= min_shared)) & (totals.item != totals.other)]
+        if best is not None:
+            totals = totals.iloc[np.argsort(-(totals.shared + totals.held), kind="stable")]
+            totals = totals[totals.split | (totals.groupby("item").cumcount() < best)]
+        return pa.Table.from_pandas(totals.drop(columns="split"), preserve_index=False)
+
+    bundles = max(1, math.ceil(load.meetings / MEETINGS_PER_BUNDLE))
+    lanes = F.ceil(F.col("owners") * (bundles / max(1, load.links)))
+    lane = F.pmod(F.xxhash64("owner"), lanes)
+    routes = {"split": lanes > 1, "bundle": F.pmod(F.xxhash64("item", lane), F.lit(bundles))}
+    paired = links.where(~F.col("owner").isin(load.dominant))
+    lists = partner_lists(paired, carry, both_ways=best is not None).withColumns(routes)
     return (
-        routed.select("*", F.posexplode("other_item").alias("index", "other"))
-        .withColumns({f"other_{name}": F.get(f"other_{name}", "index") for name in carry})
-        .where(F.col("item") != F.col("other"))
+        spread(lists.drop("owner", "owners"), "bundle")
+        .groupBy("bundle")
+        .applyInArrow(add_up, "item long, other long, shared long, product double, held long")
     )
 
 
-def _is_split() -> Column:
-    """Whether a lane's total is only a part of the pair's, and so must be passed on."""
-    return F.col("lane") > 0
-
-
 def _add_owner(pairs: DataFrame, owned: DataFrame) -> DataFrame:
     """Count one more owner, given by their links, in each pair of which they have both items."""
     weighted = "product" in pairs.columns
@@ -149,4 +186,9 @@ def _held_contenders(items: DataFrame, holder_count: int, k: int) -> DataFrame:
     leaders = top_k(held, ["holders", "holder"], ["item"], k + 1).select(
         "holder", F.col("item").alias("other"), F.col("holders").alias("other_holders")
     )
-    return held.join(F.broadcast(leaders), "holder").where(F.col("item") != F.col("other"))
+    common_holders = F.bit_count(F.col("holders").bitwiseAND(F.col("other_holders")))
+    return (
+        held.join(F.broadcast(leaders), "holder")
+        .where(F.col("item") != F.col("other"))
+        .select("item", "other", F.lit(0).alias("shared"), common_holders.alias("held"))
+    )

@@ -1,75 +1,110 @@
-"""Algorithms on undirected graphs, given as a table of edges (node, neighbour).
+"""Algorithms on undirected graphs with 64-bit node ids.
 
 Each pass is stored in the shared folder, so a lost executor costs at most one pass.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import skew_join, stack
 from cinetally.sources.scratch import materialize
 
+# Up to this many node ids are broadcast, so that the edges needn't be shuffled to meet them.
+MAX_BROADCAST_NODES = 2_000_000
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge once from either end."""
-    forth = F.struct("node", "neighbour")
-    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    return edges.select(F.inline(F.array(forth, back)))
+# A task follows chains within this many Arrow batches of edges at a time.
+BATCHES_PER_CHUNK = 100
 
 
-def k_core(edges: DataFrame, k: int) -> DataFrame:
+def bipartite_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes with at least `k` neighbours each inside it, with that `degree`.
 
-    `edges` is a stored table that holds each edge once. It is never rewritten: a pass takes away the
-    nodes below `k` and lowers their neighbours' degrees, until no node is below `k`.
+    `edges` is a stored table of two id columns that holds each edge once. A node is named by its
+    `side`, the index of its column, and its id `node`. The edges are never rewritten: a pass takes
+    away the nodes below `k` and lowers their neighbours' degrees, until no node is below `k`.
     """
-    arcs = both_directions(edges)
-    degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    arcs = [edges.toDF("node", "neighbour"), edges.toDF("neighbour", "node")]
+    is_thin = F.col("degree") < k
+    degrees = stack(
+        ends.groupBy("node").agg(F.count("*").alias("degree"), F.lit(side).alias("side"))
+        for side, ends in enumerate(arcs)
+    )
     while True:
-        # Stored apart so that its size is known. While it is small, the edges aren't shuffled.
-        leaving = materialize(degrees.where(F.col("degree") < k).select("node"), "leaving")
-        if leaving.isEmpty():
+        degrees = materialize(degrees, "degrees")
+        thin_count = degrees.where(is_thin).count()
+        if not thin_count:
             return degrees
-        staying = degrees.where(F.col("degree") >= k)
-        losses = skew_join(arcs, leaving, "node", "left_semi").select(
-            F.col("neighbour").alias("node"), F.lit(-1).alias("degree")
+        changes = [degrees.where(~is_thin)]
+        for side, ends in enumerate(arcs):
+            gone = degrees.where(is_thin & (F.col("side") != side)).selectExpr("node AS neighbour")
+            if thin_count <= MAX_BROADCAST_NODES:
+                gone = F.broadcast(gone)
+            lost = skew_join(ends, gone, "neighbour", "left_semi")
+            changes.append(lost.selectExpr("node", "-1 AS degree", f"{side} AS side"))
+        degrees = (
+            stack(changes)
+            .groupBy("side", "node")
+            .agg(F.sum("degree").alias("degree"), (F.max("degree") > 0).alias("stays"))
+            .where("stays")
+            .drop("stays")
         )
-        lowered = (
-            stack([staying, losses])
-            .groupBy("node")
-            .agg(F.sum("degree").alias("degree"), F.bool_or(F.col("degree") > 0).alias("stays"))
-        )
-        degrees = materialize(lowered.where("stays").drop("stays"), "degrees")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each node that has a neighbour other than itself, with one node of its `component`.
+    """From (node, neighbour) rows, each node that isn't alone, with one node of its `component`.
 
-    Every pass merges each node into the one around it that draws the lowest random number. That
-    takes away a constant share of the nodes, so passes get cheaper and their number is logarithmic
-    even for long chains (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    Every pass merges each node into the one near it that draws the lowest random number. That takes
+    away a constant share of the nodes, so passes get cheaper and their number is logarithmic even
+    for long chains (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     merges = []
-    edges = materialize(_simple(edges), "edges")
     for seed in count():
-        node, neighbour = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
-        lower = F.when(node < neighbour, F.col("node")).otherwise(F.col("neighbour"))
-        choice = F.min_by(lower, F.least(node, neighbour)).alias("component")
-        merges.append(materialize(both_directions(edges).groupBy("node").agg(choice), "merges"))
-        for end in ("node", "neighbour"):
-            edges = _relabel(edges, end, merges[-1])
         edges = materialize(_simple(edges), "edges")
         if edges.isEmpty():
             break
+        lowest = F.min_by("target", "draw").alias("component")
+        merges.append(materialize(_lowest_nearby(edges, seed).groupBy("node").agg(lowest), "merges"))
+        for end in ("node", "neighbour"):
+            edges = _relabel(edges, end, merges[-1])
 
-    components = merges.pop()
+    components = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         components = _relabel(merges.pop(), "component", components)
     return components
 
 
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node of each chunk of edges, the `target` with the lowest `draw` that it reaches there.
+
+    Looking beyond direct neighbours costs no shuffle and saves most passes.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            table = pa.Table.from_batches(chunk)
+            ids = np.concatenate([table["node"], table["neighbour"]])
+            draws = np.concatenate([table["node_draw"], table["neighbour_draw"]])
+            _, first, node_of_end = np.unique(ids, return_index=True, return_inverse=True)
+            by_draw = np.argsort(draws[first])
+            ends = np.argsort(by_draw)[node_of_end].reshape(2, -1)
+
+            lowest = np.arange(len(first))
+            while (lowest[ends[0]] != lowest[ends[1]]).any():
+                np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            ids, draws = ids[first[by_draw]], draws[first[by_draw]]
+            yield pa.record_batch({"node": ids, "target": ids[lowest], "draw": draws[lowest]})
+
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    return drawn.mapInArrow(follow, "node long, target long, draw long")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     ends = ("node", "neighbour")
@@ -79,6 +114,5 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in `column` with the one that it was merged into, if any."""
-    targets = merges.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    joined = skew_join(rows, targets, column, "left")
+    joined = skew_join(rows, merges.toDF(column, "_target"), column, "left")
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -5,22 +5,39 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which a single key may hold a large share of `rows`.
+    """An inner, left, semi or anti equi-join in which one key may hold a large share of `rows`.
 
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits an
     oversized partition over many tasks. But it skips the split whenever the join shares its
     partitioning with an aggregate or window before or after it, as a join with per-key totals
-    does. Joining on a copy of the key as well gives the join a partitioning of its own, so the
-    split always applies. The result is that of `rows.join(other, on, how)`.
+    does. So this joins on a stand-in for the key, which gives the join a partitioning of its own.
+
+    The result has the columns of `rows`, then the further columns of `other`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.selectExpr("*", f"`{keys[0]}` AS _route") for side in (rows, other))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    if len(keys) == 1 and isinstance(other.select(*keys).schema[0].dataType, IntegralType):
+        # Spark sorts and hashes a lone integer much faster than two columns.
+        routes = [f"~`{keys[0]}`"]
+    else:
+        routes = [f"`{key}`" for key in (*keys, keys[0])]
+    names = [f"_route_{index}" for index in range(len(routes))]
+    routed = ["*", *(f"{route} AS {name}" for route, name in zip(routes, names))]
+    left, right = rows.selectExpr(*routed), other.selectExpr(*routed).drop(*keys)
+    return left.join(right, names, how).drop(*names)
+
+
+def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like `skew_join`, but null matches null. For that, Spark itself joins on stand-ins."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = " AND ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items())
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*renamed.values())
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Pairs of owners with nearly the same items: found by MinHash, then measured exactly."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.baskets import baskets, partner_lists
+from cinetally.operators.baskets import partner_lists
 from cinetally.operators.joins import skew_join, spread, stack
 from cinetally.sources.scratch import materialize
 
@@ -13,6 +16,9 @@ from cinetally.sources.scratch import materialize
 CHANCE_SIMILARITY = 1 / 12
 MIN_HASHES_PER_BAND = 4
 
+# A set with more items than this is hashed in several tasks.
+ITEMS_PER_SLICE = 10_000
+
 
 def banding(set_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """The number of bands, and of hashes per band, to search `set_count` sets with.
@@ -76,15 +82,7 @@ def _candidates(
     links: DataFrame, sets: DataFrame, threshold: float, bands: int, hashes: int
 ) -> DataFrame:
     """Pairs of sets that agree in all hashes of some band, and whose sizes allow a match."""
-    minima = [F.min(F.xxhash64(F.col("band") * hashes + row, "item")) for row in range(hashes)]
-    buckets = (
-        spread(baskets(skew_join(links, sets, "owner")), "owner", "part")
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .select("owner", "band", F.inline("entries"))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-    )
-    buckets = materialize(buckets.drop("band"), "buckets")
+    buckets = materialize(_buckets(skew_join(links, sets, "owner"), bands, hashes), "buckets")
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
     occupants = skew_join(buckets, shared, "bucket", "left_semi").select(
         F.col("bucket").alias("owner"), F.col("owner").alias("item"), "size"
@@ -98,6 +96,33 @@ def _candidates(
     )
 
 
+def _buckets(links: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """One `bucket` per owner and band: a digest of the least values of the band's hash functions."""
+    minima = [f"least_{index}" for index in range(hashes)]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Multiplying by an odd number permutes the 64-bit values, which are random already.
+        multipliers = np.random.default_rng(0).integers(2**62, size=(hashes, bands, 1)) * 2 + 1
+        for batch in batches:
+            owner, size, value = (column.to_numpy() for column in batch.columns)
+            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            keys = [np.tile(owner[starts], bands), np.tile(size[starts], bands)]
+            band = np.repeat(np.arange(bands), len(starts))
+            least = [np.minimum.reduceat(of * value, starts, axis=1).ravel() for of in multipliers]
+            yield pa.record_batch([*keys, band, *least], names=["owner", "size", "band", *minima])
+
+    values = links.select("owner", "size", F.xxhash64("item").alias("value"))
+    part = F.pmod("value", F.ceil(F.col("size") / ITEMS_PER_SLICE))
+    return (
+        spread(values, "owner", part)
+        .sortWithinPartitions("owner")
+        .mapInArrow(sign, ", ".join(f"{name} long" for name in ["owner", "size", "band", *minima]))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64("band", *map(F.min, minima)).alias("bucket"))
+        .drop("band")
+    )
+
+
 def _measure(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """Add `shared` and `jaccard` by looking up each item of one set in the other."""
     items_a, items_b = (links.withColumnRenamed("owner", name) for name in ("set_a", "set_b"))

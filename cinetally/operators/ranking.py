@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import skew_join
+from cinetally.operators.joins import null_safe_join, skew_join, stack
 from cinetally.sources.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.
@@ -55,23 +55,23 @@ def number_rows(
     window. Larger ones are cut into ranges that are numbered in parallel. The groups are counted
     when this is called, and `rows` is read several times, so it should be a stored table.
     """
-    grouped = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    oversized = grouped.groupBy("_group").count().where(F.col("count") > max_group_rows)
-    if keys:
-        oversized = materialize(oversized, "oversized-groups")
+    if not keys:
+        numbering = _number_by_ranges if rows.count() > max_group_rows else _number_whole_groups
+        return numbering(rows, keys, order)
+    # Groups are told apart by hash. A collision only sends a small group the way of a large one.
+    grouped = rows.withColumn("_group", F.xxhash64(*keys))
+    sizes = grouped.groupBy("_group").count()
+    oversized = materialize(sizes.where(F.col("count") > max_group_rows), "oversized-groups")
     if oversized.isEmpty():
-        numbered = _number_whole_groups(grouped, order)
-    elif not keys:
-        numbered = _number_by_ranges(grouped, order)
-    else:
-        small = skew_join(grouped, oversized, "_group", "left_anti")
-        large = skew_join(grouped, oversized, "_group", "left_semi")
-        numbered = _number_whole_groups(small, order).unionByName(_number_by_ranges(large, order))
-    return numbered.select(*rows.columns, "position", "group_size")
-
-
-def _number_whole_groups(rows: DataFrame, order: Order) -> DataFrame:
-    group = Window.partitionBy("_group").orderBy(*order)
+        return _number_whole_groups(rows, keys, order)
+    small, large = (
+        skew_join(grouped, oversized, "_group", how).drop("_group") for how in ("anti", "semi")
+    )
+    return stack([_number_whole_groups(small, keys, order), _number_by_ranges(large, keys, order)])
+
+
+def _number_whole_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
     all_rows = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
         "*",
@@ -80,25 +80,25 @@ def _number_whole_groups(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _number_by_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the rows of each range of a group, then add the sizes of the ranges before it."""
     # The source partition breaks ties, so that a mass of identical rows is cut up as well. Spark
     # picks the range bounds at random, so they are frozen before they are used twice.
     ranges = materialize(
         rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange("_group", *order, "_range")
-        .withColumn("_range", F.spark_partition_id()),
+        .repartitionByRange(*keys, *order, "_range")
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
         "ranges",
     )
-    group = Window.partitionBy("_group")
-    sizes = ranges.groupBy("_group", "_range").count()
-    offsets = sizes.select(
-        "_group",
-        "_range",
-        (F.sum("count").over(group.orderBy("_range")) - F.col("count")).alias("_offset"),
-        F.sum("count").over(group).alias("group_size"),
-    )
-    in_range = F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order))
-    return ranges.join(offsets, ["_group", "_range"]).select(
-        *rows.columns, (F.col("_offset") + in_range).alias("position"), "group_size"
+    group = Window.partitionBy(*keys)
+    rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
+    offsets = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .withColumn("_offset", rows_before + 1 - F.col("_first"))
+        .withColumn("group_size", F.sum("_rows").over(group))
     )
+    placed = null_safe_join(ranges, materialize(offsets, "offsets"), [*keys, "_range"], "left")
+    position = (F.col("_row") + F.col("_offset")).alias("position")
+    return placed.select(*rows.columns, position, "group_size")

@@ -4,29 +4,34 @@ Each text is described by its patterns: the text with one character replaced by
 text with a wildcard put in at one place. Two different texts are one edit apart exactly if a
 replacement pattern of one is a pattern of the other. So the join on patterns compares no unrelated
 texts, however many share a prefix, a length or a group.
+
+Patterns are made stretch by stretch, and only for a stretch whose surroundings some other text has
+too. That spares most texts altogether and keeps very long ones cheap.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import skew_join, spread
 from cinetally.sources.scratch import materialize
 
-# Patterns are made stretch by stretch, and the text around a stretch is hashed only once for all of
-# them. That keeps very long texts cheap.
-STRETCH = 512
+MAX_STRETCH = 512
 
 
 def one_edit_pairs(
-    rows: DataFrame, key: str, text: str, group: str, stretch: int = STRETCH
+    rows: DataFrame, key: str, text: str, group: str, max_stretch: int = MAX_STRETCH
 ) -> DataFrame:
     """`<key>_a` < `<key>_b` and `group` of all rows of one group whose texts are one edit apart."""
-    # Equal texts are matched once, under their smallest key, and expanded to their rows at the end.
+    # Equal texts are matched once, under their smallest key, and expanded again at the end.
     distinct = rows.groupBy(group, text).agg(F.min(key).alias("text_id"))
     members = materialize(skew_join(rows, distinct, [group, text]), "texts")
-    texts = spread(members.where(F.col(key) == F.col("text_id")), "text_id")
 
-    patterns = _patterns(texts, text, group, stretch)
+    stretches = _stretches(members.where(F.col(key) == F.col("text_id")), text, group, max_stretch)
+    sharing = stretches.groupBy("around").agg(
+        ((F.count("*") > 1) & F.bool_or("replaces")).alias("promising")
+    )
+    promising = skew_join(stretches, sharing.where("promising"), "around", "left_semi")
+    patterns = _patterns(spread(promising, "text_id"))
     replaced = patterns.where("replaces").select("pattern", F.col("text_id").alias("other_id"))
     close_texts = (
         patterns.join(replaced.hint("merge"), "pattern")
@@ -41,28 +46,41 @@ def one_edit_pairs(
     )
 
 
-def _patterns(texts: DataFrame, text: str, group: str, stretch: int) -> DataFrame:
-    """A 128-bit hash of each pattern of each text, and whether its wildcard `replaces`."""
-    whole, start, place = F.col(text), F.col("start"), F.col("place")
-    covered = F.col("replaces").cast("int")
-    last_place = F.length(whole) - covered
-    # A stretch of a pattern holds the wildcard and `stretch - 1` characters.
-    width = stretch - 1 + covered
-    around = [F.col(group), start, F.left(whole, start), F.substr(whole, start + width + 1)]
-    stretches = (
-        texts.withColumn("replaces", F.explode(F.array(F.lit(True), F.lit(False))))
-        .where(last_place >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(stretch))))
+def _stretches(texts: DataFrame, text: str, group: str, max_stretch: int) -> DataFrame:
+    """Cut the places of the wildcard, which `replaces` a character or not, into halves or less.
+
+    A stretch has its number of `places`, the text `inside` it and a digest of the text `around` it.
+    """
+    whole, start = F.col(text), F.col("start")
+    inserted = (~F.col("replaces")).cast("int")
+    length = F.length(whole) + inserted
+    step = F.least(F.ceil(length / 2).cast("int"), F.lit(max_stretch))
+    places = F.least(step, length - start)
+    width = places - inserted
+    around = _digest(group, length, start, F.left(whole, start), F.substr(whole, start + width + 1))
+    return (
+        texts.withColumn("replaces", F.explode(F.lit([True, False])))
+        .where(length > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
         .select(
             "text_id",
             "replaces",
-            F.sha2(F.to_json(F.struct(*around)), 256).alias("around"),
+            places.alias("places"),
             whole.substr(start + 1, width).alias("inside"),
-            F.sequence(F.lit(0), F.least(last_place - start, F.lit(stretch - 1))).alias("places"),
+            around.alias("around"),
         )
     )
-    parts = ["around", place, F.left("inside", place), F.substr("inside", place + covered + 1)]
-    pattern = F.struct(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2)))
-    return stretches.withColumn("place", F.explode("places")).select(
-        "text_id", "replaces", pattern.alias("pattern")
-    )
+
+
+def _patterns(stretches: DataFrame) -> DataFrame:
+    """A digest of the `pattern` for each place of each stretch."""
+    place = F.col("place")
+    after = F.substr("inside", place + F.col("replaces").cast("int") + 1)
+    pattern = _digest("around", place, F.left("inside", place), after)
+    placed = stretches.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1)))
+    return placed.select("text_id", "replaces", pattern.alias("pattern"))
+
+
+def _digest(*parts: Column | str) -> Column:
+    """128 bits, enough that different inputs don't collide at any size of table."""
+    return F.struct(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.concurrency import in_parallel
 from cinetally.plans.derive import movies_with_stats, top_movies_per_user
 from cinetally.plans.load import read_export_file
 from cinetally.plans.report import log_row_counts, random_rows, row_counts, show_excerpts
@@ -24,14 +25,16 @@ def derive_tables(ratings: DataFrame, movies: DataFrame) -> Tables:
 
 
 def write_tables(tables: Tables, output_path: str, max_files: int | None = None) -> Tables:
-    """Replace one folder per table, in turn, and return the stored tables.
+    """Replace one folder per table, side by side, and return the stored tables.
 
-    The first write that fails ends the run with its error.
+    A write that fails ends the run with its error.
     """
-    return {
-        name: write_table(table, child(output_path, name), max_files)
-        for name, table in tables.items()
-    }
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name], child(output_path, name), max_files)
+
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, in_parallel(spark, write, tables)))
 
 
 def publish_tables(

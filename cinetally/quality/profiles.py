@@ -13,7 +13,7 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
 
     Text is trimmed first, gender is upper-cased, and a zip code is cut to its five digits, `zip5`.
     """
-    gender, zip_code = F.upper(F.trim("gender")), F.trim("zip_code")
+    gender, zip_code = F.translate(F.trim("gender"), "fm", "FM"), F.trim("zip_code")
     age, occupation = F.col("age"), F.col("occupation")
     usable = {
         "gender": F.when(gender.isin(*GENDERS), gender),

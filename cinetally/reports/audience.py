@@ -7,9 +7,7 @@ from cinetally.functions.ratings import is_vote, mean_vote, rating_statistics, s
 from cinetally.operators.joins import skew_join
 from cinetally.plans.views import identified, votes_by
 from cinetally.reports.movies import best_rated
-from cinetally.schemas import AGE_BANDS, GENDERS
-
-DEMOGRAPHICS = ("gender", "age", "occupation")
+from cinetally.schemas import AGE_BANDS, DEMOGRAPHICS, GENDERS
 
 
 def users_with_stats(ratings: DataFrame, profiles: DataFrame) -> DataFrame:

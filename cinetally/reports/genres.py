@@ -15,6 +15,7 @@ from cinetally.operators.ranking import top_k
 from cinetally.plans.views import movie_genres, votes_by
 from cinetally.reports.movies import best_rated
 from cinetally.schemas import OCCUPATIONS
+from cinetally.sources.scratch import materialize
 
 
 def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -64,11 +65,8 @@ def occupation_affinity(ratings: DataFrame, movies: DataFrame, profiles: DataFra
     """Votes per occupation and genre. A `lift` above 1 means more votes than the genre usually gets."""
     employed = profiles.where(F.col("occupation").isin(*OCCUPATIONS))
     by_movie = votes_by(skew_join(ratings, employed, "userid"), "occupation", "movieid")
-    cells = (
-        skew_join(by_movie, movie_genres(movies), "movieid")
-        .groupBy("occupation", "genre")
-        .agg(*summed_vote_totals())
-    )
+    by_genre = skew_join(by_movie, movie_genres(movies), "movieid").groupBy("occupation", "genre")
+    cells = materialize(by_genre.agg(*summed_vote_totals()), "occupation-genres")
     # There are 21 occupations, which bounds both windows and the broadcast.
     occupations = (
         cells.groupBy("occupation")

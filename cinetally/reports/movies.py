@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import (
     has_both_ids,
+    highest_first,
     is_vote,
     is_whole_star,
     mean_vote,
@@ -62,12 +63,12 @@ def weighted_chart(
 ) -> DataFrame:
     """The best listed movies, scored as if each had `prior_votes` more votes at the overall mean."""
     totals = votes_by(ratings, "movieid")
-    overall_mean = totals.agg(*summed_vote_totals()).select(mean_vote()).scalar()
+    overall_mean = ratings.where(is_vote()).agg(F.avg("rating")).scalar()
     score = (F.col("vote_sum") + prior_votes * overall_mean) / (F.col("vote_count") + prior_votes)
     scored = totals.join(movie_titles(movies), "movieid").select(
         "movieid", "title", "vote_count", mean_vote(), score.alias("score")
     )
-    return first_rows(scored, [F.round("score", 9).desc(), "movieid"], size, "rank")
+    return first_rows(scored, [highest_first("score"), "movieid"], size, "rank")
 
 
 def best_rated(

@@ -65,7 +65,8 @@ STARS = (1, 2, 3, 4, 5)
 LOWEST_STAR, HIGHEST_STAR = STARS[0], STARS[-1]
 LIKED_FROM = 4
 
-# Profile codes: genders, the first year of each age band, and occupations.
+# The profile columns that describe a user, and their codes. An age band goes by its first year.
+DEMOGRAPHICS = ("gender", "age", "occupation")
 GENDERS = ("F", "M")
 AGE_BANDS = (1, 18, 25, 35, 45, 50, 56)
 OCCUPATIONS = tuple(range(21))

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.concurrency import in_parallel
 from cinetally.sources.filesystem import child
 from cinetally.sources.scratch import scratch_path
 from cinetally.sources.tables import read_table
 
-DELIVERIES = 2
-
 
 def as_text(lines: DataFrame) -> DataFrame:
     """Archived lines as the one column that the text writer takes. Their bytes are unchanged."""
@@ -18,21 +17,23 @@ def as_text(lines: DataFrame) -> DataFrame:
 def restore_export(spark: SparkSession, data_dir: str, **line_tables: str) -> str:
     """Write tables of archived lines out as `<name>.dat` in a new folder, and return the folder."""
     folder = scratch_path(spark, "export")
-    for name, table in line_tables.items():
-        as_text(read_table(spark, data_dir, table)).write.text(child(folder, f"{name}.dat"))
-    return folder
 
+    def restore(name: str) -> None:
+        lines = read_table(spark, data_dir, line_tables[name])
+        as_text(lines).write.text(child(folder, f"{name}.dat"))
+
+    in_parallel(spark, restore, line_tables)
+    return folder
 
-def unordered_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """Deal all rows out to `count` deliveries, without regard to their order or content."""
-    return rows.randomSplit([1.0] * count, seed=0)
 
+def deliveries(table: DataFrame, arrival: Column | None = None, count: int = 2) -> list[DataFrame]:
+    """Cut a stored table into `count` consecutive deliveries, which together hold every row once.
 
-def ordered_deliveries(
-    rows: DataFrame, arrival: Column, count: int = DELIVERIES
-) -> list[DataFrame]:
-    """Cut all rows into `count` consecutive deliveries along a number that is never null."""
-    shares = [index / count for index in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [rows.where(delivery == index) for index in range(count)]
+    Each covers an equal span of `arrival`, a whole number that is never null. By default that is a
+    row's position in its file.
+    """
+    if arrival is None:
+        arrival = F.col("_metadata.row_index")
+    first, last = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
+    cuts = [first + (last - first + 1) * index // count for index in range(count + 1)]
+    return [table.where((arrival >= start) & (arrival < end)) for start, end in zip(cuts, cuts[1:])]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinetally.operators.joins import skew_join, stack
+from cinetally.operators.joins import null_safe_join, stack
 from cinetally.sources.filesystem import child, committed_folders, mark_committed
 from cinetally.sources.tables import empty_table
 
@@ -41,7 +41,7 @@ class KeyedTable:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
-        self._key = F.struct(*keys).alias("_key")
+        self._keys = list(keys)
         self._max_patches = max_patches
 
     def version(self) -> int:
@@ -55,9 +55,9 @@ class KeyedTable:
             return empty_table(self._spark, self._schema.toDDL())
         rows = stack(layers)
         if patches := layers[1:]:
-            newest = stack(patches).groupBy("_key").agg(F.max("_version").alias("_newest"))
+            newest = stack(patches).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
             is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_version"))
-            rows = skew_join(rows, newest, "_key", "left").where(is_current)
+            rows = null_safe_join(rows, newest, self._keys, "left").where(is_current)
         return rows.select(*self._schema.names)
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ class KeyedTable:
         return [self._folder(write) for write in self._committed() if write < live[0]]
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        stored, keys = self.read().select("*", self._key), rows.select(self._key).distinct()
-        return skew_join(stored, keys, "_key", how).drop("_key")
+        return null_safe_join(self.read(), rows.select(*self._keys).distinct(), self._keys, how)
 
     def _commit(self, rows: DataFrame, write: _Write) -> None:
         rows.select(*self._schema.names).write.parquet(self._folder(write), mode="overwrite")
@@ -97,7 +96,7 @@ class KeyedTable:
 
     def _scan(self, write: _Write) -> DataFrame:
         rows = self._spark.read.schema(self._schema).parquet(self._folder(write))
-        return rows.select("*", self._key, F.lit(write.version).alias("_version"))
+        return rows.withColumn("_version", F.lit(write.version))
 
     def _folder(self, write: _Write) -> str:
         return child(self._path, f"{write.version:010d}-{write.kind}")

@@ -57,12 +57,14 @@ class LiveSessions(UpsertJob):
     def _transform(self, feed: DataFrame) -> DataFrame:
         return timely_updates(feed.where(F.col("userid").isNotNull()))
 
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        arrived = changes.groupBy("userid", time_slot("rated_at", SESSION_GAP)).agg(
+    def _reduce(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("userid", time_slot("rated_at", SESSION_GAP)).agg(
             *span_bounds("rated_at", "rated_at"), F.count("*").alias("update_count"), *vote_totals()
         )
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
         return (
-            number_sessions(stack([self._table.rows_for(changes), arrived]), "userid", SESSION_GAP)
+            number_sessions(stack([self._table.rows_for(changes), changes]), "userid", SESSION_GAP)
             .groupBy("userid", "session_no")
             .agg(*span_bounds(), F.sum("update_count").alias("update_count"), *summed_vote_totals())
         )

@@ -72,18 +72,22 @@ class UpsertJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _reduce(self, batch: DataFrame) -> DataFrame:
+        """What matters of one batch of the streaming plan. It is computed once and kept."""
+        return batch
+
     def _merge(self, changes: DataFrame) -> DataFrame:
-        """The new rows of the keys in one batch of the streaming plan."""
+        """The new rows of the keys in a reduced batch."""
         return changes
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode("update").foreachBatch(self._write_batch)
 
-    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         version, stored_version = batch_id + 1, self._table.version()
         if version < stored_version:
             raise ValueError(f"{self._checkpoint_path} is older than {self._table_path}")
-        changes.persist()
+        changes = self._reduce(batch).persist()
         try:
             # Counting runs the batch in full, which commits its state even if the write is skipped.
             if changes.count() and version > stored_version:

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.sources.archive import as_text, ordered_deliveries, unordered_deliveries
+from cinetally.sources.archive import as_text, deliveries
 from cinetally.sources.scratch import output_folder, scratch_path
 from cinetally.sources.tables import read_table, read_tables
 from cinetally.streaming.activity import GenreActivity, LiveSessions
@@ -24,7 +24,7 @@ def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delimited rating files into a typed table as they arrive, each line exactly once."""
     job = RatingFileIngest(spark, output_folder(spark))
     inbox = scratch_path(spark, "inbox")
-    for delivery in unordered_deliveries(read_table(spark, data_dir, "rating_lines")):
+    for delivery in deliveries(read_table(spark, data_dir, "rating_lines")):
         as_text(delivery).write.mode("append").text(inbox)
         job.catch_up(text_feed(spark, inbox))
     return job.read()
@@ -34,20 +34,20 @@ def stream_movies_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every movie's rating statistics current while ratings stream in."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     job = LiveMovieStats(spark, output_folder(spark), movies)
-    return _replay(spark, job, unordered_deliveries(ratings))
+    return _replay(spark, job, deliveries(ratings))
 
 
 def stream_top_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's top three current while ratings stream in."""
     ratings = read_table(spark, data_dir, "ratings")
-    return _replay(spark, LiveTopMovies(spark, output_folder(spark)), unordered_deliveries(ratings))
+    return _replay(spark, LiveTopMovies(spark, output_folder(spark)), deliveries(ratings))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each update of the feed once, marked if it is late or of an unlisted movie."""
     updates, movies = read_tables(spark, data_dir, "rating_updates", "movies")
     job = UpdateLog(spark, output_folder(spark), movies)
-    return _replay(spark, job, unordered_deliveries(updates))
+    return _replay(spark, job, deliveries(updates))
 
 
 def stream_genre_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +63,12 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_received(updates: DataFrame) -> list[DataFrame]:
-    return ordered_deliveries(updates, F.unix_seconds("received_at"))
+    return deliveries(updates, F.unix_seconds("received_at"))
 
 
-def _replay(spark: SparkSession, job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
+def _replay(spark: SparkSession, job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:
     inbox = scratch_path(spark, "inbox")
-    for delivery in deliveries:
+    for delivery in batches:
         delivery.write.parquet(inbox, mode="append")
         job.catch_up(parquet_feed(spark, inbox, delivery.schema))
     return job.read()

@@ -51,5 +51,8 @@ class LiveTopMovies(UpsertJob):
     def _transform(self, feed: DataFrame) -> DataFrame:
         return feed
 
+    def _reduce(self, batch: DataFrame) -> DataFrame:
+        return top_movies_per_user(batch)
+
     def _merge(self, changes: DataFrame) -> DataFrame:
-        return top_movies_per_user(stack([self._table.rows_for(changes).drop("rank"), changes]))
+        return top_movies_per_user(stack([self._table.rows_for(changes), changes]).drop("rank"))

@@ -6,6 +6,7 @@ from statistics import fmean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cinetally.models import queries
@@ -147,6 +148,8 @@ def test_recommendations_are_whole_and_beat_the_most_rated(spark, data_dir):
 
 
 def test_newcomers_likes_are_ranked_above_their_other_votes(spark, sample_dir):
+    # Once a session has been observed, Spark cannot ship a fitted regression model to its tasks.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     predicted = queries.predict_likes_for_new_users(spark, sample_dir)
     assert_rows(predicted.drop("probability"), select(sample_dir, NEWCOMER_VOTES))
     votes = predicted.toPandas()

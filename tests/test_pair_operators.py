@@ -18,7 +18,7 @@ from tests.support import assert_rows, frame, rows_of
 def tiny_parts(monkeypatch):
     """Make small inputs need many baskets and lanes."""
     monkeypatch.setattr(baskets, "BASKET_SIZE", 6)
-    monkeypatch.setattr(cooccurrence, "OWNERS_PER_LANE", 10)
+    monkeypatch.setattr(cooccurrence, "MEETINGS_PER_BUNDLE", 150)
 
 
 def owned_items(wide_owners):
