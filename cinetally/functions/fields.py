@@ -26,19 +26,28 @@ def split_fields(line: Column, quoting: bool = True) -> Column:
     With `quoting`, a field wholly inside double quotes loses them and may hold the separator. Any
     other quote is an ordinary character, so an unbalanced one cannot swallow the next field.
     """
-    plain = F.split(line, SEPARATOR)
+    # Splitting at a single character needs no regular expression, and no line holds a line break.
+    plain = F.split(F.replace(line, F.lit(SEPARATOR), F.lit("\n")), "\n")
     if not quoting:
         return plain
     unquoted = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_QUOTABLE_FIELD), 2)
     return F.when(line.contains('"'), unquoted).otherwise(plain)
 
 
-def typed_field(text: Column, data_type: DataType) -> Column:
-    """The text of a field as `data_type`; null if it is empty or unreadable."""
+def is_only_digits(line: Column) -> Column:
+    """Whether the line holds nothing but digits and colons, as nearly all rating lines do."""
+    return line.rlike(r"\A[0-9:]*+\z")
+
+
+def typed_field(text: Column, data_type: DataType, only_digits: Column) -> Column:
+    """The text of a field as `data_type`; null if it is empty or unreadable.
+
+    Where the line `is_only_digits`, the cast alone decides and the field needs no check of its own.
+    """
     if isinstance(data_type, IntegralType):
-        readable = text.rlike(_INTEGER)
+        readable = only_digits | text.rlike(_INTEGER)
     elif isinstance(data_type, FractionalType):
-        readable = text.rlike(_DECIMAL)
+        readable = only_digits | text.rlike(_DECIMAL)
     else:
         readable = text != ""
     return F.when(readable, text.try_cast(data_type))

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from cinetally.operators.ranking import first_rows
 
 
-def random_sample(rows: DataFrame, size: int) -> DataFrame:
-    """`size` rows drawn uniformly without replacement, numbered in `sample_no`."""
+def random_sample(rows: DataFrame, size: int, row_count: int | None = None) -> DataFrame:
+    """`size` rows drawn uniformly without replacement, numbered in `sample_no`.
+
+    A known `row_count` saves work: rows whose draw is a hundred times too high to win are skipped.
+    """
     drawn = rows.withColumn("_draw", F.rand())
+    if row_count:
+        drawn = drawn.where(F.col("_draw") < 100 * size / row_count)
     return first_rows(drawn, ["_draw"], size, "sample_no").drop("_draw")
 
 

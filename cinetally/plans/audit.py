@@ -60,7 +60,8 @@ def check_output(spark: SparkSession, output_path: str) -> DataFrame:
 
 def preview_output(spark: SparkSession, output_path: str) -> DataFrame:
     """Show and return the first movies with and without their statistics, which must all exist."""
-    return _show_first_movies(spark, open_output(spark, output_path), STATISTICS)
+    tables = open_tables(spark, output_path, ["movies", "movies_with_stats"])
+    return _show_first_movies(spark, tables, STATISTICS)
 
 
 def summarize_tables(tables: Tables) -> DataFrame:

@@ -61,6 +61,6 @@ def publish_export(
     """
     ratings, movies = (read_export_file(spark, input_path, name) for name in INPUT_TABLES)
     published = publish_tables(ratings, movies, output_path, max_files)
-    log_row_counts(row_counts(published))
-    show_excerpts(random_rows(published), "sample_no", published)
+    counts = log_row_counts(row_counts(published))
+    show_excerpts(random_rows(published, counts), "sample_no", published)
     return published

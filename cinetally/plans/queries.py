@@ -112,21 +112,20 @@ def report_random_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_enriched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four tables, then query the first ten movies with and without statistics."""
-    return audit.preview_output(spark, _published_output(spark, data_dir))
+    """Publish the catalogue with and without statistics, then query the first ten movies of both."""
+    tables, output_path = _job_tables(spark, data_dir), output_folder(spark)
+    catalogues = {name: tables[name] for name in ("movies", "movies_with_stats")}
+    publish.write_tables(catalogues, output_path)
+    return audit.preview_output(spark, output_path)
 
 
 def audit_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four tables, then check their columns, user coverage and row counts."""
-    return audit.check_output(spark, _published_output(spark, data_dir))
+    output_path = output_folder(spark)
+    publish.write_tables(_job_tables(spark, data_dir), output_path)
+    return audit.check_output(spark, output_path)
 
 
 def _job_tables(spark: SparkSession, data_dir: str) -> publish.Tables:
     inputs = {name: read_table(spark, data_dir, name) for name in publish.INPUT_TABLES}
     return inputs | publish.derive_tables(**inputs)
-
-
-def _published_output(spark: SparkSession, data_dir: str) -> str:
-    output_path = output_folder(spark)
-    publish.publish_tables(*read_tables(spark, data_dir, *publish.INPUT_TABLES), output_path)
-    return output_path

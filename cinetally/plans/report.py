@@ -20,15 +20,20 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(counts, "table_name")
 
 
-def log_row_counts(counts: DataFrame) -> None:
-    """Log the result of `row_counts`, one line per table."""
-    for name, row_count in counts.collect():
+def log_row_counts(counts: DataFrame) -> dict[str, int]:
+    """Log the result of `row_counts`, one line per table, and return it by table name."""
+    by_name = dict(counts.collect())
+    for name, row_count in by_name.items():
         logger.info("%s holds %d rows", name, row_count)
+    return by_name
 
 
-def random_rows(tables: Mapping[str, DataFrame], size: int = SHOWN_ROWS) -> DataFrame:
+def random_rows(
+    tables: Mapping[str, DataFrame], counts: Mapping[str, int] | None = None, size: int = SHOWN_ROWS
+) -> DataFrame:
     """`size` random rows of each table, stacked under `table_name` and `sample_no`."""
-    samples = {name: random_sample(table, size) for name, table in tables.items()}
+    counts = counts or {}
+    samples = {name: random_sample(table, size, counts.get(name)) for name, table in tables.items()}
     return stack_labelled(samples, "table_name")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinetally.functions.fields import is_blank, split_fields, typed_field
+from cinetally.functions.fields import is_blank, is_only_digits, split_fields, typed_field
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -42,15 +42,18 @@ def parse_lines(lines: DataFrame, schema: StructType, quoting: bool = True) -> D
     """
     line = F.col("raw_line")
     texts = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
-    values = {field.name: typed_field(texts[field.name], field.dataType) for field in schema}
+    values = {
+        field.name: typed_field(texts[field.name], field.dataType, F.col("_only_digits"))
+        for field in schema
+    }
     unreadable = reduce(or_, [(text != "") & F.col(name).isNull() for name, text in texts.items()])
     defect = F.when(F.size("_fields") != len(schema), "field_count").when(unreadable, "unreadable")
     return (
         lines.where(~is_blank(line))
-        .withColumn("_fields", split_fields(line, quoting))
+        .withColumns({"_fields": split_fields(line, quoting), "_only_digits": is_only_digits(line)})
         .withColumns(values)
         .withColumn("defect", defect)
-        .drop("_fields")
+        .drop("_fields", "_only_digits")
     )
 
 

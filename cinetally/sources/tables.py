@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from cinetally import schemas
 from cinetally.sources.filesystem import child
 
+# One file per task whatever the session says, in row groups small enough for readers to share.
+_CAPPED_FILE_OPTIONS = {"maxRecordsPerFile": 0, "parquet.block.size": 8 * 1024**2}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, with its schema from `schemas.TABLES`."""
@@ -36,7 +39,8 @@ def write_table(rows: DataFrame, path: str, max_files: int | None = None) -> Dat
     if max_files is None:
         writer = rows.write
     elif max_files >= 1:
-        writer = rows.repartition(max_files).write.option("maxRecordsPerFile", 0)
+        gathered = rows.repartitionById(max_files, F.spark_partition_id() % max_files)
+        writer = gathered.write.options(**_CAPPED_FILE_OPTIONS)
     else:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     writer.parquet(path, mode="overwrite")

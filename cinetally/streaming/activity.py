@@ -4,36 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import is_vote, mean_vote, summed_vote_totals, vote_totals
-from cinetally.operators.joins import stack
+from cinetally.operators.joins import skew_join, stack
 from cinetally.operators.sessions import number_sessions, span_bounds, time_slot
 from cinetally.plans.views import movie_genres
 from cinetally.reports.activity import SESSION_GAP
 from cinetally.streaming.feeds import timely_updates
 from cinetally.streaming.job import UpsertJob
 
+WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
+
 
 class GenreActivity(UpsertJob):
     """Votes and their mean per genre in 24-hour windows that start every six hours, UTC.
 
-    Windows are stored as they grow, so the newest are visible before they close.
+    Windows are stored as they grow, so the newest are visible before they close. A batch is totalled
+    per movie before it meets the catalogue, so a hit weighs no more in that join than any movie.
     """
 
-    schema = "genre string, window_start bigint, vote_count bigint, avg_rating double"
+    schema = "genre string, window_start bigint, vote_count bigint, vote_sum double"
     keys = ("genre", "window_start")
 
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame) -> None:
         super().__init__(spark, path)
         self._genres = movie_genres(movies)
 
+    def read(self) -> DataFrame:
+        return super().read().select(*self.keys, "vote_count", mean_vote())
+
     def _transform(self, feed: DataFrame) -> DataFrame:
-        window_start = F.unix_seconds("window.start").alias("window_start")
-        return (
-            timely_updates(feed.where(is_vote()))
-            .join(self._genres, "movieid")
-            .groupBy("genre", F.window("event_time", "24 hours", "6 hours"))
-            .agg(*vote_totals())
-            .select("genre", window_start, "vote_count", mean_vote())
+        return timely_updates(feed.where(is_vote()))
+
+    def _reduce(self, batch: DataFrame) -> DataFrame:
+        step = F.window("event_time", WINDOW_STEP)["start"].alias("step")
+        return batch.groupBy("movieid", step).agg(*vote_totals())
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        window_start = F.unix_seconds(F.window("step", WINDOW_LENGTH, WINDOW_STEP)["start"])
+        added = (
+            skew_join(changes, self._genres, "movieid")
+            .groupBy("genre", window_start.alias("window_start"))
+            .agg(*summed_vote_totals())
         )
+        totals = stack([self._table.rows_for(added), added])
+        return totals.groupBy(*self.keys).agg(*summed_vote_totals())
 
 
 class LiveSessions(UpsertJob):

@@ -2,29 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from cinetally.operators.joins import skew_join
 from cinetally.plans.views import listed_ids
 from cinetally.schemas import RATINGS
 from cinetally.sources.delimited import parse_lines
+from cinetally.sources.filesystem import child
+from cinetally.sources.tables import write_table
 from cinetally.streaming.feeds import is_late
-from cinetally.streaming.job import AppendJob
+from cinetally.streaming.job import StreamJob
 
 
-class RatingFileIngest(AppendJob):
-    """Types the lines of arriving rating files. A line with a defect is kept in `bad_line`."""
+class RatingFileIngest(StreamJob):
+    """Types the lines of arriving rating files. A line with a defect is kept in `bad_line`.
+
+    The file sink's own log makes each micro-batch visible exactly once.
+    """
 
     schema = "userid bigint, movieid bigint, rating float, rated_at bigint, bad_line string"
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
         bad_line = F.when(F.col("defect").isNotNull(), F.col("raw_line")).alias("bad_line")
-        return parse_lines(feed, RATINGS).select(*RATINGS.names, bad_line)
+        records = parse_lines(feed, RATINGS).select(*RATINGS.names, bad_line)
+        return records.writeStream.format("parquet").option("path", self._table_path)
 
 
-class UpdateLog(AppendJob):
+class UpdateLog(StreamJob):
     """Stores each rating update once, marked if it is `late` and if its movie is `listed`.
 
     A redelivery may come any time later and no row is too late to keep, so there is no watermark
-    and every id stays in the state. Run this job on the RocksDB state store.
+    and every id stays in the state. Run this job on the RocksDB state store. Each micro-batch has a
+    folder of its own, so one that is run again after a stop adds nothing twice.
     """
 
     schema = (
@@ -36,10 +45,15 @@ class UpdateLog(AppendJob):
         super().__init__(spark, path)
         self._listed = listed_ids(movies).withColumn("listed", F.lit(True))
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        listed = F.col("listed").isNotNull().alias("listed")
-        return (
-            feed.dropDuplicates(["update_id"])
-            .join(self._listed, "movieid", "left")
-            .select("update_id", *RATINGS.names, listed, is_late().alias("late"))
-        )
+    def read(self) -> DataFrame:
+        return super().read().drop("batch")
+
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        return feed.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        marks = [F.col("listed").isNotNull().alias("listed"), is_late().alias("late")]
+        with self._computed(batch) as updates:
+            looked_up = skew_join(updates, self._listed, "movieid", "left")
+            marked = looked_up.select("update_id", *RATINGS.names, *marks)
+            write_table(marked, child(self._table_path, f"batch={batch_id}"))

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a stored table, a checkpoint, and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinetally.sources.filesystem import child
 from cinetally.sources.keyed_table import KeyedTable
+from cinetally.sources.tables import empty_table
 
 
 class StreamJob(ABC):
@@ -23,37 +25,35 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow the feed, one micro-batch per `interval`, until the returned query is stopped."""
-        return self._checkpointed_writer(feed).trigger(processingTime=interval).start()
+        writer = self._writer(feed).trigger(processingTime=interval)
+        return writer.start(checkpointLocation=self._checkpoint_path)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Work off what has arrived since the last run, then stop."""
-        self._checkpointed_writer(feed).trigger(availableNow=True).start().awaitTermination()
+        writer = self._writer(feed).trigger(availableNow=True)
+        writer.start(checkpointLocation=self._checkpoint_path).awaitTermination()
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The stored table."""
+        return self._spark.read.schema(self.schema).parquet(self._table_path)
 
     @abstractmethod
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming plan."""
-
-    @abstractmethod
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        """The sink for the rows of the streaming plan."""
-
-    def _checkpointed_writer(self, feed: DataFrame) -> DataStreamWriter:
-        writer = self._writer(self._transform(feed))
-        return writer.option("checkpointLocation", self._checkpoint_path)
-
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        """The streaming plan and its sink."""
 
-class AppendJob(StreamJob):
-    """A job whose rows are final. The file sink's own log makes each batch visible exactly once."""
+    @contextmanager
+    def _computed(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Run a micro-batch once and in full, which commits its state, and keep its rows at hand.
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(self._table_path)
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self._table_path)
+        A stream's own session has adaptive execution off. The union moves the rows to the job's
+        session, so that joins on them can broadcast and split hot keys.
+        """
+        rows = empty_table(self._spark, batch.schema.toDDL()).union(batch).persist()
+        try:
+            rows.count()
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 class UpsertJob(StreamJob):
@@ -72,25 +72,25 @@ class UpsertJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _transform(self, feed: DataFrame) -> DataFrame:
+        """The streaming plan."""
+        return feed
+
     def _reduce(self, batch: DataFrame) -> DataFrame:
-        """What matters of one batch of the streaming plan. It is computed once and kept."""
+        """What matters of one batch of the streaming plan."""
         return batch
 
+    @abstractmethod
     def _merge(self, changes: DataFrame) -> DataFrame:
-        """The new rows of the keys in a reduced batch."""
-        return changes
+        """The new rows of the keys that a reduced batch touches."""
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.outputMode("update").foreachBatch(self._write_batch)
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        return self._transform(feed).writeStream.outputMode("update").foreachBatch(self._upsert)
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         version, stored_version = batch_id + 1, self._table.version()
         if version < stored_version:
             raise ValueError(f"{self._checkpoint_path} is older than {self._table_path}")
-        changes = self._reduce(batch).persist()
-        try:
-            # Counting runs the batch in full, which commits its state even if the write is skipped.
-            if changes.count() and version > stored_version:
+        with self._computed(self._reduce(batch)) as changes:
+            if version > stored_version and not changes.isEmpty():
                 self._table.upsert(self._merge(changes), version)
-        finally:
-            changes.unpersist()

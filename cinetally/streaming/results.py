@@ -29,10 +29,10 @@ class LiveMovieStats(UpsertJob):
     def _transform(self, feed: DataFrame) -> DataFrame:
         return rating_totals(feed)
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
         unrated = self._movies.join(empty_table(self._spark, TOTALS_SCHEMA), "movieid", "left")
         self._table.create(unrated.select(*published_columns()))
-        return super()._writer(rows)
+        return super()._writer(feed)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         return skew_join(self._movies, changes, "movieid").select(*published_columns())
@@ -48,9 +48,6 @@ class LiveTopMovies(UpsertJob):
     schema = "userid bigint, movieid bigint, rating float, rated_at bigint, rank int"
     keys = ("userid",)
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        return feed
-
     def _reduce(self, batch: DataFrame) -> DataFrame:
         return top_movies_per_user(batch)
 
