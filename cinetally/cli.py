@@ -68,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("quarantine", _quarantine, "--input-path", "--output-path")
 
     ingest = add("ingest", _ingest, "--input-path", "--output-path")
-    ingest.add_argument("--interval", help="keep running, e.g. '1 minute' (default: catch up, stop)")
+    ingest.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
 
     commands.add_parser("list", help="List the named queries.")
     query = add("query", _query, "--data-dir")

@@ -28,7 +28,7 @@ def assign_audiences(rated: DataFrame, space: GenreSpace, count: int) -> DataFra
 def cluster_user_tastes(
     ratings: DataFrame, movies: DataFrame, genre_names: DataFrame, count: int = 6
 ) -> DataFrame:
-    """Each user's audience, and the squared `distance` of their mix from the audience's mean mix."""
+    """Each user's audience, and the squared `distance` of their mix from its mean mix."""
     space = GenreSpace.of_allowed_genres(movies, genre_names)
     members = assign_audiences(links(ratings), space, count)
     centres = members.groupBy("cluster_id").agg(space.vector("avg(mix[{i}])").alias("centre"))

@@ -43,4 +43,4 @@ def _is_held_out() -> Column:
 
 def _split(flagged: DataFrame) -> Split:
     stored = materialize(flagged, "split")
-    return Split(*(stored.where(F.col("held_out") == side).drop("held_out") for side in (False, True)))
+    return Split(*(stored.where(side).drop("held_out") for side in ("NOT held_out", "held_out")))

@@ -43,7 +43,7 @@ def recommend_movies(
 
     placed = assign_audiences(training, GenreSpace.of_common_genres(movies), audiences)
     audience = F.coalesce("cluster_id", F.lit(UNPLACED)).alias("audience")
-    members = materialize(users.join(placed, "userid", "left").select("userid", audience), "members")
+    members = materialize(users.join(placed, "userid", "left").select("userid", audience), "users")
 
     def tested(charted: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, int]:
         lists = materialize(best_unseen(*charted, training, size), "lists")
@@ -73,7 +73,8 @@ def best_unseen(scores: DataFrame, members: DataFrame, seen: DataFrame, size: in
     )
     offered = skew_join(stack([first_places, spare_places]), charts, ["audience", "position"])
     unseen = offered.join(seen, list(PAIR), "left_anti")
-    return top_k(unseen, ["userid"], ["position"], size).select("userid", "rank", "movieid", "score")
+    best = top_k(unseen, ["userid"], ["position"], size)
+    return best.select("userid", "rank", "movieid", "score")
 
 
 def _audience_scores(training: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -124,8 +124,11 @@ def _lane_totals(
 
     def add_up(bundle: pa.Table) -> pa.Table:
         own = {name: bundle[name].to_numpy() for name in ("item", "split", *carry)}
-        met = {name: pc.list_flatten(bundle[f"other_{name}"]).to_numpy() for name in ("item", *carry)}
-        row = np.repeat(np.arange(len(bundle)), pc.list_value_length(bundle["other_item"]))
+        partners = {name: bundle[f"other_{name}"] for name in ("item", *carry)}
+        met = {name: pc.list_flatten(arrays).to_numpy() for name, arrays in partners.items()}
+        row = np.repeat(np.arange(len(bundle)), pc.list_value_length(partners["item"]))
+
+        # One number per (item, other) sorts the meetings of a pair together, by ascending other.
         other_code, others = pd.factorize(met["item"], sort=True)
         pair_code = pd.factorize(own["item"])[0][row] * len(others) + other_code
         order = np.argsort(pair_code)
@@ -141,7 +144,8 @@ def _lane_totals(
         if "holders" in carry:
             totals["held"] += np.bitwise_count(own["holders"][row[first]] & met["holders"][first])
 
-        totals = totals[(totals.split | (totals.shared >= min_shared)) & (totals.item != totals.other)]
+        may_qualify = totals.split | (totals.shared >= min_shared)
+        totals = totals[may_qualify & (totals.item != totals.other)]
         if best is not None:
             totals = totals.iloc[np.argsort(-(totals.shared + totals.held), kind="stable")]
             totals = totals[totals.split | (totals.groupby("item").cumcount() < best)]

@@ -67,8 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_simple(edges), "edges")
         if edges.isEmpty():
             break
-        lowest = F.min_by("target", "draw").alias("component")
-        merges.append(materialize(_lowest_nearby(edges, seed).groupBy("node").agg(lowest), "merges"))
+        lowest = _lowest_nearby(edges, seed).groupBy("node").agg(F.min_by("target", "draw"))
+        merges.append(materialize(lowest.toDF("node", "component"), "merges"))
         for end in ("node", "neighbour"):
             edges = _relabel(edges, end, merges[-1])
 
@@ -79,7 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node of each chunk of edges, the `target` with the lowest `draw` that it reaches there.
+    """For each chunk of edges and node in it, the reachable `target` with the lowest `draw`.
 
     Looking beyond direct neighbours costs no shuffle and saves most passes.
     """
@@ -93,6 +93,8 @@ def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
             by_draw = np.argsort(draws[first])
             ends = np.argsort(by_draw)[node_of_end].reshape(2, -1)
 
+            # Nodes are now numbered by draw. Hook each edge's higher root under its lower one and
+            # flatten the trees, until both ends of every edge have the same root.
             lowest = np.arange(len(first))
             while (lowest[ends[0]] != lowest[ends[1]]).any():
                 np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
@@ -101,8 +103,8 @@ def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
             ids, draws = ids[first[by_draw]], draws[first[by_draw]]
             yield pa.record_batch({"node": ids, "target": ids[lowest], "draw": draws[lowest]})
 
-    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in edges.columns})
-    return drawn.mapInArrow(follow, "node long, target long, draw long")
+    drawn = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in edges.columns}
+    return edges.withColumns(drawn).mapInArrow(follow, "node long, target long, draw long")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

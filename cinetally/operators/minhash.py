@@ -35,8 +35,8 @@ def similar_sets(
 ) -> DataFrame:
     """`owner_a` < `owner_b` with their exact `shared` items and a `jaccard` of `threshold` or more.
 
-    `links` is a stored table of distinct (owner, item) rows. Owners with fewer than `min_size` items
-    take no part. Owners with equal sets are searched as one, and are never missed.
+    `links` is a stored table of distinct (owner, item) rows. Owners with fewer than `min_size`
+    items take no part. Owners with equal sets are searched as one, and are never missed.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
@@ -64,7 +64,7 @@ def similar_sets(
 
 
 def _group_equal_sets(links: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's `size`, and the smallest (`set_id`) and number (`copies`) of owners of that set."""
+    """Each owner's `size`, and the least owner (`set_id`) and the `copies` of their set."""
     digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)}
     sets = (
         links.groupBy("owner")
@@ -97,7 +97,7 @@ def _candidates(
 
 
 def _buckets(links: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One `bucket` per owner and band: a digest of the least values of the band's hash functions."""
+    """One `bucket` per owner and band: a digest of the least values of the band's hashes."""
     minima = [f"least_{index}" for index in range(hashes)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

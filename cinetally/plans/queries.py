@@ -5,7 +5,7 @@ Queries that publish take an optional `output_path`. Without one they publish to
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.operators.joins import stack_labelled
+from cinetally.operators.joins import stack, stack_labelled
 from cinetally.operators.sampling import seeded_sample
 from cinetally.plans import audit, derive, publish, report
 from cinetally.plans.load import load_export_file
@@ -107,12 +107,12 @@ def report_random_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _job_tables(spark, data_dir)
     drawn = materialize(report.random_rows(tables), "random-rows")
     report.show_excerpts(drawn, "sample_no", tables)
-    columns = [column for name in publish.DERIVED_TABLES for column in tables[name].columns]
+    columns = stack(tables[name] for name in publish.DERIVED_TABLES).columns
     return drawn.select("table_name", "sample_no", *columns)
 
 
 def preview_enriched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the catalogue with and without statistics, then query the first ten movies of both."""
+    """Publish the catalogue with and without statistics, then query its first ten movies."""
     tables, output_path = _job_tables(spark, data_dir), output_folder(spark)
     catalogues = {name: tables[name] for name in ("movies", "movies_with_stats")}
     publish.write_tables(catalogues, output_path)

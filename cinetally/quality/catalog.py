@@ -35,7 +35,7 @@ def catalog_issues(movies: DataFrame, genre_names: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The movieids that are rated but 'unlisted', or listed but 'unrated', with their row counts."""
+    """The movieids that are rated but 'unlisted', or listed but 'unrated', with row counts."""
     rated = (
         identified(ratings)
         .groupBy("movieid")

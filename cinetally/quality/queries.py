@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.quality import catalog, duplicates, profiles, quarantine, ratings
+from cinetally.quality import accounts, catalog, duplicates, feed, profiles, quarantine, ratings
 from cinetally.sources.scratch import output_folder
 from cinetally.sources.tables import read_table, read_tables
 
@@ -48,3 +48,18 @@ def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue entries of one year whose titles are one typing error apart."""
     return duplicates.typo_pairs(read_table(spark, data_dir, "movies"))
+
+
+def repeat_vote_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated votes move each movie's average."""
+    return ratings.repeat_vote_effect(read_table(spark, data_dir, "ratings"))
+
+
+def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that always give the same stars, give only extremes, or vote again and again."""
+    return accounts.suspicious_accounts(read_table(spark, data_dir, "ratings"))
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many updates came early, on time, late or twice on each day."""
+    return feed.feed_delays(read_table(spark, data_dir, "rating_updates"))

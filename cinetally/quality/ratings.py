@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.periods import has_plausible_time
-from cinetally.functions.ratings import has_both_ids, is_whole_star, total
+from cinetally.functions.ratings import (
+    has_both_ids,
+    is_vote,
+    is_whole_star,
+    mean_vote,
+    summed_vote_totals,
+    total,
+    vote_totals,
+)
 from cinetally.operators.joins import stack
 from cinetally.operators.ranking import greatest_per_key
 from cinetally.plans.views import PAIR, identified, listed_ids
@@ -28,6 +36,27 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select(*RATINGS.names, "row_count")
 
 
+def repeat_vote_effect(ratings: DataFrame) -> DataFrame:
+    """For each movie with repeated votes, its mean with them and with one vote per user.
+
+    The published average counts every repeat. `shift` is how far that moves it from `latest_avg`,
+    the mean of each user's latest vote. Votes without a userid count in neither.
+    """
+    votes = ratings.where(has_both_ids() & is_vote())
+    return (
+        greatest_per_key(votes, PAIR, ["rated_at", "rating"], *vote_totals())
+        .groupBy("movieid")
+        .agg(
+            *summed_vote_totals(),
+            F.count("*").alias("voter_count"),
+            F.avg("rating").alias("latest_avg"),
+        )
+        .where(F.col("vote_count") > F.col("voter_count"))
+        .select("movieid", "vote_count", "voter_count", mean_vote(), "latest_avg")
+        .withColumn("shift", F.col("avg_rating") - F.col("latest_avg"))
+    )
+
+
 def rule_report(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
     """The number of `violations` of each documented property of the ratings.
 

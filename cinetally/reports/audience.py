@@ -60,7 +60,7 @@ def top_movies_per_age_band(
 
 
 def gender_gap(ratings: DataFrame, profiles: DataFrame, min_votes: int = 10) -> DataFrame:
-    """Women's mean less men's for each movie with `min_votes` votes of both, and its standard error."""
+    """Women's mean less men's and its standard error, for movies with `min_votes` of both."""
 
     def moments(gender: str) -> list[Column]:
         rating = F.when(F.col("gender") == gender, F.col("rating"))

@@ -33,7 +33,7 @@ def monthly_sketches(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_per_period(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct users and movies per month, per year and in 'all', from `monthly_sketches`."""
+    """Estimated distinct users and movies per month, year and 'all', from `monthly_sketches`."""
     month = F.col("month")
     periods = F.array(month_label_or_unknown(month), year_label(month), F.lit("all"))
     return (

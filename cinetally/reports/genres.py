@@ -62,7 +62,7 @@ def top_genres_per_user(ratings: DataFrame, movies: DataFrame, size: int = 3) ->
 
 
 def occupation_affinity(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Votes per occupation and genre. A `lift` above 1 means more votes than the genre usually gets."""
+    """Votes per occupation and genre. A `lift` above 1 means more than is usual for the genre."""
     employed = profiles.where(F.col("occupation").isin(*OCCUPATIONS))
     by_movie = votes_by(skew_join(ratings, employed, "userid"), "occupation", "movieid")
     by_genre = skew_join(by_movie, movie_genres(movies), "movieid").groupBy("occupation", "genre")

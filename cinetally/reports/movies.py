@@ -61,7 +61,7 @@ def most_favored(ratings: DataFrame, places: int = TOP_MOVIES) -> DataFrame:
 def weighted_chart(
     ratings: DataFrame, movies: DataFrame, size: int = 100, prior_votes: int = 25
 ) -> DataFrame:
-    """The best listed movies, scored as if each had `prior_votes` more votes at the overall mean."""
+    """The best listed movies, scored as if each had `prior_votes` more average votes."""
     totals = votes_by(ratings, "movieid")
     overall_mean = ratings.where(is_vote()).agg(F.avg("rating")).scalar()
     score = (F.col("vote_sum") + prior_votes * overall_mean) / (F.col("vote_count") + prior_votes)

@@ -16,7 +16,7 @@ DEFAULT_SETTINGS = {
 
 @contextmanager
 def job_session(app_name: str) -> Iterator[SparkSession]:
-    """The active session if there is one; otherwise a new one, which is stopped even on an error."""
+    """The active session if there is one; otherwise a new one, stopped even on an error."""
     if active := SparkSession.getActiveSession():
         yield active
         return

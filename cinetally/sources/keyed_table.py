@@ -70,7 +70,7 @@ class KeyedTable:
             self._commit(rows, _Write(0, _SNAPSHOT))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace all stored rows of each key in `rows`, as the next version or a given later one."""
+        """Replace all stored rows of each key in `rows`, as the next or a given later version."""
         live = self._live()
         latest = live[-1].version if live else -1
         if version is None:

@@ -17,8 +17,8 @@ WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 class GenreActivity(UpsertJob):
     """Votes and their mean per genre in 24-hour windows that start every six hours, UTC.
 
-    Windows are stored as they grow, so the newest are visible before they close. A batch is totalled
-    per movie before it meets the catalogue, so a hit weighs no more in that join than any movie.
+    Windows are stored as they grow, so the newest are visible before they close. A batch is
+    totalled per movie before it meets the catalogue, so a hit is no hot key in that join.
     """
 
     schema = "genre string, window_start bigint, vote_count bigint, vote_sum double"

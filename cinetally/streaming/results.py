@@ -1,4 +1,4 @@
-"""The batch job's two results, kept current from a stream of ratings. No rating is ever too late."""
+"""The batch job's two results, kept current from a stream of ratings. No rating is too late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter

@@ -42,7 +42,10 @@ TITLE_TEXTS = [
     *("", " Padded ", "Colon:", "A: B, C|D", '"Quoted::Title"', 'Say "Hi" (1999)', '""'),
     *("Back\\slash", "Ünï 🎬", "NULL", "#1", "long " * 3000),
 ]
-ODD_LINES = ["", "   ", "\t", "::", "::::::", "user::movie::stars::time", "1\t2\t3\t4", "12", "#1::2"]
+ODD_LINES = [
+    *("", "   ", "\t", "::", "::::::"),
+    *("user::movie::stars::time", "1\t2\t3\t4", "12", "#1::2"),
+]
 
 
 def awkward_tables():
@@ -80,6 +83,8 @@ def awkward_tables():
 
     ratings = [rating(NEW_YEAR - 45 * DAY) for _ in range(4000)]
     ratings += [(700, 700, None, None), (701, 700, NAN, 5), (702, 702, 3.0, None), (None,) * 4]
+    ratings += [(703, movie, 3.0, NEW_YEAR) for movie in range(20)]
+    ratings += [(704, movie, 1.0 + movie % 2 * 4, NEW_YEAR) for movie in range(20)]
     movies = [entry(movie) for movie in [*MOVIES, *MOVIES[:8], None, None, 700]]
     movies += [(100 + index, title, "Drama") for index, title in enumerate(TITLES)]
     updates = [update(update_id) for update_id in range(-5, 900)]

@@ -78,7 +78,7 @@ def data_dir(request):
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """A context in which the run is stopped at a keyed table's commit, just before or just after."""
+    """A context in which the run is stopped just before or after a keyed table's commit."""
 
     @contextmanager
     def stopping(number=1, committed=False):

@@ -57,7 +57,7 @@ def rows_of(table):
 
 
 def assert_rows(table, expected):
-    """Assert that a DataFrame holds just these rows, in any order, up to the last digits of floats."""
+    """Assert that a DataFrame holds just these rows, in any order, floats to nine digits."""
     actual, expected = rows_of(table), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"

@@ -99,7 +99,7 @@ def test_bias_adjusted_ratings(spark, data_dir):
 
     def refit(groups, known):
         return {
-            key: sum(stars - mean - known[other] for other, stars in rated.items()) / (len(rated) + 5)
+            key: sum(rated[other] - mean - known[other] for other in rated) / (len(rated) + 5)
             for key, rated in groups.items()
         }
 

@@ -73,12 +73,12 @@ def test_any_schema_can_be_given_as_ddl(spark, tmp_path):
     assert_rows(table, [(1, True), (None, None)])
 
 
-@pytest.mark.parametrize(("encoding", "title"), [("ISO-8859-1", '"Café"'), ("UTF-8", '"Caf\ufffd"')])
+@pytest.mark.parametrize(("encoding", "title"), [("ISO-8859-1", "Café"), ("UTF-8", "Caf\ufffd")])
 def test_encoding_and_quoting_are_the_callers_choice(spark, tmp_path, encoding, title):
     path = tmp_path / "movies.dat"
     path.write_bytes(b'1::"Caf\xe9"::X\r\n')
     table = read_delimited(spark, str(path), MOVIES, encoding=encoding, quoting=False)
-    assert_rows(table, [(1, title, "X")])
+    assert_rows(table, [(1, f'"{title}"', "X")])
 
 
 def test_a_missing_file_is_an_error(spark, tmp_path):

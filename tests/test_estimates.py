@@ -54,7 +54,8 @@ def assert_heavy_hitters(found, ratings):
     estimated = {(row.kind, row.entity_id): row.row_estimate for row in found}
     assert len(estimated) == len(found)
     assert all(row.total_rows == total and row.entity_id is not None for row in found)
-    assert {key for key, n in counts.items() if n >= total / 200 and key[1] is not None} <= {*estimated}
+    heavy = {key for key, count in counts.items() if count >= total / 200 and key[1] is not None}
+    assert heavy <= estimated.keys()
     for key, estimate in estimated.items():
         assert counts[key] >= total / 250
         assert abs(estimate - counts[key]) <= total / 2000

@@ -69,7 +69,8 @@ def test_backfill_only_adds_files_and_no_row_twice(spark, awkward_dir, tmp_path)
     monthly = MonthlyRatings(spark, str(tmp_path))
     monthly.create(ratings)
     history = {path: path.stat().st_mtime_ns for path in data_files(tmp_path)}
-    assert {"rating_month=2023-12", "rating_month=unknown"} <= {path.parent.name for path in history}
+    folders = {path.parent.name for path in history}
+    assert {"rating_month=2023-12", "rating_month=unknown"} <= folders
 
     for batch in overlapping_batches(updates, "update_id"):
         monthly.apply(batch)

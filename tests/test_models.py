@@ -52,13 +52,14 @@ def labels_of(data_dir):
 
 def with_stars_flipped(spark, ratings, pairs):
     """The latest votes, with those of the given (userid, movieid) pairs mirrored on the scale."""
-    marked = frame(spark, [(*pair[:2], 6.0) for pair in pairs], "userid long, movieid long, six float")
+    rows = [(user, movie, 6.0) for user, movie, _ in pairs]
+    marked = frame(spark, rows, "userid long, movieid long, six float")
     votes = latest_votes(ratings).join(marked, ["userid", "movieid"], "left")
     return votes.withColumn("rating", F.expr("coalesce(six - rating, rating)")).drop("six")
 
 
 def assert_same_figures(first, second, column):
-    first, second = (rows_of(table.select("userid", "movieid", column)) for table in (first, second))
+    first, second = (rows_of(run.select("userid", "movieid", column)) for run in (first, second))
     np.testing.assert_allclose([row[2] for row in first], [row[2] for row in second], atol=1e-4)
 
 
@@ -83,7 +84,8 @@ def test_predicted_ratings_beat_the_movie_means(spark, sample_dir):
     assert_rows(predicted.drop("prediction"), held_out)
     votes = pd.DataFrame(training, columns=["user", "movie", "stars"])
     means, overall = votes.groupby("movie").stars.mean(), votes.stars.mean()
-    baseline = fmean((means.get(movie, overall) - stars) ** 2 for _, movie, stars in held_out) ** 0.5
+    errors = [means.get(movie, overall) - stars for _, movie, stars in held_out]
+    baseline = fmean(error**2 for error in errors) ** 0.5
     assert predicted.agg(rmse("prediction")).first()[0] < 0.88 * baseline
 
 
