@@ -7,6 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally import schemas
+from cinetally.incremental.catalog import Catalog
+from cinetally.incremental.current_ratings import CurrentRatings, TopLists
+from cinetally.incremental.monthly_ratings import MonthlyRatings
+from cinetally.incremental.movie_stats import MovieStats
 from cinetally.named_queries import named_queries
 from cinetally.plans import audit
 from cinetally.plans.load import EXPORT_FILES, load_export_file
@@ -17,8 +22,28 @@ from cinetally.session import job_session
 from cinetally.sources.filesystem import child
 from cinetally.sources.scratch import materialize
 from cinetally.sources.tables import write_table
-from cinetally.streaming.feeds import text_feed
-from cinetally.streaming.ingest import RatingFileIngest
+from cinetally.streaming.activity import GenreActivity, LiveSessions
+from cinetally.streaming.feeds import parquet_feed, text_feed
+from cinetally.streaming.ingest import RatingFileIngest, UpdateLog
+from cinetally.streaming.results import LiveMovieStats, LiveTopMovies
+
+INCREMENTAL_TABLES = {
+    "current-ratings": CurrentRatings,
+    "movie-stats": MovieStats,
+    "top-movies": TopLists,
+    "catalog": Catalog,
+    "monthly-ratings": MonthlyRatings,
+}
+
+# Each streaming job, the schema of its Parquet feed (None for text), and if it needs the catalogue.
+STREAM_JOBS = {
+    "rating-files": (RatingFileIngest, None, False),
+    "movie-stats": (LiveMovieStats, schemas.RATINGS, True),
+    "top-movies": (LiveTopMovies, schemas.RATINGS, False),
+    "update-log": (UpdateLog, schemas.RATING_UPDATES, True),
+    "genre-activity": (GenreActivity, schemas.RATING_UPDATES, True),
+    "sittings": (LiveSessions, schemas.RATING_UPDATES, False),
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -67,8 +92,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("quarantine", _quarantine, "--input-path", "--output-path")
 
-    ingest = add("ingest", _ingest, "--input-path", "--output-path")
-    ingest.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
+    refresh = add("refresh", _refresh, "--output-path")
+    refresh.add_argument("table", choices=INCREMENTAL_TABLES)
+    refresh.add_argument("--history-path", help="Parquet from which to create a missing table")
+    refresh.add_argument("--batch-path", help="Parquet with the changes to apply")
+    refresh.add_argument("--movies-path", help="the catalogue, to publish movie-stats with")
+    refresh.add_argument("--result-path", help="write the table here instead of showing it")
+
+    stream = add("stream", _stream, "--input-path", "--output-path")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--movies-path", help="the catalogue, for the jobs that need it")
+    stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
 
     commands.add_parser("list", help="List the named queries.")
     query = add("query", _query, "--data-dir")
@@ -115,9 +149,28 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     load_ratings_strictly(lines, args.output_path)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the rating files that arrive in a folder to a typed table, each exactly once."""
-    job, feed = RatingFileIngest(spark, args.output_path), text_feed(spark, args.input_path)
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply one batch of changes to an incremental table. It is safe to repeat."""
+    table = INCREMENTAL_TABLES[args.table](spark, args.output_path)
+    if args.history_path:
+        table.create(spark.read.parquet(args.history_path))
+    if args.batch_path:
+        table.apply(spark.read.parquet(args.batch_path))
+    if isinstance(table, MovieStats) and args.movies_path:
+        _deliver(table.publish(spark.read.parquet(args.movies_path)), args.result_path)
+    else:
+        _deliver(table.read(), args.result_path)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off the files that have arrived in a folder, each exactly once."""
+    job_class, schema, needs_movies = STREAM_JOBS[args.job]
+    if needs_movies and not args.movies_path:
+        raise SystemExit(f"The job {args.job} needs --movies-path")
+    catalogue = [spark.read.parquet(args.movies_path)] if needs_movies else []
+    job = job_class(spark, args.output_path, *catalogue)
+    inbox = args.input_path
+    feed = parquet_feed(spark, inbox, schema) if schema else text_feed(spark, inbox)
     if args.interval:
         job.start(feed, args.interval).awaitTermination()
     else:

@@ -55,6 +55,8 @@ class MovieStats:
     def apply(self, updates: DataFrame) -> None:
         """Add the rating of each update_id that no earlier batch brought."""
         version = self._totals.version() + 1
+        if version == 0:
+            raise ValueError(f"{self._path} must be created before it can take updates")
         fresh = updates.select("update_id", "movieid", "rating").distinct()
         if entries := [self._ledger_entry(earlier) for earlier in range(1, version)]:
             counted = self._spark.read.schema("update_id bigint").parquet(*entries)

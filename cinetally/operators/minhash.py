@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.baskets import partner_lists
 from cinetally.operators.joins import skew_join, spread, stack
+from cinetally.operators.ranking import number_rows
 from cinetally.sources.scratch import materialize
 
 # The Jaccard similarity that unrelated owners are taken to reach through popular items.
@@ -19,6 +20,9 @@ MIN_HASHES_PER_BAND = 4
 # A set with more items than this is hashed in several tasks.
 ITEMS_PER_SLICE = 10_000
 
+# A bucket with more sets than this is a crowd, which is broken up before its sets are paired.
+CROWD = 100
+
 
 def banding(set_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """The number of bands, and of hashes per band, to search `set_count` sets with.
@@ -83,19 +87,53 @@ def _candidates(
 ) -> DataFrame:
     """Pairs of sets that agree in all hashes of some band, and whose sizes allow a match."""
     buckets = materialize(_buckets(skew_join(links, sets, "owner"), bands, hashes), "buckets")
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    occupants = skew_join(buckets, shared, "bucket", "left_semi").select(
-        F.col("bucket").alias("owner"), F.col("owner").alias("item"), "size"
-    )
+    occupants = materialize(_with_company(buckets), "occupants")
+    crowds = occupants.where(F.col("count") > CROWD)
+    if not crowds.isEmpty():
+        small = occupants.where(F.col("count") <= CROWD)
+        occupants = materialize(stack([small, _break_up(crowds, links, threshold)]), "occupants")
+    by_bucket = occupants.select("bucket", "owner", "size").toDF("owner", "item", "size")
     others = F.inline(F.arrays_zip("other_item", "other_size")).alias("set_b", "size_b")
     return (
-        partner_lists(occupants, carry=["size"])
+        partner_lists(by_bucket, carry=["size"])
         .select(F.col("item").alias("set_a"), F.col("size").alias("size_a"), others)
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .distinct()
     )
 
 
+def _with_company(occupants: DataFrame) -> DataFrame:
+    """The occupants that aren't alone in their `bucket`, with the `count` of all in it."""
+    return skew_join(occupants, occupants.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
+def _break_up(crowds: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Replace each crowded bucket by one bucket per rare item, where that leaves fewer pairs.
+
+    Crowds gather around popular items. But two sets that reach the threshold also share an item
+    from the rarest (1 - threshold) of both, so no such pair is lost.
+    """
+    crowded_links = skew_join(links, crowds.select("owner").distinct(), "owner", "left_semi")
+    by_rarity = skew_join(crowded_links, links.groupBy("item").count(), "item")
+    ranked = number_rows(materialize(by_rarity, "crowded-links"), ["owner"], ["count", "item"])
+    can_differ = F.col("group_size") - F.floor(threshold * F.col("group_size"))
+    rarest = ranked.where(F.col("position") <= can_differ + 1).select("owner", "item")
+
+    parts = skew_join(rarest, crowds, "owner").select(
+        "owner",
+        "size",
+        F.col("bucket").alias("crowd"),
+        F.col("count").alias("crowd_count"),
+        F.xxhash64("bucket", "item").alias("bucket"),
+    )
+    parts = materialize(_with_company(parts), "crowd-parts")
+    # Summed over a bucket's occupants, its count gives its ordered pairs.
+    work = parts.groupBy("crowd", "crowd_count").agg(F.sum("count").alias("pairs"))
+    better_whole = work.where(F.col("pairs") >= F.col("crowd_count") ** 2).select("crowd")
+    whole = skew_join(crowds, better_whole.toDF("bucket"), "bucket", "left_semi")
+    return stack([whole, skew_join(parts, better_whole, "crowd", "left_anti")])
+
+
 def _buckets(links: DataFrame, bands: int, hashes: int) -> DataFrame:
     """One `bucket` per owner and band: a digest of the least values of the band's hashes."""
     minima = [f"least_{index}" for index in range(hashes)]

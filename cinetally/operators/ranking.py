@@ -51,13 +51,12 @@ def number_rows(
 ) -> DataFrame:
     """Add to every row its `position` in its group, from 1, and the `group_size`.
 
-    Without keys the whole table is one group. Groups of up to `max_group_rows` rows take a plain
-    window. Larger ones are cut into ranges that are numbered in parallel. The groups are counted
+    Groups of up to `max_group_rows` rows take a plain window. Larger ones, and the whole table if
+    there are no keys, are cut into ranges that are numbered in parallel. The groups are counted
     when this is called, and `rows` is read several times, so it should be a stored table.
     """
     if not keys:
-        numbering = _number_by_ranges if rows.count() > max_group_rows else _number_whole_groups
-        return numbering(rows, keys, order)
+        return _number_by_ranges(rows, keys, order)
     # Groups are told apart by hash. A collision only sends a small group the way of a large one.
     grouped = rows.withColumn("_group", F.xxhash64(*keys))
     sizes = grouped.groupBy("_group").count()

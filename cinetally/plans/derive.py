@@ -37,5 +37,5 @@ def ranked_ratings(ratings: DataFrame) -> DataFrame:
 
 def _best_first(ratings: DataFrame) -> list[Column]:
     """Ties go to the lower movieid, then to the earlier time if there is one, so reruns agree."""
-    tie_breakers = ["movieid", "rated_at"] if "rated_at" in ratings.columns else ["movieid"]
-    return [F.desc_nulls_last("rating"), *map(F.asc_nulls_last, tie_breakers)]
+    times = [name for name in ("rated_at", "timestamp") if name in ratings.columns]
+    return [F.desc_nulls_last("rating"), *map(F.asc_nulls_last, ["movieid", *times])]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cinetally.functions.periods import SECONDS_PER_DAY
@@ -22,15 +23,14 @@ def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return _file_reader(spark, max_batch_bytes).schema(schema).parquet(folder)
 
 
 def text_feed(
     spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Each `raw_line` of the text files that arrive in a folder."""
-    return decode_lines(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(folder))
+    return decode_lines(_file_reader(spark, max_batch_bytes).text(folder))
 
 
 def is_late() -> Column:
@@ -52,3 +52,8 @@ def timely_updates(updates: DataFrame, delay: str = WATERMARK_DELAY) -> DataFram
         .withWatermark("event_time", delay)
         .dropDuplicates(["update_id", "event_time"])
     )
+
+
+def _file_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    # By default Spark silently skips a file that is dated a week before the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")

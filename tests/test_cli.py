@@ -1,5 +1,6 @@
 """The command line."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -8,8 +9,8 @@ import pytest
 
 import cinetally
 from cinetally.cli import main
-from cinetally.named_queries import named_queries
-from tests.support import assert_rows, data_files, write_export
+from cinetally.named_queries import named_queries, stated_sql
+from tests.support import assert_matches_sql, assert_rows, data_files, write_export
 
 
 @pytest.fixture
@@ -58,11 +59,29 @@ def test_quarantine_sets_lines_aside(spark, paths, tmp_path):
     assert_rows(rejected, [(2, "1::2::3.5::9", "not_whole_star")])
 
 
-def test_ingest_loads_each_file_once(spark, tmp_path):
-    inbox = write_export(tmp_path / "inbox", monday=["1::1::5::9"])
+def test_stream_loads_each_file_once_however_old_it_is(spark, tmp_path):
+    inbox = write_export(tmp_path / "inbox", recent=["1::1::5::9"])
+    command = ["stream", "rating-files", "--input-path", inbox, "--output-path", str(tmp_path)]
+    main(command)
+    write_export(inbox, ancient=["2::2::4::8"])
+    os.utime(f"{inbox}/ancient.dat", (1_000_000, 1_000_000))
+    main(command)
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert_rows(stored, [(1, 1, 5, 9, None), (2, 2, 4, 8, None)])
+
+
+def test_stream_asks_for_the_catalogue_where_it_is_needed(spark, paths):
+    with pytest.raises(SystemExit, match="--movies-path"):
+        main(["stream", "movie-stats", *paths])
+
+
+def test_refresh_can_be_repeated(spark, small_dir, tmp_path):
+    inputs = {"history": "ratings", "batch": "rating_updates", "movies": "movies"}
+    options = [f"--{option}-path={small_dir}/{table}.parquet" for option, table in inputs.items()]
     for _ in range(2):
-        main(["ingest", "--input-path", inbox, "--output-path", str(tmp_path / "out")])
-    assert_rows(spark.read.parquet(str(tmp_path / "out/table")), [(1, 1, 5, 9, None)])
+        main(["refresh", "movie-stats", "--output-path", str(tmp_path), *options])
+    published = spark.read.parquet(str(tmp_path / "movies_with_stats"))
+    assert_matches_sql(published, small_dir, stated_sql(named_queries()["refresh_movie_stats"]))
 
 
 def test_named_queries_can_be_listed_and_run(spark, small_dir, tmp_path, capsys):

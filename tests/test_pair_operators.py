@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from cinetally.operators import baskets, cooccurrence
+from cinetally.operators import baskets, cooccurrence, minhash
 from cinetally.operators.minhash import banding, similar_sets
 from cinetally.operators.neighbours import nearest_neighbours
 from cinetally.operators.typos import one_edit_pairs
@@ -93,6 +93,25 @@ def test_similar_sets_are_measured_exactly_and_mostly_found(spark, tiny_parts):
     assert {pair for pair in true_pairs if pair[3] == 1} <= set(found) <= true_pairs
 
 
+def test_breaking_up_crowds_loses_no_pair(spark, monkeypatch):
+    draw = random.Random(8)
+    sets = [{*range(8), *draw.sample(range(8, 60), draw.randint(0, 7))} for _ in range(250)]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    links = frame(spark, rows, "owner bigint, item bigint")
+    monkeypatch.setattr(minhash, "CROWD", len(sets))
+    unbroken = similar_sets(links, 0.6, 1).collect()
+    monkeypatch.setattr(minhash, "CROWD", 2)
+    assert_rows(similar_sets(links, 0.6, 1), unbroken)
+
+
+def test_a_crowd_around_popular_items_is_not_paired_up(spark):
+    crowd = spark.range(40_000 * 14).selectExpr(
+        "id div 14 AS owner", "if(id % 14 < 7, id % 14, id) AS item"
+    )
+    follower = spark.range(13).selectExpr("-1L AS owner", "id AS item")
+    assert_rows(similar_sets(crowd.union(follower), 0.6, 10), [(-1, 0, 13, 13 / 14)])
+
+
 @pytest.mark.parametrize("set_count", [0, 10**4, 10**9])
 def test_banding_keeps_the_miss_rate_at_any_size(set_count):
     bands, hashes = banding(set_count, threshold=0.6, miss_rate=0.01)
