@@ -107,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
     query = add("query", _query, "--data-dir")
     query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--output-path", help="where a query that stores tables keeps them")
     query.add_argument("--result-path", help="write the result here instead of showing it")
     return parser
 
@@ -179,7 +180,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args.result_path)
+    query = named_queries()[args.name]
+    options = {"output_path": args.output_path} if args.output_path else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"The query {args.name} takes no --output-path")
+    _deliver(query(spark, args.data_dir, **options), args.result_path)
 
 
 def _deliver(result: DataFrame, path: str | None) -> None:

@@ -26,12 +26,14 @@ from cinetally.operators.baskets import partner_lists
 from cinetally.operators.joins import skew_join, spread, stack
 from cinetally.operators.ranking import top_k
 
-# A task adds up about this many meetings of two items at a time.
+# Meetings of two items are added up in bundles of about this size, and a task gets only so many.
 MEETINGS_PER_BUNDLE = 400_000
+BUNDLES_PER_TASK = 200
 
-# An owner is dominant if the square of their items is more than this many times all links.
+# An owner is dominant if the square of their items is more than this many times all links. Each
+# takes one bit of a signed byte; any beyond that are paired up like everyone else.
 DOMINANCE = 16
-MAX_DOMINANT_OWNERS = 4
+MAX_DOMINANT_OWNERS = 7
 
 
 class _Workload(NamedTuple):
@@ -158,7 +160,7 @@ def _lane_totals(
     paired = links.where(~F.col("owner").isin(load.dominant))
     lists = partner_lists(paired, carry, both_ways=best is not None).withColumns(routes)
     return (
-        spread(lists.drop("owner", "owners"), "bundle")
+        spread(lists.drop("owner", "owners"), "bundle", at_least=bundles // BUNDLES_PER_TASK)
         .groupBy("bundle")
         .applyInArrow(add_up, "item long, other long, shared long, product double, held long")
     )

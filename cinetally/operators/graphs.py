@@ -11,12 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import skew_join, stack
+from cinetally.operators.joins import broadcast_if_small, skew_join, stack
 from cinetally.sources.scratch import materialize
 
-# Up to this many node ids are broadcast, so that the edges needn't be shuffled to meet them.
-MAX_BROADCAST_NODES = 2_000_000
-
 # A task follows chains within this many Arrow batches of edges at a time.
 BATCHES_PER_CHUNK = 100
 
@@ -42,10 +39,9 @@ def bipartite_core(edges: DataFrame, k: int) -> DataFrame:
         changes = [degrees.where(~is_thin)]
         for side, ends in enumerate(arcs):
             gone = degrees.where(is_thin & (F.col("side") != side)).selectExpr("node AS neighbour")
-            if thin_count <= MAX_BROADCAST_NODES:
-                gone = F.broadcast(gone)
-            lost = skew_join(ends, gone, "neighbour", "left_semi")
+            lost = skew_join(ends, broadcast_if_small(gone, thin_count), "neighbour", "left_semi")
             changes.append(lost.selectExpr("node", "-1 AS degree", f"{side} AS side"))
+        # Nodes that are gone may still lose neighbours. They have no row with a positive degree.
         degrees = (
             stack(changes)
             .groupBy("side", "node")

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+# At a few numbers per row, this many rows make a hash table of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -40,13 +43,22 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast if its counted rows allow it.
+
+    The other side of the join is then not even written to a shuffle, as it is when adaptive
+    execution finds out the size later.
+    """
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
+    """Hash rows over all shuffle partitions or more, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by the bytes they read, and would give such rows too few.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(max(partitions, at_least), *keys)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

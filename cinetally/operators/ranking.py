@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import null_safe_join, skew_join, stack
+from cinetally.operators.joins import broadcast_if_small, null_safe_join, skew_join, stack
 from cinetally.sources.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.
@@ -17,6 +17,7 @@ Order = Sequence[Column | str]
 def first_rows(rows: DataFrame, order: Order, count: int, position: str) -> DataFrame:
     """The first `count` rows of the table, numbered from 1 in a leading column `position`."""
     head = rows.orderBy(*order).limit(count)
+    # Each task keeps its own first rows, so the window sees only `count` of them.
     return head.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
 
 
@@ -63,6 +64,7 @@ def number_rows(
     oversized = materialize(sizes.where(F.col("count") > max_group_rows), "oversized-groups")
     if oversized.isEmpty():
         return _number_whole_groups(rows, keys, order)
+    oversized = broadcast_if_small(oversized, oversized.count())
     small, large = (
         skew_join(grouped, oversized, "_group", how).drop("_group") for how in ("anti", "semi")
     )
@@ -90,6 +92,7 @@ def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
         "ranges",
     )
+    # These windows see one row per range.
     group = Window.partitionBy(*keys)
     rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
     offsets = (

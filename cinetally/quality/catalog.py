@@ -15,6 +15,7 @@ def catalog_issues(movies: DataFrame, genre_names: DataFrame) -> DataFrame:
     has_title = F.coalesce(F.trim(title), F.lit("")) != ""
     has_genres = F.coalesce(genres, F.lit("")) != ""
     pieces = genre_pieces(genres)
+    # The allowed genres are a short, fixed list.
     allowed = genre_names.agg(F.collect_set("genre")).scalar()
     issues = {
         "null_id": F.col("movieid").isNull(),

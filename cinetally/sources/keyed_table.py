@@ -24,10 +24,11 @@ class KeyedTable:
 
     Every write goes to a new numbered folder and counts only once it is marked as committed, so a
     run that stops halfway leaves the table as it was. A write is a patch with the rows of the keys
-    that changed, and so costs as much as the change, not as the table. After `max_patches` patches
-    the next write folds them into a new snapshot. Null is a key like any other.
+    that changed, so what is written grows with the change and not with the table. After
+    `max_patches` patches the next write folds them into a new snapshot.
 
-    There must be one writer at a time. Nothing is deleted; see `superseded_folders`.
+    Null is a key like any other. There must be one writer at a time. Nothing is deleted; see
+    `superseded_folders`.
     """
 
     def __init__(
@@ -40,7 +41,8 @@ class KeyedTable:
     ) -> None:
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
         self._max_patches = max_patches
 
@@ -50,15 +52,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change what the returned frame holds."""
-        layers = [self._scan(write) for write in self._live()]
-        if not layers:
-            return empty_table(self._spark, self._schema.toDDL())
-        rows = stack(layers)
-        if patches := layers[1:]:
-            newest = stack(patches).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        live = self._live()
+        if not live:
+            return empty_table(self._spark, self._schema)
+        rows = self._scan(live)
+        if patches := live[1:]:
+            versions = self._scan(patches).groupBy(*self._keys)
+            newest = versions.agg(F.max("_version").alias("_newest"))
             is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_version"))
             rows = null_safe_join(rows, newest, self._keys, "left").where(is_current)
-        return rows.select(*self._schema.names)
+        return rows.select(*self._columns)
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `changes`."""
@@ -91,12 +94,13 @@ class KeyedTable:
         return null_safe_join(self.read(), rows.select(*self._keys).distinct(), self._keys, how)
 
     def _commit(self, rows: DataFrame, write: _Write) -> None:
-        rows.select(*self._schema.names).write.parquet(self._folder(write), mode="overwrite")
+        stamped = rows.select(*self._columns, F.lit(write.version).cast("long").alias("_version"))
+        stamped.write.parquet(self._folder(write), mode="overwrite")
         mark_committed(self._spark, self._folder(write))
 
-    def _scan(self, write: _Write) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(self._folder(write))
-        return rows.withColumn("_version", F.lit(write.version))
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _version bigint")
+        return reader.parquet(*map(self._folder, writes))
 
     def _folder(self, write: _Write) -> str:
         return child(self._path, f"{write.version:010d}-{write.kind}")

@@ -4,8 +4,11 @@ import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import pytest
+
 from cinetally.affinity import queries, rating_graph
 from cinetally.named_queries import with_shared_views
+from cinetally.operators import joins
 from cinetally.schemas import RATINGS
 from tests.support import assert_rows, frame, rows_of, sql_rows
 
@@ -114,6 +117,14 @@ def test_bias_adjusted_ratings(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize("query", [queries.trust_weighted_averages, queries.dense_rating_core])
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, configure, monkeypatch, query):
+    expected = query(spark, awkward_dir).collect()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_rows(query(spark, awkward_dir), expected)
+
+
 def test_trust_weighted_averages(spark, data_dir):
     by_user, by_movie = votes_of(data_dir)
     scores = plain = {movie: fmean(rated.values()) for movie, rated in by_movie.items()}

@@ -92,3 +92,11 @@ def test_named_queries_can_be_listed_and_run(spark, small_dir, tmp_path, capsys)
     result = str(tmp_path / "sample")
     main(["query", "sample_ratings_seeded", "--data-dir", small_dir, "--result-path", result])
     assert spark.read.parquet(result).count() == 10
+
+
+def test_only_queries_that_store_tables_take_an_output_path(spark, small_dir, tmp_path):
+    options = ["--data-dir", small_dir, "--output-path", str(tmp_path)]
+    main(["query", "movies_with_stats", *options])
+    assert data_files(tmp_path / "movies_with_stats")
+    with pytest.raises(SystemExit, match="--output-path"):
+        main(["query", "cohort_retention", *options])

@@ -16,9 +16,10 @@ from tests.support import assert_rows, frame, rows_of
 
 @pytest.fixture
 def tiny_parts(monkeypatch):
-    """Make small inputs need many baskets and lanes."""
+    """Make small inputs need many baskets and lanes, and exceed the dominant owners."""
     monkeypatch.setattr(baskets, "BASKET_SIZE", 6)
     monkeypatch.setattr(cooccurrence, "MEETINGS_PER_BUNDLE", 150)
+    monkeypatch.setattr(cooccurrence, "MAX_DOMINANT_OWNERS", 4)
 
 
 def owned_items(wide_owners):

@@ -39,7 +39,7 @@ def test_a_patch_leaves_stored_files_and_earlier_readings_alone(spark, tmp_path)
     before, files = table.read(), data_files(tmp_path)
     table.upsert(frame(spark, [(2, "c")], SCHEMA))
     added = [str(path) for path in data_files(tmp_path) if path not in files]
-    assert_rows(spark.read.parquet(*added), [(2, "c")])
+    assert_rows(spark.read.parquet(*added), [(2, "c", 1)])
     assert_rows(before, [(1, "a"), (2, "b")])
 
 
