@@ -16,9 +16,9 @@ Order = Sequence[Column | str]
 
 def first_rows(rows: DataFrame, order: Order, count: int, position: str) -> DataFrame:
     """The first `count` rows of the table, numbered from 1 in a leading column `position`."""
-    head = rows.orderBy(*order).limit(count)
-    # Each task keeps its own first rows, so the window sees only `count` of them.
-    return head.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
+    # Each task keeps its own first rows, and only the `count` best of those end up together.
+    head = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return head.select((F.monotonically_increasing_id() + 1).cast("int").alias(position), "*")
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import STATISTICS
 from cinetally.operators.joins import stack_labelled
+from cinetally.operators.ranking import first_rows
 from cinetally.plans.derive import TOP_MOVIES, movies_with_stats, top_movies_per_user
 from cinetally.plans.publish import PUBLISHED_TABLES, Tables
 from cinetally.plans.report import SHOWN_ROWS, show_excerpts
@@ -16,11 +17,6 @@ from cinetally.sources.tables import open_tables
 # Means that differ by no more than this agree: a sum depends on the order of its terms.
 MEAN_TOLERANCE = 1e-9
 
-_FIRST_MOVIES = """
-    SELECT row_number() OVER (ORDER BY movieid, title, genres) AS row_no, *
-    FROM (SELECT {columns} FROM {view} ORDER BY movieid, title, genres LIMIT :count)
-"""
-
 _COUNT_CHECKS = """
     WITH measured AS (
         SELECT (SELECT count(DISTINCT userid) FROM ratings) AS raters,
@@ -99,12 +95,10 @@ def find_mismatches(tables: Tables) -> DataFrame:
 def _show_first_movies(spark: SparkSession, tables: Tables, statistics: Sequence[str]) -> DataFrame:
     plain = ["movieid", "title", "genres"]
     shown = {"movies": plain, "movies_with_stats": [*plain, *statistics]}
-    heads = {
-        view: spark.sql(
-            _FIRST_MOVIES.format(view=view, columns=", ".join(columns)), {"count": SHOWN_ROWS}
-        )
-        for view, columns in shown.items()
-    }
+    heads = {}
+    for view, columns in shown.items():
+        selected = spark.sql(f"SELECT {', '.join(columns)} FROM {view}")
+        heads[view] = first_rows(selected, plain, SHOWN_ROWS, "row_no")
     previews = stack_labelled(heads, "table_name")
     show_excerpts(previews, "row_no", {view: tables[view] for view in shown})
     return previews

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.operators.ranking import greatest_per_key, number_rows, top_k
+from cinetally.operators.joins import stack
+from cinetally.operators.ranking import first_rows, greatest_per_key, number_rows, top_k
 from cinetally.operators.sampling import random_sample, seeded_sample
 from cinetally.sources.scratch import materialize
 from tests.support import NAN, assert_rows, frame
@@ -51,6 +52,14 @@ def test_top_k_is_the_same_with_and_without_pushdown(table, rows, configure, pus
     assert_rows(top_k(table, ["key"], [F.desc_nulls_last("score")], 4), expected)
 
 
+@pytest.mark.parametrize("count", [3, 1_000])
+def test_first_rows_are_numbered_from_one_in_each_of_several_tables(spark, configure, count):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    heads = [first_rows(spark.range(end), [F.desc("id")], count, "place") for end in (40, 50)]
+    expected = [(n + 1, end - n - 1) for end in (40, 50) for n in range(min(count, end))]
+    assert_rows(stack(heads), expected)
+
+
 def test_greatest_row_puts_null_first_and_nan_last(spark):
     rows = [(1, None, 9.0), (1, -5, None), (2, 3, NAN), (2, 3, 9.0), (3, None, None)]
     table = frame(spark, rows, "key int, time int, score float")
