@@ -1,12 +1,12 @@
 """The Spark session of a command-line run. Library functions always use the caller's session."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These apply only where the deployment sets nothing. RocksDB keeps streaming state off the heap.
-DEFAULT_SETTINGS = {
+# RocksDB keeps streaming state on disk instead of the heap.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,8 +24,24 @@ def job_session(app_name: str) -> Iterator[SparkSession]:
     try:
         spark.sparkContext.setLogLevel("WARN")
         deployed = spark.sparkContext.getConf()
-        for name, value in DEFAULT_SETTINGS.items():
+        for name, value in ROCKSDB_STATE.items():
             spark.conf.set(name, deployed.get(name, value))
         yield spark
     finally:
         spark.stop()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session within a block, and then put them back as they were."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

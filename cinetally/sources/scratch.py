@@ -1,11 +1,12 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
 import tempfile
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.sources.filesystem import child, temporary_folder
+from cinetally.sources.filesystem import child, own_folder, temporary_folder
 from cinetally.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,8 +38,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new URI in this run's own part of the shared folder, removed when the application ends."""
-    run_folder = temporary_folder(spark, child(shared_folder(spark), _RUN_FOLDER))
-    return child(run_folder, f"{label}-{uuid4().hex}")
+    return child(_run_folder(spark), f"{label}-{uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -53,3 +53,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     so that a later join broadcasts the table only if it really is small.
     """
     return write_table(rows, scratch_path(rows.sparkSession, label))
+
+
+class Scratch(ExitStack):
+    """Intermediate tables that are removed as soon as the block ends or `close` is called."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__()
+        self._spark = spark
+
+    def path(self, label: str) -> str:
+        """A new URI to write to."""
+        folder = self.enter_context(own_folder(self._spark, _run_folder(self._spark), label))
+        return child(folder, label)
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`, for a table that nothing reads after the block."""
+        return write_table(rows, self.path(label))
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return temporary_folder(spark, child(shared_folder(spark), _RUN_FOLDER))

@@ -20,7 +20,10 @@ WATERMARK_DELAY = "3 days"
 
 
 def parquet_feed(
-    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     return _file_reader(spark, max_batch_bytes).schema(schema).parquet(folder)
