@@ -13,6 +13,10 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Shuffle files go when their query ends, instead of at some later garbage collection. That suits
+# jobs in which every step is stored as a table.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextmanager
 def job_session(app_name: str) -> Iterator[SparkSession]:
