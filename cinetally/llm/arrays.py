@@ -51,6 +51,12 @@ class Texts(NamedTuple):
         joined[self.bounds] = False
         return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes of each span, as a binary array. Spans may overlap."""
+        data = pa.array(self.data)
+        pieces = pa.LargeListViewArray.from_arrays(starts, ends - starts, data).flatten()
+        return Texts(pieces.to_numpy(), bounds_of(ends - starts)).to_arrow()
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """The texts with the bytes of ascending, disjoint spans taken out."""
         edges = np.r_[0, np.column_stack([starts, ends]).ravel(), len(self.data)]
@@ -59,13 +65,17 @@ class Texts(NamedTuple):
         return Texts(self.data[kept], self.bounds - removed_before)
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Batches:
+    """The rows in slices whose sizes add up to at most `limit` plus that of one row."""
+    edges = run_bounds(np.cumsum(sizes, dtype=np.int64) // limit)
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:
     """The rows in slices with about `max_bytes` of `text`. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        edges = run_bounds(ends // max_bytes)
-        for start, end in zip(edges, edges[1:]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), max_bytes)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
