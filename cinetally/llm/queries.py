@@ -3,16 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.corpus import documents_path, read_documents
+from cinetally.llm.corpus import documents_path, in_fold, read_documents, read_labels
 from cinetally.llm.exact_dedup import find_copies_in_files
+from cinetally.llm.jaccard_join import similar_groups
+from cinetally.llm.language_model import LanguageModel
 from cinetally.llm.licenses import BASE_PHRASES, labels_of, scan_licenses
 from cinetally.llm.line_dedup import remove_repeated_chunks
 from cinetally.llm.mixing import cyclic_weights, plan_mix
+from cinetally.llm.packing import pack_pieces
+from cinetally.llm.quality_classifier import NeighbourClassifier
 from cinetally.llm.quality_rules import BASE_RULES, judge_quality
+from cinetally.llm.substring_dedup import remove_repeated_substrings
+from cinetally.llm.tokenizing import default_tokenizer_path, token_pieces
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+MIN_QUALITY_SCORE = 0.3
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 2
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and score all of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear every document of the 100-byte strings that start earlier in the corpus."""
+    return remove_repeated_substrings(read_documents(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +63,25 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    labels = read_labels(spark, data_dir).where(~held_out).selectExpr("doc_id", "quality AS label")
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    scored = NeighbourClassifier.fit(docs, labels).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Tokenize the folder's documents, or else `docs`, and place each piece in a sequence.
+
+    The ids themselves are reduced to a checksum, so they aren't shuffled.
+    """
+    docs = read_documents(spark, data_dir) if docs is None else docs
+    pieces = token_pieces(docs, default_tokenizer_path(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear every document of the blocks of lines that stand earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_documents(spark, data_dir))
@@ -34,6 +89,11 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, "text")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, directly or in a chain."""
+    return similar_groups(read_documents(spark, data_dir), words=4, threshold=0.85)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of one and a half times the corpus takes."""
     docs = read_documents(spark, data_dir)
