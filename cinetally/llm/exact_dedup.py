@@ -9,6 +9,7 @@ task before the shuffle, so a text with millions of copies is no hot key.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ class ExactDeduplicator:
             return empty_table(self._spark, _LOG_SCHEMA)
         key = F.xxhash64("locator").alias("key")
         keys = broadcast_if_small(wanted.select(key).distinct(), sum(per_file.values()))
-        stored = _located(self._spark.read.schema(_INPUT_SCHEMA).parquet(*per_file))
+        stored = _located(self._spark.read.schema(_INPUT_SCHEMA).parquet(*map(unquote, per_file)))
         fetched = stored.select(key, "locator", "text").join(keys, "key", "left_semi")
         fetched = scratch.table(fetched.drop("key"), "texts")
 
