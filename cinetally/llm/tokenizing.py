@@ -90,6 +90,7 @@ class MemoEncoder:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         opens = np.zeros(len(content.data) + 1, bool)
         opens[:-2] = is_space(content.data[:-1]) & self._begins_word[content.data[1:]]
+        opens[content.bounds - 1] = False
         opens[content.bounds] = True
         edges = np.flatnonzero(opens)
         stretches = Texts(content.data, edges).to_arrow().dictionary_encode()
