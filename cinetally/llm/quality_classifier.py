@@ -22,7 +22,13 @@ from cinetally.sources.scratch import Scratch
 # which words recur, and sizes of the text.
 _WIDTHS = _WORDS, _TRIPLES, _SHAPES, _DISTANCES, _SIZES = 256, 512, 64, 12, 12
 
-_CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".,")
+# How much each kind counts. Words and triples mostly tell language and topic, not quality.
+_EMPHASIS = (0.5, 0.5, 1.0, 1.0, 0.25)
+
+# A neighbour's vote weighs its cosine to this power, so that a few close ones outvote far ones.
+SHARPNESS = 8
+
+_CLASS_MEMBERS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".,")
 _TEXTS_PER_BLOCK = 128
 
 
@@ -70,8 +76,8 @@ class NeighbourClassifier:
         # The right singular vectors of a matrix are the eigenvectors of its Gram matrix.
         _, directions = np.linalg.eigh((terms.T @ terms) * np.outer(idf, idf))
         projection = idf[:, None] * directions[:, -dimensions:]
-        examples = _unit_rows((terms @ projection.astype(np.float32)).astype(float))
-        return cls(projection, examples, sample["label"].to_numpy())
+        examples = np.vstack([part @ projection for part in np.array_split(terms, 16)])
+        return cls(projection, _unit_rows(examples), sample["label"].to_numpy())
 
     def score(self, docs: DataFrame, neighbours: int = 15) -> DataFrame:
         """Each row's `doc_id` and `score`: its neighbours' mean label, weighted by their cosines.
@@ -97,9 +103,9 @@ class NeighbourClassifier:
             return np.full(len(strings), 0.5)
         cosines = _unit_rows(term_weights(strings) @ self.projection) @ self.examples.T
         last = max(len(self.labels) - neighbours, 0)
-        least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 1e-12)
+        least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 1e-6)
         rows, voters = np.nonzero(cosines >= least[:, None])
-        weights = cosines[rows, voters]
+        weights = cosines[rows, voters] ** SHARPNESS
         votes = np.bincount(rows, weights * self.labels[voters], len(strings))
         totals = np.bincount(rows, weights, len(strings))
         scores = np.full(len(strings), self.labels.mean())
@@ -137,19 +143,20 @@ def term_weights(strings: pa.Array) -> np.ndarray:
         np.bincount(owners * width + terms.astype(np.int64), minlength=len(sizes) * width)
         for (owners, terms), width in zip(kinds, _WIDTHS)
     )
-    return np.hstack([_unit_rows(np.sqrt(count.reshape(len(sizes), -1))) for count in counts])
+    roots = [_unit_rows(np.sqrt(count.reshape(len(sizes), -1))) for count in counts]
+    return np.hstack(roots) * np.repeat(_EMPHASIS, _WIDTHS)
 
 
 def _byte_classes() -> np.ndarray:
     """For each byte 0 if it is beyond ASCII, else 2 and up for the listed classes, else 1."""
     classes = (np.arange(256) < 128).astype(np.uint8)
-    for number, members in enumerate(_CHARACTER_CLASSES, 2):
+    for number, members in enumerate(_CLASS_MEMBERS, 2):
         classes[list(members.encode())] = number
     return classes
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-6)
 
 
 def _blocks(batches: Batches) -> Batches:
