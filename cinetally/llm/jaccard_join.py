@@ -149,7 +149,8 @@ def _verify(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     )
     for end in ("node", "neighbour"):
         side = sets.selectExpr(f"doc_id AS {end}", f"size AS {end}_size", f"tokens AS {end}_tokens")
-        pairs = skew_join(pairs, side, end)
+        # The stored size of sets, which are much alike, is no bound on that of a broadcast.
+        pairs = skew_join(pairs, side.hint("merge"), end)
     overlap = F.size(F.array_intersect("node_tokens", "neighbour_tokens"))
     # Intersection over union reaches t exactly if intersection over both sizes reaches t / (1 + t).
     both_sizes = F.col("node_size") + F.col("neighbour_size")
