@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import GOLDEN, Batches, Texts, hash_spans, scramble, text_slices
 from cinetally.llm.corpus import documents_by_id, texts
-from cinetally.llm.spans import remove_spans
+from cinetally.llm.spans import remove_spans, with_lists
 from cinetally.operators.joins import skew_join
 from cinetally.sources.scratch import Scratch, materialize
 
@@ -66,7 +66,7 @@ def remove_repeated_chunks(
 
     # Grouping by the bytes themselves is the comparison. Every task first reduces its own copies.
     originals = (
-        docs.join(suspects, "doc_id")
+        with_lists(docs, suspects, "inner")
         .select("doc_id", "suspects", F.col("text").cast("binary").alias("bytes"))
         .select("doc_id", "bytes", F.inline("suspects"))
         .groupBy(F.expr("substring(bytes, start + 1, compared)"))

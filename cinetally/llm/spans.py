@@ -21,6 +21,14 @@ def spans_per_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join a list per `doc_id` to the documents, by a merge at every size.
+
+    Lists compress so well that their stored size is no bound on what a broadcast would hold.
+    """
+    return docs.join(lists.hint("merge"), "doc_id", how)
+
+
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut spans, which may overlap, out of the UTF-8 bytes of documents.
 
@@ -43,7 +51,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 }
             )
 
-    marked = docs.join(spans_per_document(spans), "doc_id", "left")
+    marked = with_lists(docs, spans_per_document(spans), "left")
     return marked.mapInArrow(cut_out, _CLEANED_SCHEMA)
 
 
