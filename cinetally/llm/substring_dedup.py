@@ -22,7 +22,13 @@ from cinetally.llm.arrays import (
     whole_groups,
 )
 from cinetally.llm.corpus import documents_by_id, texts
-from cinetally.llm.spans import listed_spans, remove_spans, spans_per_document, united_spans
+from cinetally.llm.spans import (
+    listed_spans,
+    remove_spans,
+    spans_per_document,
+    united_spans,
+    with_lists,
+)
 from cinetally.llm.suffix_index import SORT_DEPTH, SuffixIndex, anchored_spans
 from cinetally.operators.joins import broadcast_if_small, skew_join, spread, stack
 from cinetally.session import PROMPT_SHUFFLE_CLEANUP, settings
@@ -56,9 +62,9 @@ def remove_repeated_substrings(
             part = F.pmod(F.xxhash64("doc_id"), batches)
             matches = [index.add(docs.where(part == number)) for number in range(batches)]
             suspects = scratch.table(spans_per_document(stack(matches)), "suspects")
-        passages = stack(_passages(docs.join(suspects, "doc_id"), min_bytes, scratch))
+        passages = stack(_passages(with_lists(docs, suspects, "inner"), min_bytes, scratch))
         firsts = spans_per_document(_first_windows(passages, min_bytes))
-        both = suspects.join(firsts.withColumnRenamed("spans", "firsts"), "doc_id", "left")
+        both = with_lists(suspects, firsts.withColumnRenamed("spans", "firsts"), "left")
         repeats = materialize(_other_windows(both, min_bytes), "repeats")
     return remove_spans(docs, repeats)
 
