@@ -23,6 +23,11 @@ def rating_day() -> Column:
     return F.when(has_plausible_time(), F.floor(F.col("rated_at") / SECONDS_PER_DAY)).cast("int")
 
 
+def received_day() -> Column:
+    """Days from 1970-01-01 to an update's `received_at`."""
+    return F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY).cast("int")
+
+
 def rating_week() -> Column:
     """The `rating_day` of the Monday that starts the week of `rated_at`."""
     return rating_day() - F.weekday(F.date_from_unix_date(rating_day()))

@@ -1,6 +1,6 @@
 """Stored tables that take in batches of changes instead of being rebuilt.
 
-Each class stands for a table in a folder. `create` fills it unless it exists, `apply` takes one
-batch, and `read` returns it. The outcome doesn't depend on how changes are batched or ordered, and
-any step may be repeated after a stop.
+Each class stands for a table in a folder. `create` fills it unless it exists and must come first,
+`apply` takes one batch, and `read` returns it. The outcome doesn't depend on how changes are
+batched or ordered, and any step may be repeated after a stop.
 """

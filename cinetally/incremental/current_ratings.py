@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.ratings import has_both_ids, is_vote
-from cinetally.operators.joins import skew_join, stack
 from cinetally.operators.ranking import greatest_per_key
 from cinetally.plans.derive import top_movies_per_user
 from cinetally.plans.views import PAIR
 from cinetally.sources.filesystem import child
 from cinetally.sources.keyed_table import KeyedTable
 
+_PRECEDENCE = ("rated_at", "update_id", "rating")
+
 
 class CurrentRatings:
     """One row per user and movie: the rating with the latest `rated_at`.
@@ -21,21 +22,24 @@ class CurrentRatings:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "userid bigint, movieid bigint, rating float, rated_at bigint, update_id bigint"
-        self._table = KeyedTable(spark, path, schema, PAIR)
+        self._table = KeyedTable(spark, path, schema, PAIR, precedence=_PRECEDENCE)
 
     def create(self, ratings: DataFrame) -> None:
         """Start from the rating history."""
         self._table.create(_winners(ratings.withColumn("update_id", F.lit(None).cast("long"))))
 
     def apply(self, updates: DataFrame) -> None:
-        """Merge a batch of rating updates. Only the pairs in it are written."""
-        arrived = _winners(updates)
-        self._table.upsert(_winners(stack([self._table.rows_for(arrived), arrived])))
+        """Merge a batch of rating updates. Its winners are appended, and nothing stored is read."""
+        self._table.upsert(_winners(updates))
 
     def read(self) -> DataFrame:
         """The current ratings."""
         return self._table.read()
 
+    def of_users(self, users: DataFrame) -> DataFrame:
+        """The current ratings of each `userid` in a stored table."""
+        return self._table.rows_for(users, ["userid"])
+
 
 class TopLists:
     """Each user's three best movies by their current votes.
@@ -57,9 +61,7 @@ class TopLists:
         """Merge a batch of rating updates, and rank again only the users who voted in it."""
         votes = updates.where(has_both_ids() & is_vote())
         self._votes.apply(votes)
-        voters = votes.select("userid").distinct()
-        affected = skew_join(self._votes.read(), voters, "userid", "left_semi")
-        self._lists.upsert(top_movies_per_user(affected))
+        self._lists.upsert(top_movies_per_user(self._votes.of_users(votes)))
 
     def read(self) -> DataFrame:
         """The lists as they are now. Later batches don't change the returned frame."""
@@ -79,5 +81,4 @@ def changed_places(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _winners(ratings: DataFrame) -> DataFrame:
-    precedence = ["rated_at", "update_id", "rating"]
-    return greatest_per_key(ratings.where(has_both_ids()), PAIR, precedence)
+    return greatest_per_key(ratings.where(has_both_ids()), PAIR, _PRECEDENCE)

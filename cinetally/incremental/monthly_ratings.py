@@ -29,6 +29,8 @@ class MonthlyRatings:
 
     def apply(self, updates: DataFrame) -> None:
         """Add each update that isn't stored yet. Only the months of the batch are searched."""
+        if not is_committed(self._spark, self._path):
+            raise ValueError(f"{self._path} must be created first")
         arrived = _with_month(updates)
         # The calendar bounds this list. As literals, the months prune the folders that are read.
         months = [month for (month,) in arrived.select("rating_month").distinct().collect()]

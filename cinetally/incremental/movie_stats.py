@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.joins import skew_join, stack
 from cinetally.plans.views import identified
+from cinetally.schemas import RATING_UPDATES
 from cinetally.sources.filesystem import child
 from cinetally.sources.keyed_table import KeyedTable
+from cinetally.sources.ledger import UpdateLedger
 from cinetally.sources.tables import write_table
 
 TOTALS_SCHEMA = (
@@ -15,7 +17,7 @@ TOTALS_SCHEMA = (
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
-    """Count, sum, maximum and minimum of each movie's non-null ratings, of a table or a stream."""
+    """Count, sum, maximum and minimum of each movie's non-null ratings."""
     return (
         identified(ratings)
         .groupBy("movieid")
@@ -39,14 +41,12 @@ class MovieStats:
     """Running totals per movie, from which the enriched catalogue is published.
 
     Adding is not idempotent, so a ledger records the updates that each version of the totals added.
-    A ledger entry is written first and is valid only once its version of the totals is committed. A
-    stop between the two thus neither loses nor doubles an update.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path = path
         self._totals = KeyedTable(spark, child(path, "totals"), TOTALS_SCHEMA, ["movieid"])
+        self._ledger = UpdateLedger(spark, child(path, "ledger"), RATING_UPDATES.toDDL())
 
     def create(self, ratings: DataFrame) -> None:
         """Total the rating history. It is never read again."""
@@ -55,13 +55,7 @@ class MovieStats:
     def apply(self, updates: DataFrame) -> None:
         """Add the rating of each update_id that no earlier batch brought."""
         version = self._totals.version() + 1
-        if version == 0:
-            raise ValueError(f"{self._path} must be created before it can take updates")
-        fresh = updates.select("update_id", "movieid", "rating").distinct()
-        if entries := [self._ledger_entry(earlier) for earlier in range(1, version)]:
-            counted = self._spark.read.schema("update_id bigint").parquet(*entries)
-            fresh = fresh.join(counted, "update_id", "left_anti")
-        added = rating_totals(write_table(fresh, self._ledger_entry(version)))
+        added = rating_totals(self._ledger.admit(self._ledger.unseen(updates, version), version))
         merged = (
             stack([self._totals.rows_for(added), added])
             .groupBy("movieid")
@@ -82,6 +76,3 @@ class MovieStats:
         """Replace the table `movies_with_stats` with every catalogue row and its statistics."""
         enriched = skew_join(movies, self.read(), "movieid", "left").select(*published_columns())
         return write_table(enriched, child(self._path, "movies_with_stats"))
-
-    def _ledger_entry(self, version: int) -> str:
-        return child(self._path, "ledger", f"{version:010d}")

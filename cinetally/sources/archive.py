@@ -1,6 +1,6 @@
 """Replay archived input in the form in which jobs receive it: as text files or as deliveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.concurrency import in_parallel
@@ -26,14 +26,12 @@ def restore_export(spark: SparkSession, data_dir: str, **line_tables: str) -> st
     return folder
 
 
-def deliveries(table: DataFrame, arrival: Column | None = None, count: int = 2) -> list[DataFrame]:
-    """Cut a stored table into `count` consecutive deliveries, which together hold every row once.
+def deliveries(table: DataFrame, count: int = 2) -> list[DataFrame]:
+    """Cut a stored table into `count` deliveries, which together hold every row once.
 
-    Each covers an equal span of `arrival`, a whole number that is never null. By default that is a
-    row's position in its file.
+    Each covers an equal span of the rows' positions in their files.
     """
-    if arrival is None:
-        arrival = F.col("_metadata.row_index")
+    arrival = F.col("_metadata.row_index")
     first, last = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
     cuts = [first + (last - first + 1) * index // count for index in range(count + 1)]
     return [table.where((arrival >= start) & (arrival < end)) for start, end in zip(cuts, cuts[1:])]

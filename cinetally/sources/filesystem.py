@@ -29,9 +29,14 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly under `parent` that were marked as committed."""
-    file_system, pattern = _resolve(spark, child(parent, "*", COMMIT_MARKER))
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+    markers = matching_paths(spark, child(parent, "*", COMMIT_MARKER))
+    return [marker.split("/")[-2] for marker in markers]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern stands for."""
+    file_system, location = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
 def temporary_folder(spark: SparkSession, path: str) -> str:

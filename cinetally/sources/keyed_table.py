@@ -1,15 +1,15 @@
 """Upserts on plain Parquet, for jobs that keep a table current batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinetally.operators.joins import null_safe_join, stack
+from cinetally.operators.joins import broadcast_if_small, null_safe_join, stack
+from cinetally.operators.ranking import greatest_per_key
 from cinetally.sources.filesystem import child, committed_folders, mark_committed
-from cinetally.sources.tables import empty_table
 
 _SNAPSHOT, _PATCH = "snapshot", "patch"
 
@@ -27,6 +27,9 @@ class KeyedTable:
     that changed, so what is written grows with the change and not with the table. After
     `max_patches` patches the next write folds them into a new snapshot.
 
+    The rows of a key's latest write stand. With `precedence`, which must name all other columns,
+    its greatest row stands instead, and a change can be written without looking at what is stored.
+
     Null is a key like any other. There must be one writer at a time. Nothing is deleted; see
     `superseded_folders`.
     """
@@ -38,6 +41,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         max_patches: int = 24,
+        precedence: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
@@ -45,59 +49,86 @@ class KeyedTable:
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
         self._max_patches = max_patches
+        self._precedence = list(precedence)
 
     def version(self) -> int:
-        """The number of the last committed write; -1 before the first."""
-        return max((write.version for write in self._committed()), default=-1)
+        """The number of the last committed write."""
+        return self._live()[-1].version
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change what the returned frame holds."""
-        live = self._live()
-        if not live:
-            return empty_table(self._spark, self._schema)
-        rows = self._scan(live)
-        if patches := live[1:]:
-            versions = self._scan(patches).groupBy(*self._keys)
-            newest = versions.agg(F.max("_version").alias("_newest"))
-            is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_version"))
-            rows = null_safe_join(rows, newest, self._keys, "left").where(is_current)
-        return rows.select(*self._columns)
-
-    def rows_for(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in `changes`."""
-        return self._match(changes, "left_semi")
-
-    def create(self, rows: DataFrame) -> None:
-        """Store `rows` as version 0, unless the table exists already."""
-        if not self._committed():
+        return self._current(lambda rows: rows)
+
+    def rows_for(self, changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The stored rows whose keys, or the given leading ones, occur in `changes`.
+
+        Stored rows are narrowed down before their versions are compared. Few keys are broadcast, so
+        that no other row is shuffled, and their range lets the scan skip the rest of a sorted file.
+        `changes` is measured when this is called, so it should be stored or cached.
+        """
+        keys = list(keys) or self._keys
+        leading = F.col(keys[0])
+        count, least, greatest = changes.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        inside = leading.between(least, greatest) | leading.isNull()
+        wanted = broadcast_if_small(changes.select(*keys).distinct(), count)
+        return self._current(lambda rows: null_safe_join(rows.where(inside), wanted, keys, "semi"))
+
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Store `rows`, if any, as version 0, unless the table exists already."""
+        if self._committed():
+            return
+        if rows is None:
+            mark_committed(self._spark, self._folder(_Write(0, _SNAPSHOT)))
+        else:
             self._commit(rows, _Write(0, _SNAPSHOT))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace all stored rows of each key in `rows`, as the next or a given later version."""
+        """Write the new rows of some keys, as the next or a given later version."""
         live = self._live()
-        latest = live[-1].version if live else -1
+        latest = live[-1].version
         if version is None:
             version = latest + 1
         elif version <= latest:
             raise ValueError(f"{self._path} is at version {latest} and cannot take {version}")
-        if 0 < len(live) <= self._max_patches:
+        if len(live) <= self._max_patches:
             self._commit(rows, _Write(version, _PATCH))
         else:
-            self._commit(stack([self._match(rows, "left_anti"), rows]), _Write(version, _SNAPSHOT))
+            patches = [self._stamped(rows, version), *([self._scan(live[1:])] if live[1:] else [])]
+            folded = self._patched(self._scan(live[:1]), stack(patches))
+            self._commit(folded, _Write(version, _SNAPSHOT))
 
     def superseded_folders(self) -> list[str]:
         """Folders from before the newest snapshot, which a retention job may expire."""
         live = self._live()
         return [self._folder(write) for write in self._committed() if write < live[0]]
 
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return null_safe_join(self.read(), rows.select(*self._keys).distinct(), self._keys, how)
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, *patches = self._live()
+        rows = narrow(self._scan([snapshot]))
+        if patches:
+            rows = self._patched(rows, narrow(self._scan(patches)))
+        return rows.select(*self._columns)
+
+    def _patched(self, snapshot: DataFrame, patches: DataFrame) -> DataFrame:
+        newest = patches.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        if self._precedence:
+            unchanged, rivals = (
+                null_safe_join(snapshot, newest, self._keys, how) for how in ("anti", "semi")
+            )
+            winners = greatest_per_key(stack([rivals, patches]), self._keys, self._precedence)
+            return stack([unchanged, winners])
+        is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_version"))
+        rows = stack([snapshot, patches])
+        return null_safe_join(rows, newest, self._keys, "left").where(is_current)
 
     def _commit(self, rows: DataFrame, write: _Write) -> None:
-        stamped = rows.select(*self._columns, F.lit(write.version).cast("long").alias("_version"))
-        stamped.write.parquet(self._folder(write), mode="overwrite")
+        ordered = self._stamped(rows, write.version).sortWithinPartitions(self._keys[0])
+        ordered.write.parquet(self._folder(write), mode="overwrite")
         mark_committed(self._spark, self._folder(write))
 
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.select(*self._columns, F.lit(version).cast("long").alias("_version"))
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint")
         return reader.parquet(*map(self._folder, writes))
@@ -113,4 +144,6 @@ class KeyedTable:
         """The newest snapshot and the patches after it."""
         writes = self._committed()
         snapshots = [index for index, write in enumerate(writes) if write.kind == _SNAPSHOT]
-        return writes[snapshots[-1] :] if snapshots else []
+        if not snapshots:
+            raise ValueError(f"{self._path} must be created first")
+        return writes[snapshots[-1] :]

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
 import tempfile
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +55,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
-class Scratch(ExitStack):
-    """Intermediate tables that are removed as soon as the block ends or `close` is called."""
+class Scratch(AbstractContextManager):
+    """Intermediate tables that are removed as soon as the block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__()
         self._spark = spark
+        self._folders = ExitStack()
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove all tables so far."""
+        self._folders.close()
 
     def path(self, label: str) -> str:
         """A new URI to write to."""
-        folder = self.enter_context(own_folder(self._spark, _run_folder(self._spark), label))
-        return child(folder, label)
+        folder = own_folder(self._spark, _run_folder(self._spark), label)
+        return child(self._folders.enter_context(folder), label)
 
     def table(self, rows: DataFrame, label: str) -> DataFrame:
         """Like `materialize`, for a table that nothing reads after the block."""
         return write_table(rows, self.path(label))
 
+    def replace(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store `rows`, and then remove all earlier tables, from which they may be derived."""
+        with self._folders.pop_all():
+            return self.table(rows, label)
+
 
 def _run_folder(spark: SparkSession) -> str:
     return temporary_folder(spark, child(shared_folder(spark), _RUN_FOLDER))

@@ -8,13 +8,27 @@ from cinetally.operators.joins import skew_join, stack
 from cinetally.operators.sessions import number_sessions, span_bounds, time_slot
 from cinetally.plans.views import movie_genres
 from cinetally.reports.activity import SESSION_GAP
-from cinetally.streaming.feeds import timely_updates
+from cinetally.schemas import RATING_UPDATES
+from cinetally.sources.filesystem import child
+from cinetally.sources.ledger import UpdateLedger
+from cinetally.streaming.feeds import is_timely
 from cinetally.streaming.job import UpsertJob
 
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 
 
-class GenreActivity(UpsertJob):
+class _TimelyUpdateJob(UpsertJob):
+    """A job that knows from `<path>/ledger` which updates it has counted."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._ledger = UpdateLedger(spark, child(path, "ledger"), RATING_UPDATES.toDDL())
+
+    def _uncounted(self, batch: DataFrame, version: int) -> DataFrame:
+        return self._ledger.admit(self._ledger.unseen(batch.where(is_timely()), version), version)
+
+
+class GenreActivity(_TimelyUpdateJob):
     """Votes and their mean per genre in 24-hour windows that start every six hours, UTC.
 
     Windows are stored as they grow, so the newest are visible before they close. A batch is
@@ -31,25 +45,22 @@ class GenreActivity(UpsertJob):
     def read(self) -> DataFrame:
         return super().read().select(*self.keys, "vote_count", mean_vote())
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        return timely_updates(feed.where(is_vote()))
-
-    def _reduce(self, batch: DataFrame) -> DataFrame:
-        step = F.window("event_time", WINDOW_STEP)["start"].alias("step")
-        return batch.groupBy("movieid", step).agg(*vote_totals())
-
-    def _merge(self, changes: DataFrame) -> DataFrame:
+    def _reduce(self, batch: DataFrame, version: int) -> DataFrame:
+        votes = self._uncounted(batch.where(is_vote()), version)
+        step = F.window(F.timestamp_seconds("rated_at"), WINDOW_STEP)["start"].alias("step")
         window_start = F.unix_seconds(F.window("step", WINDOW_LENGTH, WINDOW_STEP)["start"])
-        added = (
-            skew_join(changes, self._genres, "movieid")
+        return (
+            skew_join(votes.groupBy("movieid", step).agg(*vote_totals()), self._genres, "movieid")
             .groupBy("genre", window_start.alias("window_start"))
             .agg(*summed_vote_totals())
         )
-        totals = stack([self._table.rows_for(added), added])
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        totals = stack([self._table.rows_for(changes), changes])
         return totals.groupBy(*self.keys).agg(*summed_vote_totals())
 
 
-class LiveSessions(UpsertJob):
+class LiveSessions(_TimelyUpdateJob):
     """Users' rating sittings, open ones included.
 
     Spark's session windows are emitted only once they close, or else all at once in every batch.
@@ -67,11 +78,9 @@ class LiveSessions(UpsertJob):
         sittings = super().read()
         return sittings.select("userid", "started_at", "ended_at", "update_count", mean_vote())
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        return timely_updates(feed.where(F.col("userid").isNotNull()))
-
-    def _reduce(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("userid", time_slot("rated_at", SESSION_GAP)).agg(
+    def _reduce(self, batch: DataFrame, version: int) -> DataFrame:
+        updates = self._uncounted(batch.where(F.col("userid").isNotNull()), version)
+        return updates.groupBy("userid", time_slot("rated_at", SESSION_GAP)).agg(
             *span_bounds("rated_at", "rated_at"), F.count("*").alias("update_count"), *vote_totals()
         )
 

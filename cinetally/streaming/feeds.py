@@ -14,10 +14,6 @@ MAX_BATCH_BYTES = 64 * 1024**3
 # An update is timely if it is received within this many seconds of its rating time.
 TIMELY_SECONDS = SECONDS_PER_DAY
 
-# One timely update can be dated a day ahead and the next a day back. The third day allows for a
-# feed that is up to a day out of the order of `received_at`.
-WATERMARK_DELAY = "3 days"
-
 
 def parquet_feed(
     spark: SparkSession,
@@ -41,20 +37,9 @@ def is_late() -> Column:
     return F.col("rated_at") < F.unix_seconds("received_at") - TIMELY_SECONDS
 
 
-def timely_updates(updates: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Each timely update once, with its rating time as the watermarked column `event_time`.
-
-    Untimely rows go first, so that a wild time cannot push the watermark. A redelivery is dropped
-    either because its first delivery is still remembered or because it is behind the watermark, so
-    the state never holds more than a few days of ids.
-    """
-    is_early = F.col("rated_at") > F.unix_seconds("received_at") + TIMELY_SECONDS
-    return (
-        updates.where(~is_late() & ~is_early)
-        .withColumn("event_time", F.timestamp_seconds("rated_at"))
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["update_id", "event_time"])
-    )
+def is_timely() -> Column:
+    """Whether an update was received neither too long after its rating time nor before it."""
+    return ~is_late() & (F.col("rated_at") <= F.unix_seconds("received_at") + TIMELY_SECONDS)
 
 
 def _file_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:

@@ -8,8 +8,7 @@ from cinetally.operators.joins import skew_join
 from cinetally.plans.views import listed_ids
 from cinetally.schemas import RATINGS
 from cinetally.sources.delimited import parse_lines
-from cinetally.sources.filesystem import child
-from cinetally.sources.tables import write_table
+from cinetally.sources.ledger import UpdateLedger
 from cinetally.streaming.feeds import is_late
 from cinetally.streaming.job import StreamJob
 
@@ -31,9 +30,8 @@ class RatingFileIngest(StreamJob):
 class UpdateLog(StreamJob):
     """Stores each rating update once, marked if it is `late` and if its movie is `listed`.
 
-    A redelivery may come any time later and no row is too late to keep, so there is no watermark
-    and every id stays in the state. Run this job on the RocksDB state store. Each micro-batch has a
-    folder of its own, so one that is run again after a stop adds nothing twice.
+    A redelivery may come any time later and no row is too late to keep. The table is a ledger, and
+    so its own record of what has arrived.
     """
 
     schema = (
@@ -44,16 +42,15 @@ class UpdateLog(StreamJob):
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame) -> None:
         super().__init__(spark, path)
         self._listed = listed_ids(movies).withColumn("listed", F.lit(True))
+        self._ledger = UpdateLedger(spark, self._table_path, self.schema)
 
     def read(self) -> DataFrame:
-        return super().read().drop("batch")
+        return self._ledger.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._append)
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        marks = [F.col("listed").isNotNull().alias("listed"), is_late().alias("late")]
-        with self._computed(batch) as updates:
-            looked_up = skew_join(updates, self._listed, "movieid", "left")
-            marked = looked_up.select("update_id", *RATINGS.names, *marks)
-            write_table(marked, child(self._table_path, f"batch={batch_id}"))
+        return self._each_batch(feed, self._append)
+
+    def _append(self, batch: DataFrame, version: int) -> None:
+        looked_up = skew_join(self._ledger.unseen(batch, version), self._listed, "movieid", "left")
+        marks = {"listed": F.col("listed").isNotNull(), "late": is_late()}
+        self._ledger.admit(looked_up.withColumns(marks), version)

@@ -1,8 +1,11 @@
-"""What all streaming jobs share: a stored table, a checkpoint, and exactly-once writes."""
+"""What all streaming jobs share: a stored table, a checkpoint, and exactly-once writes.
+
+No job has a watermark or keeps streaming state. What it must remember is in its tables, so files
+may come in any order and be cut into micro-batches in any way.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,25 +44,24 @@ class StreamJob(ABC):
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         """The streaming plan and its sink."""
 
-    @contextmanager
-    def _computed(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """Run a micro-batch once and in full, which commits its state, and keep its rows at hand.
+    def _each_batch(
+        self, feed: DataFrame, write: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A sink that hands `write` each micro-batch and its version, which counts from 1.
 
         A stream's own session has adaptive execution off. The union moves the rows to the job's
         session, so that joins on them can broadcast and split hot keys.
         """
-        rows = empty_table(self._spark, batch.schema.toDDL()).union(batch).persist()
-        try:
-            rows.count()
-            yield rows
-        finally:
-            rows.unpersist()
+        nothing = empty_table(self._spark, feed.schema.toDDL())
+        return feed.writeStream.foreachBatch(
+            lambda batch, batch_id: write(nothing.union(batch), batch_id + 1)
+        )
 
 
 class UpsertJob(StreamJob):
     """A job that replaces the stored rows of the keys that a micro-batch touches.
 
-    Batch n writes version n + 1 of the table. When Spark runs a batch again after a stop, its
+    Each batch writes its own version of the table. When Spark runs a batch again after a stop, its
     version is either committed already, and the batch is skipped, or was never visible.
     """
 
@@ -72,25 +74,30 @@ class UpsertJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming plan."""
-        return feed
+    def _initial_rows(self) -> DataFrame | None:
+        """What the table holds before the first batch."""
+        return None
 
-    def _reduce(self, batch: DataFrame) -> DataFrame:
-        """What matters of one batch of the streaming plan."""
-        return batch
+    @abstractmethod
+    def _reduce(self, batch: DataFrame, version: int) -> DataFrame:
+        """What matters of one batch."""
 
     @abstractmethod
     def _merge(self, changes: DataFrame) -> DataFrame:
         """The new rows of the keys that a reduced batch touches."""
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self._transform(feed).writeStream.outputMode("update").foreachBatch(self._upsert)
+        self._table.create(self._initial_rows())
+        return self._each_batch(feed, self._upsert)
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        version, stored_version = batch_id + 1, self._table.version()
+    def _upsert(self, batch: DataFrame, version: int) -> None:
+        stored_version = self._table.version()
         if version < stored_version:
             raise ValueError(f"{self._checkpoint_path} is older than {self._table_path}")
-        with self._computed(self._reduce(batch)) as changes:
-            if version > stored_version and not changes.isEmpty():
-                self._table.upsert(self._merge(changes), version)
+        if version == stored_version:
+            return
+        changes = self._reduce(batch, version).persist()
+        try:
+            self._table.upsert(self._merge(changes), version)
+        finally:
+            changes.unpersist()

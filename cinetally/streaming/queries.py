@@ -8,7 +8,6 @@ scratch folder.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinetally.sources.archive import as_text, deliveries
 from cinetally.sources.scratch import output_folder, scratch_path
@@ -53,17 +52,13 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_genre_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow votes and their average per genre over a sliding day of rating time."""
     updates, movies = read_tables(spark, data_dir, "rating_updates", "movies")
-    return _replay(spark, GenreActivity(spark, output_folder(spark), movies), _as_received(updates))
+    return _replay(spark, GenreActivity(spark, output_folder(spark), movies), deliveries(updates))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect users' sittings in the feed, and join those that a late row connects."""
     updates = read_table(spark, data_dir, "rating_updates")
-    return _replay(spark, LiveSessions(spark, output_folder(spark)), _as_received(updates))
-
-
-def _as_received(updates: DataFrame) -> list[DataFrame]:
-    return deliveries(updates, F.unix_seconds("received_at"))
+    return _replay(spark, LiveSessions(spark, output_folder(spark)), deliveries(updates))
 
 
 def _replay(spark: SparkSession, job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:

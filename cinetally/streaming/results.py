@@ -1,7 +1,7 @@
 """The batch job's two results, kept current from a stream of ratings. No rating is too late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from cinetally.incremental.movie_stats import TOTALS_SCHEMA, published_columns, rating_totals
 from cinetally.operators.joins import skew_join, stack
@@ -13,29 +13,34 @@ from cinetally.streaming.job import UpsertJob
 class LiveMovieStats(UpsertJob):
     """Every catalogue row with its rating statistics.
 
-    The state is four numbers per movie, and a batch rewrites only the movies that it rated.
+    Each row is stored with its movie's totals, and a batch rewrites only the movies that it rated.
     """
 
-    schema = (
-        "movieid bigint, title string, genres string, rating_count bigint, "
-        "max_rating float, min_rating float, avg_rating double"
-    )
+    schema = f"{TOTALS_SCHEMA}, title string, genres string"
     keys = ("movieid",)
 
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame) -> None:
         super().__init__(spark, path)
         self._movies = movies
 
-    def _transform(self, feed: DataFrame) -> DataFrame:
-        return rating_totals(feed)
+    def read(self) -> DataFrame:
+        return super().read().select(*published_columns())
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        unrated = self._movies.join(empty_table(self._spark, TOTALS_SCHEMA), "movieid", "left")
-        self._table.create(unrated.select(*published_columns()))
-        return super()._writer(feed)
+    def _initial_rows(self) -> DataFrame:
+        return stack([empty_table(self._spark, self.schema), self._movies])
+
+    def _reduce(self, batch: DataFrame, version: int) -> DataFrame:
+        return rating_totals(batch)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
-        return skew_join(self._movies, changes, "movieid").select(*published_columns())
+        added = changes.select("movieid", F.struct("*").alias("added"))
+        return skew_join(self._table.rows_for(changes), added, "movieid").selectExpr(
+            *("movieid", "title", "genres"),
+            "zeroifnull(rating_count) + added.rating_count AS rating_count",
+            "zeroifnull(rating_sum) + zeroifnull(added.rating_sum) AS rating_sum",
+            "greatest(max_rating, added.max_rating) AS max_rating",
+            "least(min_rating, added.min_rating) AS min_rating",
+        )
 
 
 class LiveTopMovies(UpsertJob):
@@ -48,7 +53,7 @@ class LiveTopMovies(UpsertJob):
     schema = "userid bigint, movieid bigint, rating float, rated_at bigint, rank int"
     keys = ("userid",)
 
-    def _reduce(self, batch: DataFrame) -> DataFrame:
+    def _reduce(self, batch: DataFrame, version: int) -> DataFrame:
         return top_movies_per_user(batch)
 
     def _merge(self, changes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Incremental tables end up the same under any batching, order, replay or stop."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinetally.incremental import queries
@@ -18,6 +19,14 @@ def overlapping_batches(changes, key):
     return [changes.where(third.isin(parts)) for parts in ([2], [1, 2], [0, 1], [2])]
 
 
+@pytest.mark.parametrize("table", [CurrentRatings, TopLists, MovieStats, MonthlyRatings, Catalog])
+def test_a_batch_is_refused_before_the_table_is_created(spark, small_dir, tmp_path, table):
+    updates, edits = read_tables(spark, small_dir, "rating_updates", "movie_updates")
+    with pytest.raises(ValueError, match="must be created first"):
+        table(spark, str(tmp_path)).apply(edits if table is Catalog else updates)
+    assert not data_files(tmp_path)
+
+
 def test_current_ratings(spark, awkward_dir, tmp_path):
     ratings, updates = read_tables(spark, awkward_dir, "ratings", "rating_updates")
     for batch in overlapping_batches(updates, "update_id"):

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from cinetally.sources.keyed_table import KeyedTable
-from cinetally.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import assert_rows, data_files, frame
+from cinetally.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, shared_folder
+from tests.support import assert_rows, data_files, frame, plan_of
 
 SCHEMA = "key bigint, value string"
 
@@ -15,6 +16,7 @@ SCHEMA = "key bigint, value string"
 @pytest.mark.parametrize("max_patches", [0, 2, 24])
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, max_patches):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_patches)
+    table.create()
     assert table.read().isEmpty()
     expected = []
     for batch in (
@@ -27,10 +29,36 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, max_patches):
         table.upsert(frame(spark, batch, SCHEMA))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert_rows(table.read(), expected)
-    assert table.version() == 4
+    assert table.version() == 5
     live_folders = {Path(name).parent.name for name in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert live_folders == {folder.name for folder in tmp_path.iterdir()} - superseded
+    assert live_folders == {path.parent.name for path in data_files(tmp_path)} - superseded
+
+
+@pytest.mark.parametrize("max_patches", [1, 24])
+def test_with_a_precedence_the_greatest_row_stands_whenever_it_came(spark, tmp_path, max_patches):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_patches, precedence=["value"])
+    table.create(frame(spark, [(1, "m"), (2, "a"), (2, "b"), (3, "a"), (3, "a")], SCHEMA))
+    for batch in ([(1, "c"), (2, "x")], [(2, "d"), (None, "y")], [(None, "e")]):
+        table.upsert(frame(spark, batch, SCHEMA))
+    assert_rows(table.read(), [(1, "m"), (2, "x"), (3, "a"), (3, "a"), (None, "y")])
+
+
+def test_a_small_lookup_shuffles_no_unmatched_row(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.create(spark.range(50_000).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(spark.range(0, 50_000, 2).selectExpr("id AS key", "'new' AS value"))
+    found = table.rows_for(frame(spark, [(7, "x"), (8, "x")], SCHEMA))
+
+    # In the printed tree, the nodes that a scan feeds first stand right above it.
+    *above_scans, _ = plan_of(found).split("FileScan")
+    for nodes in above_scans:
+        _, join, below_join = nodes.rpartition("BroadcastHashJoin")
+        assert join and "LeftSemi" in below_join and "Exchange" not in below_join
+    assert plan_of(found).count("GreaterThanOrEqual(key,7)") == len(above_scans)
+    assert_rows(found, [(7, "old"), (8, "new")])
 
 
 def test_a_patch_leaves_stored_files_and_earlier_readings_alone(spark, tmp_path):
@@ -55,6 +83,20 @@ def test_an_uncommitted_write_is_invisible_and_can_be_repeated(spark, tmp_path,
         table.upsert(frame(spark, [], SCHEMA), version=1)
 
 
+def test_scratch_tables_go_when_replaced_and_when_their_block_ends(spark):
+    def exists(files):
+        return [Path(urlparse(name).path).exists() for name in files]
+
+    with pytest.raises(OSError), Scratch(spark) as scratch:
+        first = scratch.table(spark.range(3, numPartitions=1), "first")
+        files = first.inputFiles() + materialize(first, "result").inputFiles()
+        second = scratch.replace(first.where("id > 0"), "second")
+        assert_rows(second, [(1,), (2,)])
+        assert exists(files + second.inputFiles()) == [False, True, True]
+        raise OSError("stopped by the test")
+    assert exists(files + second.inputFiles()) == [False, True, False]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({SHARED_FOLDER_SETTING: str(tmp_path)})

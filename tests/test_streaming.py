@@ -4,14 +4,16 @@ from datetime import datetime, timezone
 
 import pytest
 
+from cinetally.named_queries import stated_sql
 from cinetally.schemas import MOVIES, RATING_UPDATES, RATINGS
-from cinetally.session import DEFAULT_SETTINGS
+from cinetally.sources.ledger import UpdateLedger
+from cinetally.streaming import queries
 from cinetally.streaming.activity import GenreActivity, LiveSessions
 from cinetally.streaming.feeds import parquet_feed, text_feed
 from cinetally.streaming.ingest import RatingFileIngest, UpdateLog
 from cinetally.streaming.results import LiveMovieStats, LiveTopMovies
-from tests.awkward_tables import DAY, NEW_YEAR
-from tests.support import assert_rows, frame, write_export
+from tests.awkward_tables import DAY, NEW_YEAR, awkward_tables
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_export
 
 
 @pytest.fixture
@@ -46,6 +48,7 @@ def test_movie_stats_count_a_stopped_batch_once(
         job.catch_up(deliver([(8, 1, 2.0, None)], RATINGS))
     job.catch_up(deliver([(8, 1, 2.0, None)], RATINGS))
     assert_rows(job.read().drop("title", "genres"), [(1, 3, 5, 2, 3), (2, 0, None, None, None)])
+    assert not (tmp_path / "checkpoint/state").exists()
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -79,12 +82,43 @@ def test_windows_take_the_latest_timely_row_but_no_old_redelivery(spark, tmp_pat
     assert_rows(job.read(), [("Drama", start, 1, 4) for start in starts])
 
 
-def test_redeliveries_are_known_after_a_restart(spark, tmp_path, deliver, movies, configure):
-    configure(DEFAULT_SETTINGS)
+def test_redeliveries_are_known_after_a_restart(spark, tmp_path, deliver, movies):
     job = UpdateLog(spark, str(tmp_path), movies)
     job.catch_up(deliver([update(1, 0), update(2, 400 * DAY)], RATING_UPDATES))
     job.catch_up(deliver([update(1, 0), update(3, 0, delay=DAY + 1)], RATING_UPDATES))
     assert_rows(job.read().select("update_id", "late"), [(1, False), (2, False), (3, True)])
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
+@pytest.mark.parametrize(
+    "query", [queries.stream_genre_activity, queries.stream_rating_sessions], ids=["genre", "user"]
+)
+def test_newest_files_first_one_per_batch_and_a_stop_lose_no_row(
+    spark, tmp_path, deliver, awkward_dir, stop_at_commit, query
+):
+    tables = awkward_tables()
+    job = LiveSessions(spark, str(tmp_path))
+    if query is queries.stream_genre_activity:
+        job = GenreActivity(spark, str(tmp_path), frame(spark, tables["movies"], MOVIES))
+    newest_first = sorted(tables["rating_updates"], key=lambda row: row[-1], reverse=True)
+    for start in range(0, len(newest_first), 270):
+        deliver(newest_first[start : start + 400], RATING_UPDATES)
+    feed = parquet_feed(spark, str(tmp_path / "inbox"), RATING_UPDATES, max_batch_bytes=1)
+    with stop_at_commit(number=3):
+        job.catch_up(feed)
+    job.catch_up(feed)
+    assert (tmp_path / "checkpoint/commits/3").exists()
+    assert_matches_sql(job.read(), awkward_dir, stated_sql(query))
+
+
+def test_the_ledger_reads_only_the_days_of_a_batch(spark, tmp_path):
+    ledger = UpdateLedger(spark, str(tmp_path), RATING_UPDATES.toDDL())
+    ledger.admit(frame(spark, [update(day, day * DAY) for day in range(3)], RATING_UPDATES), 1)
+    ledger.admit(frame(spark, [update(8, DAY)], RATING_UPDATES), 2)
+    unseen = ledger.unseen(frame(spark, [update(1, DAY), update(8, DAY)] * 2, RATING_UPDATES), 2)
+    assert len(unseen.inputFiles()) == 2
+    assert "PartitionFilters: [isnotnull(" in plan_of(unseen)
+    assert_rows(unseen.select("update_id"), [(8,)])
 
 
 def test_a_running_job_follows_its_folder(spark, tmp_path):
