@@ -10,13 +10,8 @@ from cinetally.plans.views import links
 from cinetally.sources.scratch import materialize
 
 
-def assign_audiences(rated: DataFrame, space: GenreSpace, count: int) -> DataFrame:
-    """Each user's genre `mix` and k-means `cluster_id`, from distinct (userid, movieid) rows.
-
-    Users who rated no labelled movie have no mix and are left out.
-    """
-    mix = space.vector("mentions[{i}] / mention_count")
-    mixes = space.user_mentions(rated).select("userid", "mention_count", mix.alias("mix"))
+def assign_audiences(mixes: DataFrame, count: int) -> DataFrame:
+    """Add to each user's genre `mix` the `cluster_id` of one of `count` k-means clusters."""
     mixes = materialize(mixes, "mixes")
     if mixes.isEmpty():
         return mixes.withColumn("cluster_id", F.lit(0))
@@ -28,9 +23,14 @@ def assign_audiences(rated: DataFrame, space: GenreSpace, count: int) -> DataFra
 def cluster_user_tastes(
     ratings: DataFrame, movies: DataFrame, genre_names: DataFrame, count: int = 6
 ) -> DataFrame:
-    """Each user's audience, and the squared `distance` of their mix from its mean mix."""
+    """Each user's audience, and the squared `distance` of their mix from its mean mix.
+
+    Users who rated no labelled movie have no mix and are left out.
+    """
     space = GenreSpace.of_allowed_genres(movies, genre_names)
-    members = assign_audiences(links(ratings), space, count)
+    mix = space.vector("mentions[{i}] / mention_count").alias("mix")
+    mixes = space.user_mentions(links(ratings)).select("userid", "mention_count", mix)
+    members = assign_audiences(mixes, count)
     centres = members.groupBy("cluster_id").agg(space.vector("avg(mix[{i}])").alias("centre"))
     distance = space.total("pow(mix[{i}] - centre[{i}], 2)").alias("distance")
     centred = members.join(F.broadcast(centres), "cluster_id")

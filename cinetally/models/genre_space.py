@@ -1,4 +1,4 @@
-"""Movies and users as vectors over a short list of genres."""
+"""Movies and users as vectors over genres."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,9 @@ from cinetally.sources.scratch import materialize
 
 MAX_GENRES = 256
 
+# The length of the hashed vector of signs that stands for a genre where there is no list of them.
+HASHED_DIMENSIONS = 48
+
 
 class GenreSpace:
     """One dimension per genre, in the order of `names`.
@@ -32,12 +35,6 @@ class GenreSpace:
         """The space of the genres that `genre_names` lists."""
         return cls(movies, [row.genre for row in genre_names.head(MAX_GENRES + 1)])
 
-    @classmethod
-    def of_common_genres(cls, movies: DataFrame, count: int = 20) -> "GenreSpace":
-        """The space of the catalogue's most used genres; one unused dimension if it has none."""
-        usage = movie_genres(movies).groupBy("genre").count().orderBy(F.desc("count"), "genre")
-        return cls(movies, [row.genre for row in usage.head(count)] or [""])
-
     def vector(self, element: str) -> Column:
         """The array of a SQL expression, which may be an aggregate, for each dimension `{i}`."""
         return F.expr(f"array({', '.join(element.format(i=i) for i in range(len(self.names)))})")
@@ -54,3 +51,17 @@ class GenreSpace:
             .agg(self.vector("sum(labels[{i}])").alias("mentions"))
             .withColumn("mention_count", self.total("mentions[{i}]"))
         )
+
+
+def hashed_genre_mixes(links: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's `mix`: the mean over their movies' genres of a vector of signs for each genre.
+
+    The signs are the bits of the genre's hash. Such vectors are nearly at right angles, so the
+    distances between mixes are about those with one dimension per genre, however many there are.
+    """
+    dimensions = range(HASHED_DIMENSIONS)
+    bits = [F.expr(f"sum(bit_get(xxhash64(genre), {at})) AS bit_{at}") for at in dimensions]
+    counted = movie_genres(movies).groupBy("movieid").agg(F.count("*").alias("genres"), *bits)
+    means = ", ".join(f"2 * sum(bit_{at}) / sum(genres) - 1" for at in dimensions)
+    mentions = skew_join(links, counted, "movieid")
+    return mentions.groupBy("userid").agg(F.expr(f"array({means})").alias("mix"))

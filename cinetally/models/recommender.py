@@ -10,10 +10,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.concurrency import in_parallel
 from cinetally.models.audiences import assign_audiences
-from cinetally.models.genre_space import GenreSpace
+from cinetally.models.genre_space import hashed_genre_mixes
 from cinetally.models.holdout import hold_out_latest_votes
-from cinetally.concurrency import in_parallel
 from cinetally.operators.joins import skew_join, stack
 from cinetally.operators.ranking import number_rows, top_k
 from cinetally.plans.views import PAIR, listed_ids
@@ -41,7 +41,7 @@ def recommend_movies(
     raters = training.groupBy("movieid").agg(F.count("*").alias("raters"))
     candidates = materialize(raters.join(listed_ids(movies), "movieid"), "candidates")
 
-    placed = assign_audiences(training, GenreSpace.of_common_genres(movies), audiences)
+    placed = assign_audiences(hashed_genre_mixes(training, movies), audiences)
     audience = F.coalesce("cluster_id", F.lit(UNPLACED)).alias("audience")
     members = materialize(users.join(placed, "userid", "left").select("userid", audience), "users")
 

@@ -1,5 +1,6 @@
 """The models: whole output, accuracy on held-out data, and no leak from that data."""
 
+import logging
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -10,13 +11,15 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cinetally.models import queries
-from cinetally.models.factorization import VoteMatrix
+from cinetally.models.factorization import Setting, factorize
+from cinetally.models.genre_space import hashed_genre_mixes
 from cinetally.models.genre_suggestions import suggest_genres
 from cinetally.models.newcomers import predict_newcomer_likes
 from cinetally.models.rating_model import RatingModel, predict_latest_votes, rmse
 from cinetally.models.tuning import tune_rating_model
 from cinetally.named_queries import with_shared_views
 from cinetally.plans.views import latest_votes
+from cinetally.schemas import MOVIES
 from cinetally.sources.tables import read_table, read_tables
 from tests.support import assert_rows, frame, rows_of, sql_rows
 
@@ -34,6 +37,13 @@ NEWCOMER_VOTES = """
 """
 
 
+@pytest.fixture
+def reported(caplog):
+    """A function that gives the figures of the logged report that begins with some words."""
+    caplog.set_level(logging.INFO, "cinetally")
+    return lambda words: next(entry.args for entry in caplog.records if entry.msg.startswith(words))
+
+
 def select(data_dir, statement):
     return sql_rows(data_dir, with_shared_views(statement))
 
@@ -78,7 +88,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-def test_predicted_ratings_beat_the_movie_means(spark, sample_dir):
+def test_predicted_ratings_beat_the_movie_means(spark, sample_dir, reported):
     training, held_out = split_votes(sample_dir)
     predicted = queries.predict_ratings(spark, sample_dir)
     assert_rows(predicted.drop("prediction"), held_out)
@@ -86,7 +96,9 @@ def test_predicted_ratings_beat_the_movie_means(spark, sample_dir):
     means, overall = votes.groupby("movie").stars.mean(), votes.stars.mean()
     errors = [means.get(movie, overall) - stars for _, movie, stars in held_out]
     baseline = fmean(error**2 for error in errors) ** 0.5
-    assert predicted.agg(rmse("prediction")).first()[0] < 0.88 * baseline
+    model_error = predicted.agg(rmse("prediction")).first()[0]
+    assert model_error < 0.88 * baseline
+    assert reported("RMSE") == pytest.approx((model_error, baseline))
 
 
 def test_held_out_stars_do_not_reach_the_predictions(spark, awkward_dir):
@@ -98,14 +110,46 @@ def test_held_out_stars_do_not_reach_the_predictions(spark, awkward_dir):
     assert_same_figures(predicted, flipped, "prediction")
 
 
-def test_sharded_ids_still_reproduce_a_low_rank_matrix(spark):
+def test_factors_reproduce_a_low_rank_matrix(spark):
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(60, 2)) @ draw.normal(size=(2, 40))
     rows = [(user * 2**40, -movie, value) for (user, movie), value in np.ndenumerate(matrix)]
     cells = frame(spark, rows, "userid long, movieid long, value double")
-    users, movies = VoteMatrix(cells, cells_per_shard=25).factorize(2, 0.001, iterations=40)
-    left, right = ([factors for _, factors in rows_of(table)] for table in (users, movies))
-    np.testing.assert_allclose(np.array(left) @ np.array(right[::-1]).T, matrix, atol=0.1)
+    (tables,) = factorize(cells, [Setting(2, 1e-10)], iterations=3)
+    left, right = ([factors for _, factors in rows_of(table)] for table in tables)
+    np.testing.assert_allclose(np.array(left) @ np.array(right[::-1]).T, matrix, atol=0.001)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_a_hit_gets_its_exact_solution_however_its_cells_are_split(spark, implicit):
+    draw = np.random.default_rng(1)
+    matrix = draw.integers(1, 6, (200, 12)) * (draw.random((200, 12)) < [1] + [0.2] * 11)
+    rows = [(*place, float(value)) for place, value in np.ndenumerate(matrix) if value]
+    cells = frame(spark, rows, "userid long, movieid long, value double")
+
+    def factors_of(parts, settings):
+        tables = factorize(parts, settings, iterations=2, implicit=implicit)[-1]
+        return [np.array([factors for _, factors in rows_of(table)]) for table in tables]
+
+    users, movies = factors_of(cells.coalesce(1), [Setting(3, 0.1)])
+    _, split_movies = factors_of(cells.repartition(9), [Setting(5, 0.3), Setting(3, 0.1)])
+    np.testing.assert_allclose(split_movies, movies, atol=1e-9)
+
+    weights, wanted = (1 + matrix[:, 0], np.ones(200)) if implicit else (np.ones(200), matrix[:, 0])
+    normal = users.T * weights @ users + 0.1 * 200 * np.eye(3)
+    np.testing.assert_allclose(movies[0], np.linalg.solve(normal, users.T @ (weights * wanted)))
+
+
+@pytest.mark.parametrize("data_dir", ["sample_dir", "empty_dir"], indirect=True)
+def test_the_tuning_grid_surrounds_its_best_setting(spark, data_dir, empty_dir):
+    report = queries.tune_rating_model(spark, data_dir).collect()
+    (best,) = (row for row in report if row.chosen)
+    if data_dir == empty_dir:
+        assert {row.cv_rmse for row in report} == {None}
+        return
+    assert best.cv_rmse == min(row.cv_rmse for row in report)
+    for name in Setting._fields:
+        assert min(row[name] for row in report) < best[name] < max(row[name] for row in report)
 
 
 def test_tuning_stores_the_model_with_the_least_error(spark, small_dir, tmp_path):
@@ -122,7 +166,7 @@ def test_tuning_stores_the_model_with_the_least_error(spark, small_dir, tmp_path
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
-def test_recommendations_are_whole_and_beat_the_most_rated(spark, data_dir):
+def test_recommendations_are_whole_and_beat_the_most_rated(spark, data_dir, reported):
     training, held_out = split_votes(data_dir)
     listed = {movie for movie, _ in select(data_dir, "FROM movie_titles")}
     raters = Counter(movie for _, movie, _ in training if movie in listed)
@@ -143,12 +187,20 @@ def test_recommendations_are_whole_and_beat_the_most_rated(spark, data_dir):
         assert len({row.movieid for row in lists[user]} & set(unseen)) == len(lists[user])
         scores = [row.score for row in lists[user]]
         assert scores == sorted(scores, reverse=True) and all(0 < score <= 1 for score in scores)
+    hidden = {row[:2] for row in held_out}
+    found = hidden & {(row.userid, row.movieid) for row in rows}
+    assert reported("Held-out votes found") == (len(found), len(hidden & baseline))
     if len(seen) >= 1000:
-        hidden = {row[:2] for row in held_out}
-        found = hidden & {(row.userid, row.movieid) for row in rows}
         assert len(found) > 1.2 * len(hidden & baseline)
 
 
+def test_every_genre_shapes_a_users_mix_however_many_there_are(spark):
+    common = "|".join(f"Common {number}" for number in range(20))
+    movies = frame(spark, [(movie, None, f"{common}|Rare {movie}") for movie in range(300)], MOVIES)
+    links = spark.range(300).selectExpr("id AS userid", "id AS movieid")
+    assert hashed_genre_mixes(links, movies).select("mix").distinct().count() == 300
+
+
 def test_newcomers_likes_are_ranked_above_their_other_votes(spark, sample_dir):
     # Once a session has been observed, Spark cannot ship a fitted regression model to its tasks.
     spark.range(1).observe(Observation(), F.count("*")).collect()
