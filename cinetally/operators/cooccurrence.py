@@ -55,21 +55,19 @@ def frequent_pairs(links: DataFrame, min_owners: int) -> DataFrame:
         carry, measures = ["weight"], ["shared", "product"]
     # Fewer than `min_owners` owners can't make a pair frequent, so the rest reveal all such pairs.
     load = _measure(links, min(min_owners - 1, MAX_DOMINANT_OWNERS))
-    needed = min_owners - len(load.dominant)
-
-    items = links.groupBy("item").agg(F.count("*").alias("owners"))
-    kept = skew_join(links, items.where(F.col("owners") >= min_owners), "item")
+    kept = skew_join(links, _items(links, load).where(F.col("owners") >= min_owners), "item")
+    totals = {"shared": F.sum("shared") + F.max("held"), "product": F.sum("product")}
     pairs = (
-        _lane_totals(kept, load, carry, min_shared=needed)
+        _lane_totals(kept, load, [*carry, "holders"], min_shared=min_owners)
         .groupBy("item", "other")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .where(F.col("shared") >= needed)
+        .agg(*(totals[name].alias(name) for name in measures))
+        .where(F.col("shared") >= min_owners)
     )
-    for owner in load.dominant:
-        pairs = _add_owner(pairs, links.where(F.col("owner") == owner))
+    if carry and load.dominant:
+        pairs = _add_products(pairs, links, load.dominant)
     mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     directions = F.inline(F.array(F.struct("item", "other"), mirrored))
-    return pairs.where(F.col("shared") >= min_owners).select(directions, *measures)
+    return pairs.select(directions, *measures)
 
 
 def top_overlaps(links: DataFrame, k: int) -> DataFrame:
@@ -78,11 +76,7 @@ def top_overlaps(links: DataFrame, k: int) -> DataFrame:
     Ties go to the smaller id.
     """
     load = _measure(links, MAX_DOMINANT_OWNERS)
-    bits = [F.when(F.col("owner") == owner, 1 << bit) for bit, owner in enumerate(load.dominant)]
-    items = links.groupBy("item").agg(
-        F.count("*").alias("owners"),
-        F.bit_or(F.coalesce(*bits, F.lit(0)).cast("byte")).alias("holders"),
-    )
+    items = _items(links, load)
     contenders = _lane_totals(skew_join(links, items, "item"), load, ["holders"], best=k)
     if load.dominant:
         contenders = stack([contenders, _held_contenders(items, len(load.dominant), k)])
@@ -107,6 +101,15 @@ def _measure(links: DataFrame, max_dominant: int) -> _Workload:
     )
 
 
+def _items(links: DataFrame, load: _Workload) -> DataFrame:
+    """Each item's number of `owners`, and a bit in `holders` for each dominant one among them."""
+    bits = [F.when(F.col("owner") == owner, 1 << bit) for bit, owner in enumerate(load.dominant)]
+    return links.groupBy("item").agg(
+        F.count("*").alias("owners"),
+        F.bit_or(F.coalesce(*bits, F.lit(0)).cast("byte")).alias("holders"),
+    )
+
+
 def _lane_totals(
     links: DataFrame,
     load: _Workload,
@@ -116,9 +119,9 @@ def _lane_totals(
 ) -> DataFrame:
     """Totals per (item, other) over all but the dominant owners, which may come in several parts.
 
-    `held` counts the `holders` bits that both items have. A complete total is passed on only if it
-    reaches `min_shared` and, if `best` is given, is among that many best of its item. With `best`
-    pairs come in both directions, else in one.
+    `held` counts the `holders` bits that both items have. A complete total is passed on only if,
+    with those, it reaches `min_shared` and, if `best` is given, is among that many best of its
+    item. With `best` pairs come in both directions, else in one.
 
     Most pairs meet just once, the worst case for a hash aggregate. Sorting them in NumPy, a bounded
     bundle at a time, is several times faster and never spills.
@@ -146,7 +149,7 @@ def _lane_totals(
         if "holders" in carry:
             totals["held"] += np.bitwise_count(own["holders"][row[first]] & met["holders"][first])
 
-        may_qualify = totals.split | (totals.shared >= min_shared)
+        may_qualify = totals.split | (totals.shared + totals.held >= min_shared)
         totals = totals[may_qualify & (totals.item != totals.other)]
         if best is not None:
             totals = totals.iloc[np.argsort(-(totals.shared + totals.held), kind="stable")]
@@ -166,18 +169,15 @@ def _lane_totals(
     )
 
 
-def _add_owner(pairs: DataFrame, owned: DataFrame) -> DataFrame:
-    """Count one more owner, given by their links, in each pair of which they have both items."""
-    weighted = "product" in pairs.columns
-    weight = F.col("weight").cast("double") if weighted else F.lit(1.0)
+def _add_products(pairs: DataFrame, links: DataFrame, owners: Sequence[int]) -> DataFrame:
+    """Add to each pair's `product` that of all the given owners, with one join for each end."""
+    weight, owner = F.col("weight").cast("double"), F.col("owner")
+    each = F.array(*(F.max(F.when(owner == one, weight)) for one in owners))
+    weights = links.where(owner.isin(owners)).groupBy("item").agg(each)
     for end in ("item", "other"):
-        weights = owned.select(F.col("item").alias(end), weight.alias(f"{end}_weight"))
-        pairs = skew_join(pairs, weights, end, "left")
-    term = F.col("item_weight") * F.col("other_weight")
-    totals = {"shared": F.col("shared") + term.isNotNull().cast("int")}
-    if weighted:
-        totals["product"] = F.col("product") + F.coalesce(term, F.lit(0.0))
-    return pairs.withColumns(totals).drop("item_weight", "other_weight")
+        pairs = skew_join(pairs, weights.toDF(end, f"{end}_weights"), end, "left")
+    terms = (f"zeroifnull(item_weights[{at}] * other_weights[{at}])" for at in range(len(owners)))
+    return pairs.withColumn("product", F.expr(" + ".join(["product", *terms])))
 
 
 def _held_contenders(items: DataFrame, holder_count: int, k: int) -> DataFrame:

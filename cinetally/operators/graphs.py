@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import broadcast_if_small, skew_join, stack
-from cinetally.sources.scratch import materialize
+from cinetally.sources.scratch import Scratch, materialize
+from cinetally.sources.tables import empty_table
 
 # A task follows chains within this many Arrow batches of edges at a time.
 BATCHES_PER_CHUNK = 100
@@ -22,33 +23,50 @@ def bipartite_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes with at least `k` neighbours each inside it, with that `degree`.
 
     `edges` is a stored table of two id columns that holds each edge once. A node is named by its
-    `side`, the index of its column, and its id `node`. The edges are never rewritten: a pass takes
-    away the nodes below `k` and lowers their neighbours' degrees, until no node is below `k`.
+    `side`, the index of its column, and its id `node`. A pass takes away the nodes below `k` and
+    lowers their neighbours' degrees, until no node is below `k`. It reads the edges only for a side
+    that loses nodes, and they are rewritten whenever most of them have lost an end.
     """
-    arcs = [edges.toDF("node", "neighbour"), edges.toDF("neighbour", "node")]
-    is_thin = F.col("degree") < k
+    spark, is_thin, side = edges.sparkSession, F.col("degree") < k, F.col("side")
+    edges, ends = edges.toDF("end_0", "end_1"), ("end_0", "end_1")
+    stored_edges = edges.count()
+
+    def touching(rows: DataFrame, index: int, nodes: DataFrame, node_count: int) -> DataFrame:
+        ids = nodes.where(side == index).select(F.col("node").alias(ends[index]))
+        return skew_join(rows, broadcast_if_small(ids, node_count), ends[index], "left_semi")
+
     degrees = stack(
-        ends.groupBy("node").agg(F.count("*").alias("degree"), F.lit(side).alias("side"))
-        for side, ends in enumerate(arcs)
+        edges.groupBy(end).agg(F.count("*"), F.lit(index)).toDF("node", "degree", "side")
+        for index, end in enumerate(ends)
     )
-    while True:
-        degrees = materialize(degrees, "degrees")
-        thin_count = degrees.where(is_thin).count()
-        if not thin_count:
-            return degrees
-        changes = [degrees.where(~is_thin)]
-        for side, ends in enumerate(arcs):
-            gone = degrees.where(is_thin & (F.col("side") != side)).selectExpr("node AS neighbour")
-            lost = skew_join(ends, broadcast_if_small(gone, thin_count), "neighbour", "left_semi")
-            changes.append(lost.selectExpr("node", "-1 AS degree", f"{side} AS side"))
-        # Nodes that are gone may still lose neighbours. They have no row with a positive degree.
-        degrees = (
-            stack(changes)
-            .groupBy("side", "node")
-            .agg(F.sum("degree").alias("degree"), (F.max("degree") > 0).alias("stays"))
-            .where("stays")
-            .drop("stays")
-        )
+    with Scratch(spark) as passes, Scratch(spark) as rewrites:
+        while True:
+            degrees = passes.replace(degrees, "degrees")
+            *thin_counts, node_count, live_ends = degrees.agg(
+                *(F.count_if(is_thin & (side == index)) for index in (0, 1)),
+                F.count("*"),
+                F.sum("degree"),
+            ).first()
+            if not any(thin_counts):
+                return materialize(degrees, "core")
+            if live_ends < stored_edges:
+                for index in (0, 1):
+                    edges = touching(edges, index, degrees, node_count)
+                edges, stored_edges = rewrites.replace(edges, "edges"), live_ends // 2
+            changes = [degrees.where(~is_thin)]
+            for index, thin_count in enumerate(thin_counts):
+                if thin_count:
+                    lost = touching(edges, index, degrees.where(is_thin), thin_count)
+                    losses = lost.select(ends[1 - index], F.lit(-1), F.lit(1 - index))
+                    changes.append(losses.toDF("node", "degree", "side"))
+            # Nodes that are gone may still lose neighbours. They have no row of positive degree.
+            degrees = (
+                stack(changes)
+                .groupBy("side", "node")
+                .agg(F.sum("degree").alias("degree"), (F.max("degree") > 0).alias("stays"))
+                .where("stays")
+                .drop("stays")
+            )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,16 +77,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for long chains (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     merges = []
-    for seed in count():
-        edges = materialize(_simple(edges), "edges")
-        if edges.isEmpty():
-            break
-        lowest = _lowest_nearby(edges, seed).groupBy("node").agg(F.min_by("target", "draw"))
-        merges.append(materialize(lowest.toDF("node", "component"), "merges"))
-        for end in ("node", "neighbour"):
-            edges = _relabel(edges, end, merges[-1])
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    with Scratch(edges.sparkSession) as passes:
+        for seed in count():
+            edges = passes.replace(_simple(edges), "edges")
+            if edges.isEmpty():
+                break
+            lowest = _lowest_nearby(edges, seed).groupBy("node").agg(F.min_by("target", "draw"))
+            merges.append(materialize(lowest.toDF("node", "component"), "merges"))
+            for end in ("node", "neighbour"):
+                edges = _relabel(edges, end, merges[-1])
+
+    if not merges:
+        return empty_table(edges.sparkSession, "node bigint, component bigint")
+    components = merges.pop()
     while merges:
         components = _relabel(merges.pop(), "component", components)
     return components

@@ -22,6 +22,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # a tenth of the share that is looked for.
 COUNTERS_PER_HITTER = 40
 
+# The sketches of the input splits are merged in this many lanes, and then those of the lanes.
+SKETCH_LANES = 256
+
 
 def monthly_sketches(ratings: DataFrame) -> DataFrame:
     """One row per `month` (null for implausible times) with sketches of its users and movies."""
@@ -78,12 +81,21 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     places = math.ceil(1 / (0.8 * share)) + 1
     counters = math.ceil(COUNTERS_PER_HITTER / share)
     kinds = {"user": "userid", "movie": "movieid"}
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({key}, {counters}) AS {key}") for key in kinds.values()
+    ]
     frequent = [
-        F.call_function("approx_top_k", F.col(key), F.lit(places), F.lit(counters)).alias(kind)
-        for kind, key in kinds.items()
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({key}, {counters}), {places})")
+        for key in kinds.values()
     ]
     return (
-        ratings.agg(F.count("*").alias("total_rows"), *frequent)
+        ratings.withColumn("lane", F.spark_partition_id() % SKETCH_LANES)
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), *sketches)
+        # Spark cannot combine no sketches at all. With a key, an empty table has no group.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows"), *frequent)
+        .toDF("lanes", "total_rows", *kinds)
         .unpivot("total_rows", list(kinds), "kind", "frequent")
         .select("kind", F.inline("frequent").alias("entity_id", "row_estimate"), "total_rows")
         .where(F.col("entity_id").isNotNull())

@@ -66,8 +66,9 @@ def test_heavy_hitters(spark, data_dir):
     assert_heavy_hitters(found, sql_rows(data_dir, "SELECT userid, movieid FROM ratings"))
 
 
-def test_heavy_hitters_survive_a_flood_of_rare_ids(spark):
-    ratings = spark.range(200_000, numPartitions=3).selectExpr(
+@pytest.mark.parametrize("partitions", [3, 1_000])
+def test_heavy_hitters_survive_a_flood_of_rare_ids(spark, partitions):
+    ratings = spark.range(200_000, numPartitions=partitions).selectExpr(
         "CASE WHEN id < 1000 THEN -1 WHEN id < 1790 THEN -2 ELSE id END AS userid",
         "CASE WHEN id % 200 = 0 THEN -1 WHEN id >= 199000 THEN NULL ELSE id END AS movieid",
     )

@@ -11,7 +11,7 @@ from cinetally.operators import baskets, cooccurrence, minhash
 from cinetally.operators.minhash import banding, similar_sets
 from cinetally.operators.neighbours import nearest_neighbours
 from cinetally.operators.typos import one_edit_pairs
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -56,6 +56,12 @@ def test_frequent_pairs_are_exact(spark, tiny_parts, wide_owners, min_owners):
     assert_rows(unweighted, [row[:3] for row in expected])
 
 
+def test_more_dominant_owners_take_no_more_joins(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "DOMINANCE", 4)
+    pairs = [cooccurrence.frequent_pairs(as_links(spark, owned_items(n)), 9) for n in (1, 7)]
+    assert len({plan_of(table).count("Join") for table in pairs}) == 1
+
+
 @pytest.mark.parametrize("wide_owners", [0, 1, 5])
 def test_top_overlaps_are_exact(spark, tiny_parts, wide_owners):
     owned = owned_items(wide_owners)
@@ -142,7 +148,7 @@ def test_one_edit_pairs_are_exact(spark, stretch):
     assert_rows(one_edit_pairs(table, "key", "name", "year", stretch), expected)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(2_000, 1.0), (200, 0.9)])
+@pytest.mark.parametrize(("block_size", "least_recall"), [(2_000, 1.0), (200, 0.95), (15, 0.9)])
 def test_nearest_neighbours_find_the_closest_vectors(spark, block_size, least_recall):
     points = np.random.default_rng(1).normal(size=(1_500, 8))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -151,7 +157,7 @@ def test_nearest_neighbours_find_the_closest_vectors(spark, block_size, least_re
     rows = [*enumerate(points.tolist()), (-1, [0.0] * 8)]
     vectors = frame(spark, rows, "id bigint, vector array<double>")
 
-    found = nearest_neighbours(vectors, 5, block_size=block_size).collect()
+    found = nearest_neighbours(vectors, 5, least_recall, block_size).collect()
     assert Counter(row.id for row in found) == dict.fromkeys(range(len(points)), 5)
     assert all(row.similarity == pytest.approx(cosines[row.id, row.neighbour]) for row in found)
     assert len(closest & {(row.id, row.neighbour) for row in found}) >= least_recall * len(closest)
