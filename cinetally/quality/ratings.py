@@ -18,7 +18,8 @@ from cinetally.functions.ratings import (
 )
 from cinetally.operators.joins import stack
 from cinetally.operators.ranking import greatest_per_key
-from cinetally.plans.views import PAIR, identified, listed_ids
+from cinetally.plans.derive import rating_stats
+from cinetally.plans.views import PAIR, listed_ids
 from cinetally.schemas import RATINGS
 
 # The source promises at least this many ratings of every user.
@@ -37,12 +38,14 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def repeat_vote_effect(ratings: DataFrame) -> DataFrame:
-    """For each movie with repeated votes, its mean with them and with one vote per user.
+    """For each movie with repeated votes, its published mean beside that of one vote per user.
 
-    The published average counts every repeat. `shift` is how far that moves it from `latest_avg`,
-    the mean of each user's latest vote. Votes without a userid count in neither.
+    `published_avg` counts every rating, as the batch job does, and `shift` is its distance from
+    `latest_avg`, the mean of each user's latest vote. `vote_avg` counts all votes with a userid,
+    so its distance, `repeat_shift`, is the part that is due to repeats alone.
     """
     votes = ratings.where(has_both_ids() & is_vote())
+    published = rating_stats(ratings).select("movieid", F.col("avg_rating").alias("published_avg"))
     return (
         greatest_per_key(votes, PAIR, ["rated_at", "rating"], *vote_totals())
         .groupBy("movieid")
@@ -52,8 +55,11 @@ def repeat_vote_effect(ratings: DataFrame) -> DataFrame:
             F.avg("rating").alias("latest_avg"),
         )
         .where(F.col("vote_count") > F.col("voter_count"))
-        .select("movieid", "vote_count", "voter_count", mean_vote(), "latest_avg")
-        .withColumn("shift", F.col("avg_rating") - F.col("latest_avg"))
+        .join(published, "movieid")
+        .withColumn("vote_avg", mean_vote())
+        .select("movieid", "vote_count", "voter_count", "published_avg", "vote_avg", "latest_avg")
+        .withColumn("shift", F.col("published_avg") - F.col("latest_avg"))
+        .withColumn("repeat_shift", F.col("vote_avg") - F.col("latest_avg"))
     )
 
 
@@ -69,23 +75,31 @@ def rule_report(ratings: DataFrame, movies: DataFrame, profiles: DataFrame) -> D
     pairs = distinct_rows.groupBy(*PAIR).agg(
         F.sum(rows).alias("count"), F.sum(rows - 1).alias("copies")
     )
-    rated_movies = identified(ratings).groupBy("movieid").count()
+    row_rules = {
+        "null_field": has_null,
+        "not_whole_star": ~is_whole_star(),
+        "bad_time": ~has_plausible_time(),
+    }
+    rated_movies = ratings.groupBy("movieid").agg(
+        F.count("movieid").alias("count"),
+        *(F.count_if(is_broken).alias(rule) for rule, is_broken in row_rules.items()),
+    )
     raters = ratings.where(F.col("userid").isNotNull()).groupBy("userid").count()
     known_users = profiles.select("userid", F.lit(True).alias("known"))
+    known_movies = listed_ids(movies).withColumn("known", F.lit(True))
+    unknown_rows = F.when(F.col("known").isNull(), rows)
     report = [
         _violations(
-            ratings,
-            null_field=has_null.cast("int"),
-            not_whole_star=(~is_whole_star()).cast("int"),
-            bad_time=(~has_plausible_time()).cast("int"),
+            rated_movies.join(known_movies, "movieid", "left"),
+            **{rule: F.col(rule) for rule in row_rules},
+            unknown_movie=unknown_rows,
         ),
         _violations(
             pairs, repeated_row=F.col("copies"), repeated_pair=F.when(has_both_ids(), rows - 1)
         ),
-        _violations(rated_movies.join(listed_ids(movies), "movieid", "anti"), unknown_movie=rows),
         _violations(
             raters.join(known_users, "userid", "left"),
-            unknown_user=F.when(F.col("known").isNull(), rows),
+            unknown_user=unknown_rows,
             under_20_ratings=(rows < PROMISED_RATINGS_PER_USER).cast("int"),
         ),
     ]
