@@ -14,9 +14,13 @@ from cinetally.incremental.monthly_ratings import MonthlyRatings
 from cinetally.incremental.movie_stats import MovieStats
 from cinetally.named_queries import named_queries
 from cinetally.plans import audit
+from cinetally.plans.compare import compare_outputs
+from cinetally.plans.erasure import erase_users
 from cinetally.plans.load import EXPORT_FILES, load_export_file
 from cinetally.plans.publish import publish_export
+from cinetally.plans.release import release_dataset
 from cinetally.plans.report import log_row_counts, row_counts
+from cinetally.plans.warehouse import publish_warehouse
 from cinetally.quality.quarantine import load_ratings_strictly, read_numbered_lines
 from cinetally.session import job_session
 from cinetally.sources.filesystem import child
@@ -75,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     publish = add("publish", _publish, "--input-path", "--output-path")
     publish.add_argument("--max-files", type=int, help="most data files per table (default: any)")
+    publish.add_argument("--encoding", default="UTF-8")
 
     check = add("check", _check, "--output-path")
     check.add_argument("--deep", action="store_true", help="also recompute and compare the results")
@@ -92,6 +97,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("quarantine", _quarantine, "--input-path", "--output-path")
 
+    compare = add("compare", _compare, "--old-path", "--new-path")
+    compare.add_argument("--result-path", help="write the result here instead of showing it")
+
+    add("erase", _erase, "--output-path", "--closures-path")
+
+    warehouse = add("warehouse", _warehouse, "--input-path", "--output-path")
+    warehouse.add_argument("--encoding", default="UTF-8")
+
+    add("release", _release, "--ratings-path", "--profiles-path", "--output-path", "--link-path")
+
     refresh = add("refresh", _refresh, "--output-path")
     refresh.add_argument("table", choices=INCREMENTAL_TABLES)
     refresh.add_argument("--history-path", help="Parquet from which to create a missing table")
@@ -114,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn ratings.dat and movies.dat into the four published tables."""
-    publish_export(spark, args.input_path, args.output_path, args.max_files)
+    publish_export(spark, args.input_path, args.output_path, args.max_files, args.encoding)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -150,6 +165,28 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     load_ratings_strictly(lines, args.output_path)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the movies and users whose results differ between two published outputs."""
+    _deliver(compare_outputs(spark, args.old_path, args.new_path), args.result_path)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove closed accounts from a published output. It is safe to repeat."""
+    closures = spark.read.parquet(args.closures_path)
+    log_row_counts(row_counts(erase_users(args.output_path, closures)))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn ratings.dat, movies.dat and users.dat into linked tables with unique keys."""
+    publish_warehouse(spark, args.input_path, args.output_path, args.encoding)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release ratings and profiles for research, under new user numbers."""
+    ratings, profiles = map(spark.read.parquet, (args.ratings_path, args.profiles_path))
+    release_dataset(ratings, profiles, args.output_path, args.link_path)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one batch of changes to an incremental table. It is safe to repeat."""
     table = INCREMENTAL_TABLES[args.table](spark, args.output_path)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import stack
-from cinetally.operators.ranking import greatest_per_key
+from cinetally.operators.as_of import as_of_join
+from cinetally.operators.joins import skew_join
+from cinetally.operators.ranking import greatest_per_key, least_per_key
 from cinetally.plans.views import identified
-from cinetally.schemas import MOVIE_UPDATES, MOVIES
+from cinetally.schemas import MOVIE_UPDATES, MOVIES, RATINGS
 from cinetally.sources.keyed_table import KeyedTable
 
+_PRECEDENCE = ("edited_at", "edit_id", "removed", "title", "genres")
+
 
 class Catalog:
     """The catalogue, in which a movie's last edit replaces all its rows.
@@ -18,7 +21,8 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, MOVIE_UPDATES.toDDL(), ["movieid"])
+        schema = MOVIE_UPDATES.toDDL()
+        self._table = KeyedTable(spark, path, schema, ["movieid"], precedence=_PRECEDENCE)
 
     def create(self, movies: DataFrame) -> None:
         """Start from the catalogue as it is, repeated rows and null ids included."""
@@ -31,12 +35,38 @@ class Catalog:
 
     def apply(self, edits: DataFrame) -> None:
         """Merge a batch of edits. The latest `edited_at` wins, then the greatest `edit_id`."""
-        edits = identified(edits)
-        versions = stack([self._table.rows_for(edits), edits])
-        precedence = ["edited_at", "edit_id", "removed", "title", "genres"]
-        self._table.upsert(greatest_per_key(versions, ["movieid"], precedence))
+        self._table.upsert(greatest_per_key(identified(edits), ["movieid"], _PRECEDENCE))
 
     def read(self) -> DataFrame:
         """The movies that aren't withdrawn, each with the `edit_id` that it stems from, if any."""
         listed = self._table.read().where(~F.col("removed").eqNullSafe(True))
         return listed.select(*MOVIES.names, "edit_id")
+
+
+def with_entry_as_of(updates: DataFrame, movies: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each distinct rating update with the catalogue entry that was valid when it was received.
+
+    Its `status` is 'edited' or 'withdrawn' by the movie's last edit until then, its `edit_id`.
+    Without one it is 'original', with the movie's least row, or else 'unlisted'.
+    """
+    fields = ["title", "genres"]
+    time = F.col("edited_at").alias("received_at")
+    versions = edits.select("movieid", time, "edit_id", "removed", *fields)
+    dated = as_of_join(updates.distinct(), versions, "movieid", "received_at")
+    originals = least_per_key(identified(movies), ["movieid"], fields)
+    originals = originals.select("movieid", F.struct(*fields).alias("original"))
+
+    edit, original = F.col("version"), F.col("original")
+    status = (
+        F.when(edit["removed"], "withdrawn")
+        .when(edit.isNotNull(), "edited")
+        .when(original.isNotNull(), "original")
+        .otherwise("unlisted")
+    )
+    entry = [
+        F.when(status == "edited", edit[name]).when(edit.isNull(), original[name]).alias(name)
+        for name in fields
+    ]
+    return skew_join(dated, originals, "movieid", "left").select(
+        "update_id", *RATINGS.names, status.alias("status"), *entry, "version.edit_id"
+    )

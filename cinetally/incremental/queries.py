@@ -6,7 +6,7 @@ applies the archived changes.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.incremental.catalog import Catalog
+from cinetally.incremental.catalog import Catalog, with_entry_as_of
 from cinetally.incremental.current_ratings import CurrentRatings, TopLists, changed_places
 from cinetally.incremental.monthly_ratings import MonthlyRatings
 from cinetally.incremental.movie_stats import MovieStats
@@ -62,6 +62,12 @@ def merge_catalog_edits(
     return catalog.read()
 
 
+def ratings_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to each rating update the catalogue entry that was valid when it was received."""
+    tables = read_tables(spark, data_dir, "rating_updates", "movies", "movie_updates")
+    return with_entry_as_of(*tables)
+
+
 def backfill_monthly_ratings(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:

@@ -31,6 +31,8 @@ def stated_sql(query: Query) -> str | None:
     The statement lies beside the query, in `sql/<name>.sql`, and the tests compare the two.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
 

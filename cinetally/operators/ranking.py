@@ -47,6 +47,13 @@ def greatest_per_key(
     return winners.select(*("_winner.*" if name == "_winner" else name for name in winners.columns))
 
 
+def least_per_key(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """For each key, the `fields` of its least row, compared field by field with nulls last."""
+    order = [part for name in fields for part in (F.isnull(name).alias(f"_no_{name}"), name)]
+    least = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_least"))
+    return least.select(*keys, *(f"_least.{name}" for name in fields))
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally import schemas
 from cinetally.sources.delimited import read_delimited
 from cinetally.sources.filesystem import child
-from cinetally.sources.tables import write_table
+from cinetally.sources.tables import logging_failure, write_table
 
 # An export is a folder with a file `<name>.dat` for each of these.
 EXPORT_FILES = {
@@ -19,7 +19,9 @@ def read_export_file(
     spark: SparkSession, input_path: str, name: str, **dialect: str | bool
 ) -> DataFrame:
     """The records of `<input_path>/<name>.dat`. `dialect` holds options of `read_delimited`."""
-    return read_delimited(spark, child(input_path, f"{name}.dat"), EXPORT_FILES[name], **dialect)
+    path = child(input_path, f"{name}.dat")
+    with logging_failure("read", name):
+        return read_delimited(spark, path, EXPORT_FILES[name], **dialect)
 
 
 def load_export_file(
@@ -27,4 +29,5 @@ def load_export_file(
 ) -> DataFrame:
     """Replace the table `<output_path>/<name>` with the records of that file, and return it."""
     records = read_export_file(spark, input_path, name, **dialect)
-    return write_table(records, child(output_path, name))
+    with logging_failure("write", name):
+        return write_table(records, child(output_path, name))

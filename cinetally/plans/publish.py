@@ -7,7 +7,7 @@ from cinetally.plans.derive import movies_with_stats, top_movies_per_user
 from cinetally.plans.load import read_export_file
 from cinetally.plans.report import log_row_counts, random_rows, row_counts, show_excerpts
 from cinetally.sources.filesystem import child
-from cinetally.sources.tables import write_table
+from cinetally.sources.tables import logging_failure, write_table
 
 INPUT_TABLES = ("ratings", "movies")
 DERIVED_TABLES = ("top_movies_per_user", "movies_with_stats")
@@ -27,11 +27,12 @@ def derive_tables(ratings: DataFrame, movies: DataFrame) -> Tables:
 def write_tables(tables: Tables, output_path: str, max_files: int | None = None) -> Tables:
     """Replace one folder per table, side by side, and return the stored tables.
 
-    A write that fails ends the run with its error.
+    A write that fails is logged with its table, and ends the run with its error.
     """
 
     def write(name: str) -> DataFrame:
-        return write_table(tables[name], child(output_path, name), max_files)
+        with logging_failure("write", name):
+            return write_table(tables[name], child(output_path, name), max_files)
 
     spark = next(iter(tables.values())).sparkSession
     return dict(zip(tables, in_parallel(spark, write, tables)))
@@ -53,13 +54,19 @@ def publish_tables(
 
 
 def publish_export(
-    spark: SparkSession, input_path: str, output_path: str, max_files: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    max_files: int | None = None,
+    encoding: str = "UTF-8",
 ) -> Tables:
     """Run the whole job on `ratings.dat` and `movies.dat`, and report on what it stored.
 
     If either file is missing, the job fails before it has replaced anything.
     """
-    ratings, movies = (read_export_file(spark, input_path, name) for name in INPUT_TABLES)
+    ratings, movies = (
+        read_export_file(spark, input_path, name, encoding=encoding) for name in INPUT_TABLES
+    )
     published = publish_tables(ratings, movies, output_path, max_files)
     counts = log_row_counts(row_counts(published))
     show_excerpts(random_rows(published, counts), "sample_no", published)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators.joins import stack, stack_labelled
 from cinetally.operators.sampling import seeded_sample
-from cinetally.plans import audit, derive, publish, report
+from cinetally.plans import audit, derive, erasure, publish, release, report, warehouse
 from cinetally.plans.load import load_export_file
 from cinetally.sources.archive import restore_export
 from cinetally.sources.filesystem import child
@@ -126,6 +126,35 @@ def audit_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_output(spark, output_path)
 
 
+def erase_users(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Publish the four tables, erase the closed accounts, and return the three that change."""
+    output_path = output_folder(spark, output_path)
+    publish.write_tables(_job_tables(spark, data_dir), output_path)
+    tables = erasure.erase_users(output_path, read_table(spark, data_dir, "account_closures"))
+    changed = {name: tables[name] for name in ("ratings", *publish.DERIVED_TABLES)}
+    return stack_labelled(changed, "table_name")
+
+
+def publish_rating_warehouse(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Turn the archived export into linked tables, and return each rating with its entries."""
+    files = {"ratings": "rating_lines", "movies": "movie_lines", "users": "user_lines"}
+    export = restore_export(spark, data_dir, **files)
+    tables = warehouse.publish_warehouse(spark, export, output_folder(spark, output_path))
+    return warehouse.ratings_with_entries(tables)
+
+
+def export_research_dataset(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Release ratings and profiles under new user numbers, and read the release back."""
+    output_path = output_folder(spark, output_path)
+    paths = child(output_path, "release"), child(output_path, "link")
+    release.release_dataset(*read_tables(spark, data_dir, "ratings", "user_profiles"), *paths)
+    return release.read_release(spark, *paths)
+
+
 def _job_tables(spark: SparkSession, data_dir: str) -> publish.Tables:
     inputs = {name: read_table(spark, data_dir, name) for name in publish.INPUT_TABLES}
     return inputs | publish.derive_tables(**inputs)

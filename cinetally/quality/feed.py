@@ -1,9 +1,13 @@
 """The health of the feed of rating updates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.periods import SECONDS_PER_DAY, has_plausible_time
+from cinetally.functions.periods import SECONDS_PER_DAY, has_plausible_time, received_day
+from cinetally.functions.ratings import is_whole_star
+from cinetally.operators.joins import skew_join, stack, stack_labelled
+from cinetally.plans.views import movie_genres
+from cinetally.sources.scratch import materialize
 
 SECONDS_PER_HOUR = 3_600
 
@@ -12,7 +16,7 @@ def feed_delays(updates: DataFrame) -> DataFrame:
     """For each UTC day of receipt, the redeliveries, and the distinct updates by their delay.
 
     An update is `early`, `within_hour`, `within_day` or `late` after its rating time, or `undated`
-    if that time isn't plausible. This shows how far back a backfill or a watermark has to reach.
+    if that time isn't plausible. This shows how far back a backfill has to reach.
     """
     received = F.unix_seconds("received_at")
     delay = F.when(has_plausible_time(), received - F.col("rated_at"))
@@ -23,7 +27,7 @@ def feed_delays(updates: DataFrame) -> DataFrame:
         "late": delay > SECONDS_PER_DAY,
         "undated": delay.isNull(),
     }
-    day = F.date_from_unix_date(F.floor(received / SECONDS_PER_DAY).cast("int"))
+    day = F.date_from_unix_date(received_day())
     return (
         updates.groupBy("update_id", "rated_at", "received_at")
         .count()
@@ -34,3 +38,52 @@ def feed_delays(updates: DataFrame) -> DataFrame:
             *(F.count_if(applies).alias(band) for band, applies in bands.items()),
         )
     )
+
+
+def feed_drift(
+    ratings: DataFrame, updates: DataFrame, movies: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """For each day of the feed, the shares of stars, ages and genres beside those of the history.
+
+    `drift` is the total variation distance between the two: 0 for equal shares, 1 for disjoint
+    ones. A rating with nothing to mention in a dimension mentions the null category.
+    """
+    dated = updates.distinct().withColumn("feed_date", F.date_from_unix_date(received_day()))
+    counts = materialize(_mentions(stack([ratings, dated]), movies, profiles), "mentions")
+    same_day = Window.partitionBy("feed_date", "dimension")
+    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(same_day))
+
+    # The calendar bounds the list of days, for each of which the history's shares are repeated.
+    days = counts.agg(F.collect_set("feed_date")).scalar()
+    history = shares.where("feed_date IS NULL").withColumn("days", days)
+    history = history.selectExpr("explode(days) AS feed_date", "dimension", "category", "share")
+    feed = shares.where("feed_date IS NOT NULL").withColumnRenamed("share", "feed_share")
+    gap = F.abs(F.col("feed_share") - F.col("history_share"))
+    return (
+        stack([feed, history])
+        .groupBy("feed_date", "dimension", "category")
+        .agg(
+            F.zeroifnull(F.max("count")).alias("mention_count"),
+            F.zeroifnull(F.max("feed_share")).alias("feed_share"),
+            F.zeroifnull(F.max("share")).alias("history_share"),
+        )
+        .withColumn("drift", F.sum(gap).over(same_day) / 2)
+    )
+
+
+def _mentions(rows: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `count` of each day, dimension and category. Ids are counted, then looked up."""
+
+    def counted(key: str) -> DataFrame:
+        return rows.groupBy("feed_date", key).count()
+
+    stars = F.when(is_whole_star(), F.col("rating").cast("int").cast("string"))
+    ages = profiles.select("userid", F.col("age").cast("string").alias("category"))
+    genres = movie_genres(movies).toDF("movieid", "category")
+    dimensions = {
+        "stars": counted("rating").withColumn("category", stars),
+        "age": skew_join(counted("userid"), ages, "userid", "left"),
+        "genre": skew_join(counted("movieid"), genres, "movieid", "left"),
+    }
+    mentions = stack_labelled(dimensions, "dimension").groupBy("feed_date", "dimension", "category")
+    return mentions.agg(F.sum("count").alias("count"))

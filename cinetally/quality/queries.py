@@ -51,7 +51,7 @@ def title_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_vote_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far repeated votes move each movie's average."""
+    """How far repeated votes move each movie's published average."""
     return ratings.repeat_vote_effect(read_table(spark, data_dir, "ratings"))
 
 
@@ -63,3 +63,9 @@ def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many updates came early, on time, late or twice on each day."""
     return feed.feed_delays(read_table(spark, data_dir, "rating_updates"))
+
+
+def rating_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's new ratings depart from the history in stars, genres and raters' ages."""
+    names = ("ratings", "rating_updates", "movies", "user_profiles")
+    return feed.feed_drift(*read_tables(spark, data_dir, *names))

@@ -43,6 +43,7 @@ MOVIE_UPDATES = _schema(
     removed=BooleanType(),
     edited_at=TimestampType(),
 )
+ACCOUNT_CLOSURES = _schema(userid=LongType(), closed_at=TimestampType())
 GENRE_NAMES = _schema(genre=StringType())
 TEXT_LINES = _schema(line_no=LongType(), raw_line=StringType())
 BYTE_LINES = _schema(line_no=LongType(), raw_line=BinaryType())
@@ -53,6 +54,7 @@ TABLES = {
     "user_profiles": USER_PROFILES,
     "rating_updates": RATING_UPDATES,
     "movie_updates": MOVIE_UPDATES,
+    "account_closures": ACCOUNT_CLOSURES,
     "genre_names": GENRE_NAMES,
     "rating_lines": TEXT_LINES,
     "movie_lines": TEXT_LINES,

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinetally.functions.fields import is_blank, is_only_digits, split_fields, typed_field
+from cinetally.functions.fields import (
+    SEPARATOR,
+    is_blank,
+    is_only_digits,
+    split_fields,
+    typed_field,
+)
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -75,3 +81,9 @@ def read_delimited(
     records = parse_lines(read_lines(spark, path, encoding), schema, quoting)
     flags = [F.col("defect").isNotNull().alias("malformed")] if flag_malformed else []
     return records.select(*schema.names, *flags)
+
+
+def write_delimited(records: DataFrame, path: str) -> None:
+    """Replace a folder with one line per record. Values must hold no colon, quote or line break."""
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in records.columns]
+    records.select(F.concat_ws(SEPARATOR, *fields)).write.mode("overwrite").text(path)

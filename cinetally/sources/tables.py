@@ -1,6 +1,8 @@
 """Parquet tables: the inputs in a data folder, and the folders that jobs write."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,18 @@ from cinetally.sources.filesystem import child
 # One file per task whatever the session says, in row groups small enough for readers to share.
 _CAPPED_FILE_OPTIONS = {"maxRecordsPerFile": 0, "parquet.block.size": 8 * 1024**2}
 
+logger = logging.getLogger(__name__)
+
+
+@contextmanager
+def logging_failure(action: str, name: str) -> Iterator[None]:
+    """Log which table an error in the block concerns, and let the error pass."""
+    try:
+        yield
+    except Exception:
+        logger.error("Could not %s the table %s", action, name)
+        raise
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, with its schema from `schemas.TABLES`."""
@@ -47,12 +61,18 @@ def write_table(rows: DataFrame, path: str, max_files: int | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A folder under `root` with its stored schema."""
+    with logging_failure("read", name):
+        return spark.read.parquet(child(root, name))
+
+
 def open_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read folders under `root` with their stored schemas, and name a SQL view after each.
 
     A missing folder is an error, raised before any view is replaced.
     """
-    tables = {name: spark.read.parquet(child(root, name)) for name in names}
+    tables = {name: open_table(spark, root, name) for name in names}
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return tables

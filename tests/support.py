@@ -15,7 +15,12 @@ from cinetally import schemas
 
 NAN = float("nan")
 
-SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
+SPARK_TYPE_NAMES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
+}
 
 
 def arrow_table(rows, schema):

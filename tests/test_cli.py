@@ -53,6 +53,25 @@ def test_load_passes_on_the_dialect(spark, paths, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out/movies")), [(1, '"Harbor"', "Drama", False)])
 
 
+def test_a_latin_1_export_is_published_erased_and_compared(spark, paths, tmp_path):
+    (tmp_path / "in/movies.dat").write_text("1::Café::Drama\n", "latin-1")
+    old, new, closures, changes = (str(tmp_path / name) for name in ("old", "new", "gone", "diff"))
+    for output in (old, new):
+        main(["publish", *paths[:2], "--output-path", output, "--encoding", "ISO-8859-1"])
+    assert_rows(spark.read.parquet(f"{new}/movies"), [(1, "Café", "Drama")])
+
+    spark.range(2).toDF("userid").write.parquet(closures)
+    main(["erase", "--output-path", new, "--closures-path", closures])
+    main(["compare", "--old-path", old, "--new-path", new, "--result-path", changes])
+    assert_rows(
+        spark.read.parquet(changes),
+        [
+            ("movie", 1, "changed", 5, None, None, None),
+            ("user", 1, "removed", None, None, [1, 2], None),
+        ],
+    )
+
+
 def test_quarantine_sets_lines_aside(spark, paths, tmp_path):
     main(["quarantine", *paths])
     rejected = spark.read.parquet(str(tmp_path / "out/quarantine"))
