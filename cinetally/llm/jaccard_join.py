@@ -106,7 +106,7 @@ def _spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> l
 def _open_buckets(postings: DataFrame) -> DataFrame:
     """The buckets with members of several components.
 
-    Outsiders are those beside the `main`, largest component. The `pivot` is the member with the most
+    Outsiders are those beside the `main`, largest component. The `pivot` is the member with most
     room for differences, which in a group of edited copies is the one closest to the original.
     """
     room = F.col("max_partner") / F.col("size")
@@ -134,8 +134,9 @@ def _open_pairs(postings: DataFrame) -> DataFrame:
     own_lane = F.pmod(F.xxhash64("doc_id"), lanes).alias("lane")
     each_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     outsiders = postings.where(~is_main).select("signature", own_lane, _member().alias("one"))
-    members = postings.select("signature", each_lane, _member().alias("other"), is_main.alias("main"))
-    return members.join(outsiders, ["signature", "lane"]).where("main OR one.doc_id < other.doc_id")
+    members = postings.select("signature", each_lane, _member().alias("other"), "component", "main")
+    is_ordered = F.col("one.doc_id") < F.col("other.doc_id")
+    return members.join(outsiders, ["signature", "lane"]).where(is_main | is_ordered)
 
 
 def _verify(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,7 +6,7 @@ that share a symbol divide its probability by count plus one, with one share for
 So the probabilities of all tokens add up to one in every context, for a vocabulary of any size.
 
 Training reads every text once. In each of a few passes all tasks improve a copy of the model on
-their part of a fresh share of the texts, and Spark averages the copies (iterative parameter mixing).
+their part of a fresh share of texts, and Spark averages the copies (iterative parameter mixing).
 """
 
 from copy import deepcopy
@@ -212,7 +212,8 @@ def _mix(
             seen += len(tokens)
         if seen:
             rows, values = np.arange(len(copy.weights)), np.vstack([copy.weights.T, copy.squares])
-            yield pa.record_batch([rows, np.full_like(rows, seen), *values], ["row", "seen", *names])
+            columns = {"row": rows, "seen": np.full_like(rows, seen), **dict(zip(names, values))}
+            yield pa.record_batch(columns)
 
     schema = ", ".join(["row long, seen long", *(f"{name} float" for name in names)])
     means = [(F.sum(F.col(name) * F.col("seen")) / F.sum("seen")).alias(name) for name in names]

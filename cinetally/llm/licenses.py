@@ -52,8 +52,8 @@ PHRASES = BASE_PHRASES | {
 TAG = "spdx license identifier"
 
 _SCAN_SCHEMA = (
-    "doc_id bigint, n_words bigint, "
-    "notices array<struct<word: bigint, phrase: string, labels: array<string>, restriction: double>>"
+    "doc_id long, n_words long, "
+    "notices array<struct<word: long, phrase: string, labels: array<string>, restriction: double>>"
 )
 
 # Lower-cases A-Z, and makes a space of every ASCII byte that is neither a letter nor a digit.

@@ -46,7 +46,8 @@ class LogBilinear:
         """A model that predicts the prior in every context."""
         inputs = np.random.default_rng(seed).normal(0, 0.1, (len(prior) + 1, dimensions))
         outputs = np.zeros((len(prior) + classes, dimensions))
-        weights = np.vstack([inputs, outputs, *[np.eye(dimensions) / 2] * context], dtype=np.float32)
+        matrices = [np.eye(dimensions) / 2] * context
+        weights = np.vstack([inputs, outputs, *matrices], dtype=np.float32)
         return cls(prior, classes, context, weights, np.ones(len(weights), np.float32))
 
     def learn(self, symbols: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> None:

@@ -161,7 +161,8 @@ def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
     fitting = F.greatest(F.floor(smallest / MIN_BLOCKS_PER_SOURCE), F.lit(1))
     sized = sources.withColumn("block", F.least(fitting, F.lit(block_words)))
     house = F.round(F.sum("target").over(everyone) / F.col("block"))
-    return sainte_lague(sized, [], "source_no", "target", house).withColumnRenamed("seats", "blocks")
+    seated = sainte_lague(sized, [], "source_no", "target", house)
+    return seated.withColumnRenamed("seats", "blocks")
 
 
 def _taken_spans(max_epochs: float, seed: int) -> Column:

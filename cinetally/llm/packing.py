@@ -56,7 +56,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each `sequence_id` of packed `token_pieces`, with its `doc_ids`, `offsets` and joined `ids`."""
+    """Each `sequence_id` of packed `token_pieces`, with its `doc_ids`, `offsets` and all `ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

@@ -14,7 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinetally.llm.arrays import Batches, bounds_of, ranges, run_bounds, run_starts, scramble, slices
+from cinetally.llm.arrays import (
+    Batches,
+    bounds_of,
+    ranges,
+    run_bounds,
+    run_starts,
+    scramble,
+    slices,
+)
 from cinetally.llm.shingles import HASH_BITS
 
 # Tokens of at least 2^5 documents are indexed in pairs, and those of at least 2^12 in triples.
@@ -107,7 +115,7 @@ def _sign(
     for added in range(len(CLASS_BORDERS)):
         grows = companions[lasts] > added
         options = np.where(grows, earlier_in_group[at], 1)
-        lasts, signatures, grows = (np.repeat(column, options) for column in (lasts, signatures, grows))
+        lasts, signatures, grows = (column.repeat(options) for column in (lasts, signatures, grows))
         at = np.repeat(at, options) - ranges(1, options) * grows
         extended = scramble(signatures + tokens[order[at]].view(np.uint64))
         signatures = np.where(grows, extended, signatures)

@@ -68,8 +68,8 @@ class NeighbourClassifier:
             drawn = broadcast_if_small(scratch.table(drawn, "examples"), max_examples)
             labelled = texts(docs).join(drawn, "doc_id")
             sample = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-            weighed = sample.mapInArrow(weigh_terms, "doc_id long, label double, terms array<float>")
-            sample = weighed.toArrow().sort_by("doc_id")
+            schema = "doc_id long, label double, terms array<float>"
+            sample = sample.mapInArrow(weigh_terms, schema).toArrow().sort_by("doc_id")
 
         terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, sum(_WIDTHS))
         idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))

@@ -143,7 +143,7 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     in_repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
     return F.when(all_differ, 0).otherwise(in_repeats)

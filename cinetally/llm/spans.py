@@ -32,7 +32,7 @@ def with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut spans, which may overlap, out of the UTF-8 bytes of documents.
 
-    Returns every `doc_id`, the `kept` bytes, the maximal removed `spans`, `n_bytes` and `n_removed`.
+    Returns each `doc_id`, the `kept` bytes, the maximal removed `spans`, `n_bytes` and `n_removed`.
     """
 
     def cut_out(batches: Batches) -> Batches:

@@ -1,7 +1,7 @@
 """Remove every long string that also stands earlier in the corpus (Lee et al., exact substrings).
 
-A `SuffixIndex` narrows the corpus to suspect spans. Their windows are then sorted to full length, so
-that whether a window is the first of its kind is decided by its bytes and never by a hash.
+A `SuffixIndex` narrows the corpus to suspect spans. Their windows are then sorted to full length,
+so that whether a window is the first of its kind is decided by its bytes and never by a hash.
 """
 
 from collections.abc import Iterator

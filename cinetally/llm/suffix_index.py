@@ -1,8 +1,8 @@
 """A growing family of sparse suffix arrays, which tells where long repeats can be.
 
-Only anchors are indexed: of the positions early in each window of `min_bytes`, that whose bytes hash
-lowest. Equal windows choose the same anchor, so they share an indexed suffix up to the sort depth,
-and no repeat is missed although only about one position in 35 is stored.
+Only anchors are indexed: of the positions early in each window of `min_bytes`, that whose bytes
+hash lowest. Equal windows choose the same anchor, so they share an indexed suffix up to the sort
+depth, and no repeat is missed although only about one position in 35 is stored.
 
 A suffix array is a sorted, bucketed table. Spark joins two of them bucket by bucket as a merge of
 sorted runs, without a shuffle. Levels are kept as in the logarithmic method of Bentley and Saxe, so
@@ -20,7 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.arrays import GOLDEN, Batches, Texts, eight_bytes, ranges, run_bounds, text_slices
+from cinetally.llm.arrays import (
+    GOLDEN,
+    Batches,
+    Texts,
+    eight_bytes,
+    ranges,
+    run_bounds,
+    text_slices,
+)
 from cinetally.llm.spans import united_spans
 from cinetally.operators.joins import stack
 from cinetally.sources.scratch import Scratch

@@ -1,4 +1,4 @@
-"""Small corpora and plain-Python versions of shared notions. All texts are made up for the tests."""
+"""Small corpora, all made up for the tests, and plain-Python versions of shared notions."""
 
 import random
 import re

@@ -79,7 +79,8 @@ def test_odd_rows_and_tokens_beyond_the_broadcast_head(spark, trained):
 def test_order_matters_and_neighbouring_texts_do_not(spark, trained):
     usual = "we go round and round again"
     texts = {1: usual, 2: "again round we and go round", 3: prose(3, 50), 4: usual.upper()}
-    scores = dict(trained[1].score(plain_docs(spark, texts).coalesce(1))["doc_id", "score"].collect())
+    docs = plain_docs(spark, texts).coalesce(1)
+    scores = dict(trained[1].score(docs).select("doc_id", "score").collect())
     assert scores[1] == pytest.approx(scores[4], abs=1e-5)
     assert scores[1] > scores[2] + 3
 

@@ -28,7 +28,8 @@ def chunks_of(data, window, radius):
         around = rolling[at - radius : at] + rolling[at + 1 : at + 1 + radius]
         is_last = at + 1 == len(lines)
         if is_last or (at >= radius and value < min(around)):
-            yield lines[first].start(), len(data) if is_last else lines[at + 1].start(), at + 1 - first
+            end = len(data) if is_last else lines[at + 1].start()
+            yield lines[first].start(), end, at + 1 - first
             first = at + 1
 
 
@@ -48,8 +49,8 @@ def cleaned_texts(texts, window, radius):
 @pytest.mark.parametrize(("window", "radius"), [(2, 1), (3, 2)])
 def test_later_chunks_go_and_first_ones_stay(spark, window, radius):
     framed = [f"{prose(n, 5 * n)}\n{FOOTER}\n{prose(-n, 3 * n)}" for n in range(12)]
-    others = [FOOTER, f"\n \n{FOOTER}\n\n" * 3, FOOTER.replace("\n", "\r\n\n"), prose(0, 20_000) * 2]
-    texts = numbered([*ODD_TEXTS * 2, *framed, *others])
+    others = [FOOTER, f"\n \n{FOOTER}\n\n" * 3, FOOTER.replace("\n", "\r\n\n")]
+    texts = numbered([*ODD_TEXTS * 2, *framed, *others, prose(0, 20_000) * 2])
     cleaned = remove_repeated_chunks(awkward_docs(spark, texts), window, radius)
     assert_rows(cleaned.drop("spans"), cleaned_texts(texts, window, radius))
 

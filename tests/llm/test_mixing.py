@@ -17,7 +17,7 @@ from tests.support import assert_rows, frame, plan_of
 def test_seats_go_to_the_highest_quotients(spark):
     draw, rows, expected = random.Random(3), [], []
     for district in range(80):
-        votes = [draw.choice([0, 1, 3, 3, 9, draw.randrange(5000)]) for _ in range(district % 9 + 1)]
+        votes = [draw.choice([0, 1, 3, 3, 9, draw.randrange(999)]) for _ in range(district % 9 + 1)]
         house, seats = draw.choice([0, 1, 2, 7, 500]), Counter()
         for _ in range(house if any(votes) else 0):
             quotients = [Fraction(vote, 2 * seats[party] + 1) for party, vote in enumerate(votes)]

@@ -12,7 +12,7 @@ from tests.llm.support import awkward_docs, edited, prose, words_of, write_corpu
 def test_each_stages_decisions_take_effect(spark):
     clean = {doc_id: prose(doc_id, 150 + doc_id) for doc_id in range(30)}
     # Junk that is made up for the test.
-    junk = {40: None, 41: "", 42: "too short", 43: "buy now " * 50, 44: clean[0].replace(" ", " | ")}
+    junk = {40: None, 41: "", 42: "short", 43: "buy now " * 50, 44: clean[0].replace(" ", " | ")}
     copies = {50: clean[1], 51: clean[1], 52: edited(clean[2], 1, 1), 53: edited(clean[3], 1, 60)}
     texts = clean | junk | copies
     docs = awkward_docs(spark, texts, {key: ["a", "b", None][key % 3] for key in texts})

@@ -23,7 +23,7 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(tokens[start : start + 5]) for start in range(len(tokens) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, seen in enumerate(windows) if times[seen] > 1 for step in range(5)}
+    repeated = {at + step for at, one in enumerate(windows) if times[one] > 1 for step in range(5)}
     return (
         len(tokens),
         sum(map(len, tokens)),
@@ -95,7 +95,7 @@ def test_rules_agree_with_the_labels(spark, sample_dir):
 
 def test_the_plan_is_one_pass_that_splits_each_text_once(spark, small_dir):
     docs = read_documents(spark, small_dir)
-    for kept in (judge_quality(docs).where("kept"), docs.select(passes_rules("text").alias("kept"))):
+    for kept in (judge_quality(docs).where("kept"), docs.select(passes_rules("text").alias("ok"))):
         plan = plan_of(kept)
         assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
         assert plan.count("split(") == 1
