@@ -48,7 +48,7 @@ MAX_MIN_BYTES = _BLOCK
 class _Level(NamedTuple):
     batches: int
     entries: DataFrame
-    storage: Scratch
+    storage: ExitStack
 
     def suffixes(self, place: str) -> DataFrame:
         indexed = self.entries.where("suffix IS NOT NULL")
@@ -125,12 +125,13 @@ class SuffixIndex(ExitStack):
         return level
 
     def _stored(self, entries: DataFrame, batches: int) -> _Level:
-        storage = self.enter_context(Scratch(self._spark))
+        storage = self.enter_context(ExitStack())
+        path = storage.enter_context(Scratch(self._spark)).path("suffixes")
         name = f"suffix_level_{uuid4().hex}"
         writer = entries.write.bucketBy(self._buckets, "suffix").sortBy("suffix")
         # This version of the format stores only what a sorted value adds to the one before it.
         writer = writer.option("parquet.writer.version", "v2")
-        writer.saveAsTable(name, "parquet", path=storage.path("suffixes"))
+        writer.saveAsTable(name, "parquet", path=path)
         storage.callback(self._spark.sql, f"DROP TABLE {name}")
         return _Level(batches, self._spark.table(name), storage)
 
