@@ -7,4 +7,5 @@ They take a DataFrame with an integer `doc_id` and a string `text`, and agree on
 - Columns that an operator doesn't name are never read, so their names and nulls don't matter.
 - Operators that judge a row by itself answer for every row. Those that relate documents to each
   other work on `corpus.documents_by_id`: repeated rows are one document, rows without an id none.
+  They read their input several times, so it should be a stored table.
 """

@@ -43,10 +43,9 @@ def documents_by_id(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    columns = [f"`{name}`" for name in docs.columns]
-    others = [column for column in columns if column not in ("`doc_id`", "`text`")]
-    greatest = docs.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row"))
-    return greatest.select("doc_id", "row.*").select(*columns)
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct("text", row.cast("string"))).alias("row")
+    return docs.groupBy("doc_id").agg(greatest).select("row.*")
 
 
 def words(text: Column | str) -> Column:
