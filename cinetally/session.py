@@ -27,9 +27,6 @@ def job_session(app_name: str) -> Iterator[SparkSession]:
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     try:
         spark.sparkContext.setLogLevel("WARN")
-        deployed = spark.sparkContext.getConf()
-        for name, value in ROCKSDB_STATE.items():
-            spark.conf.set(name, deployed.get(name, value))
         yield spark
     finally:
         spark.stop()
