@@ -45,8 +45,8 @@ def write_tables(folder, **tables):
 def run_sql(data_dir, statement):
     """The rows and the (name, type) columns of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         described = connection.sql(f"DESCRIBE {statement}").fetchall()
         columns = [(name, SPARK_TYPE_NAMES.get(kind, kind.lower())) for name, kind, *_ in described]
         return connection.sql(statement).fetchall(), columns
