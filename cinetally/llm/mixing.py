@@ -43,7 +43,7 @@ def plan_mix(
     budget: float = 1.0,
     max_epochs: float = 1.0,
     block_words: int = 128,
-    shard_words: int = 16_384,
+    shard_words: int = 131_072,
     seed: int = 0,
 ) -> DataFrame:
     """What a mix of `budget` times the corpus's words takes of each document.
