@@ -79,27 +79,25 @@ def shingle_sets(docs: DataFrame, words: int, scratch: Scratch) -> tuple[DataFra
 
     def count_shingles(batches: Batches) -> Batches:
         for shard in _each_shard(batches):
-            doc_ids, shingles = (shard[name].flatten().to_numpy() for name in ("doc_ids", "shingles"))
+            shingles = shard["shingles"].flatten().to_numpy()
             order = np.argsort(shingles)
             edges = run_bounds(shingles[order])
             seen, known = np.diff(edges), hot_counts(shingles[order[edges[:-1]]])
-            rarity = np.repeat(np.frexp(np.where(known > 0, known, seen))[1] - 1, seen)
-            order, rarity = order[rarity > 0], np.minimum(rarity[rarity > 0], 31)
-            doc_ids, tokens = doc_ids[order], rarity.astype(np.int64) << HASH_BITS | shingles[order]
-            order = np.argsort(doc_ids)
-            edges = run_bounds(doc_ids[order])
-            yield pa.record_batch(
-                {"doc_id": doc_ids[order[edges[:-1]]], "tokens": as_lists(tokens[order], edges)}
-            )
+            magnitudes = np.minimum(np.frexp(np.where(known > 0, known, seen))[1] - 1, 31)
+            magnitude = np.empty(len(order), np.int64)
+            magnitude[order] = np.repeat(magnitudes, seen)
+            tokens = magnitude << HASH_BITS | shingles
+            rows = pa.record_batch({"doc_id": shard["doc_ids"].flatten(), "token": tokens})
+            yield rows.filter(magnitude > 0)
 
     tokens = (
         docs.mapInArrow(deal_shingles, "shard long, doc_ids array<long>, shingles array<long>")
         .repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
         .sortWithinPartitions("shard")
-        .mapInArrow(count_shingles, "doc_id long, tokens array<long>")
+        .mapInArrow(count_shingles, "doc_id long, token long")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
     return sizes, tokens
 
@@ -130,7 +128,7 @@ def distinct_shingles(strings: pa.Array, words: int) -> tuple[np.ndarray, np.nda
 
 
 def _tally(docs: DataFrame, words: int) -> DataFrame:
-    """Rows with the `count` of a document's shingles, or of a shingle that recurs within a slice."""
+    """Rows with the `count` of a document's shingles, or of a shingle that recurs in a slice."""
 
     def tally_shingles(batches: Batches) -> Batches:
         names = ["doc_id", "shingle", "count"]
