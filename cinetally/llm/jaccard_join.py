@@ -8,6 +8,7 @@ group of copies thus costs about one comparison per member, and no candidate is
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,20 @@ MAX_PAIRS_PER_MEMBER = 16
 OUTSIDERS_PER_LANE = 64
 
 
-def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Each `doc_id` with `n_shingles`, its `component_id` and the `component_size`.
+class NearDuplicates(NamedTuple):
+    """The outcome of a join, as two stored tables.
+
+    `groups` holds each `doc_id` with `n_shingles`, its `component_id` and the `component_size`.
+    `links` is the evidence: pairs of `doc_id` and `other_id` with their `jaccard`, enough of them
+    to connect every component.
+    """
+
+    groups: DataFrame
+    links: DataFrame
+
+
+def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> NearDuplicates:
+    """The components that similar documents form.
 
     A document's set is its distinct shingles of `words` words, with A-Z in lower case, or its whole
     sequence of words if that is shorter. Two documents link if intersection over union is at least
@@ -52,6 +65,7 @@ def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
         later_ids = broadcast_if_small(copies.selectExpr("node AS doc_id"), copies.count())
         distinct_sets = sets.join(later_ids, "doc_id", "left_anti").drop("digest")
         links = stack([copies, *_spanning_links(distinct_sets, exact, scratch)])
+        links = materialize(links, "links")
 
         members = scratch.table(connected_components(links), "members")
         components = members.groupBy("component").agg(
@@ -64,14 +78,16 @@ def similar_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
             F.coalesce("smallest", "doc_id").alias("component_id"),
             F.coalesce("members", F.lit(1)).alias("component_size"),
         )
-        return materialize(groups, "groups")
+        links = links.toDF("doc_id", "other_id", "jaccard")
+        return NearDuplicates(materialize(groups, "groups"), links)
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """A link from every document to the first one with the very same set."""
     complete = sets.where("digest IS NOT NULL").select("digest", F.col("doc_id").alias("node"))
     firsts = complete.groupBy("digest").agg(F.min("node").alias("neighbour"))
-    return skew_join(complete, firsts, "digest").where("node != neighbour").drop("digest")
+    copies = skew_join(complete, firsts, "digest").where("node != neighbour")
+    return copies.select("node", "neighbour", F.lit(1.0).alias("jaccard"))
 
 
 def _spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> list[DataFrame]:
@@ -156,7 +172,8 @@ def _verify(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     # Intersection over union reaches t exactly if intersection over both sizes reaches t / (1 + t).
     both_sizes = F.col("node_size") + F.col("neighbour_size")
     is_link = _reaches(overlap, both_sizes, threshold / (1 + threshold))
-    return pairs.where(is_link).select("node", "neighbour")
+    jaccard = (overlap / (both_sizes - overlap)).alias("jaccard")
+    return pairs.where(is_link).select("node", "neighbour", jaccard)
 
 
 def _member() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.corpus import documents_path, in_fold, read_documents, read_labels
 from cinetally.llm.exact_dedup import find_copies_in_files
-from cinetally.llm.jaccard_join import similar_groups
+from cinetally.llm.jaccard_join import find_near_duplicates
 from cinetally.llm.language_model import LanguageModel
 from cinetally.llm.licenses import BASE_PHRASES, labels_of, scan_licenses
 from cinetally.llm.line_dedup import remove_repeated_chunks
@@ -91,7 +91,7 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their four-word shingles, directly or in a chain."""
-    return similar_groups(read_documents(spark, data_dir), words=4, threshold=0.85)
+    return find_near_duplicates(read_documents(spark, data_dir), words=4, threshold=0.85).groups
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cinetally.llm import jaccard_join, queries, shingles
-from cinetally.llm.jaccard_join import similar_groups
+from cinetally.llm.jaccard_join import find_near_duplicates
 from cinetally.llm.prefix_signatures import signatures_of
 from cinetally.llm.shingles import HASH_BITS
 from tests.llm.support import (
@@ -93,8 +93,11 @@ def test_frequent_shingles_and_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "OUTSIDERS_PER_LANE", 5)
     draw, vocabulary = random.Random(2), [f"w{number}" for number in range(40)]
     texts = numbered([" ".join(draw.sample(vocabulary, draw.randint(1, 22))) for _ in range(300)])
-    groups = similar_groups(awkward_docs(spark, texts), words=1, threshold=0.55)
+    groups, links = find_near_duplicates(awkward_docs(spark, texts), words=1, threshold=0.55)
     assert_rows(groups, expected_groups(texts, 1, 55))
+    for *ids, jaccard in links.collect():
+        one, other = (shingles_of(texts[doc_id], 1) for doc_id in ids)
+        assert 0.55 <= jaccard == len(one & other) / len(one | other)
 
 
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
@@ -107,6 +110,6 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
     base = prose("base", 80)
     texts = {doc_id: edited(base, doc_id, min(doc_id % 10, 1)) for doc_id in range(5_000)}
-    groups = similar_groups(plain_docs(spark, texts))
+    groups = find_near_duplicates(plain_docs(spark, texts)).groups
     assert_rows(groups.groupBy("component_id", "component_size").count(), [(0, 5_000, 5_000)])
     assert sum(meetings) < 10 * len(texts)
