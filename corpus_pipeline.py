@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinetally.llm import queries
 from cinetally.llm.corpus import documents_by_id, read_documents
 from cinetally.llm.exact_dedup import find_copies
-from cinetally.llm.jaccard_join import similar_groups
+from cinetally.llm.jaccard_join import find_near_duplicates
 from cinetally.llm.mixing import cyclic_weights, mixed_documents, plan_mix
 from cinetally.llm.quality_rules import passes_rules
 from cinetally.operators.joins import broadcast_if_small
@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and blank texts resemble nothing and stay.
     """
     docs = documents_by_id(docs)
-    groups = similar_groups(docs, words=5, threshold=0.8)
+    groups = find_near_duplicates(docs, words=5, threshold=0.8).groups
     return _without(docs, groups.where("doc_id != component_id"))
 
 
