@@ -160,7 +160,8 @@ def _taken_for_data(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    # An unpickled array has a copy of its type, with which NumPy takes a path 20 times as slow.
+    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))
 
 
 def _log_softmax(
