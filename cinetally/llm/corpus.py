@@ -1,5 +1,6 @@
 """The corpus tables, and what the operators mean by a document and a word."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +57,17 @@ def words(text: Column | str) -> Column:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's `doc_id` falls into one of `folds` parts that are the same on every run."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` rows of a stored table, by descending `count`. A tie at the cut is left out.
+
+    The cut is read off the histogram of the counts. A plain top-k would instead send `limit` rows
+    from every task to a single one.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    highest = histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    too_low = highest["count"].to_numpy()[highest["rows"].to_numpy().cumsum() > limit]
+    above_cut = counts.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
+    order = [("count", "descending"), (counts.columns[0], "ascending")]
+    return above_cut.sort_by(order).combine_chunks()

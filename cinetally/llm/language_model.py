@@ -30,7 +30,7 @@ from cinetally.llm.arrays import (
     is_space,
     text_slices,
 )
-from cinetally.llm.corpus import documents_by_id, texts
+from cinetally.llm.corpus import documents_by_id, most_frequent, texts
 from cinetally.llm.log_bilinear import LogBilinear
 from cinetally.operators.joins import skew_join
 from cinetally.sources.scratch import materialize
@@ -73,8 +73,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every row's text. With no rows, all that is known is that tokens are unseen.
 
-        The counts of the `head_tokens` most frequent tokens are broadcast, and the others joined
-        when scoring. That choice affects speed only. Equally frequent tokens rank by their bytes.
+        The counts of at most `head_tokens` frequent tokens are broadcast, and all others joined
+        when scoring. Equally frequent tokens rank by their bytes.
         """
         docs = texts(docs)
         vocabulary = _count_tokens(docs, max(head_tokens, SYMBOLS - ENDINGS))
@@ -181,7 +181,7 @@ def _count_tokens(docs: DataFrame, head_tokens: int) -> Vocabulary:
     counted = docs.select("text").mapInArrow(count_tokens, "token binary, ending int, count long")
     table = counted.groupBy("token", "ending").agg(F.sum("count").alias("count"))
     table = materialize(table, "token-counts")
-    head = table.orderBy(F.desc("count"), "token").limit(head_tokens).toArrow().combine_chunks()
+    head = most_frequent(table, head_tokens)
     by_ending = table.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
     endings, totals, distinct = np.array(by_ending, np.int64).reshape(-1, 3).T
 

@@ -24,6 +24,7 @@ from cinetally.llm.arrays import (
     text_slices,
     whole_groups,
 )
+from cinetally.llm.corpus import most_frequent
 from cinetally.sources.scratch import Scratch
 
 HASH_BITS = 58
@@ -44,15 +45,10 @@ def shingle_sets(docs: DataFrame, words: int, scratch: Scratch) -> tuple[DataFra
     """
     tally = scratch.table(_tally(docs, words), "tally")
     sizes = tally.where("shingle IS NULL").selectExpr("doc_id", "count AS size")
-    hot = (
-        tally.where("shingle IS NOT NULL")
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= MIN_HOT_COUNT)
-        .orderBy(F.desc("count"), "shingle")
-        .limit(MAX_HOT_SHINGLES)
-    )
-    shared = docs.sparkSession.sparkContext.broadcast(hot.toArrow().combine_chunks())
+    recurring = tally.where("shingle IS NOT NULL").groupBy("shingle")
+    hot = recurring.agg(F.sum("count").alias("count")).where(F.col("count") >= MIN_HOT_COUNT)
+    hottest = most_frequent(scratch.table(hot, "hot"), MAX_HOT_SHINGLES)
+    shared = docs.sparkSession.sparkContext.broadcast(hottest)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     shards = partitions * (total // (partitions * SHINGLES_PER_SHARD) + 1)

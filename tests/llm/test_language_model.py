@@ -88,4 +88,4 @@ def test_order_matters_and_neighbouring_texts_do_not(spark, trained):
 def test_symbols_share_out_the_mass_of_all_tokens(trained):
     vocabulary = trained[1].vocabulary
     assert vocabulary.masses.sum() == vocabulary.total + vocabulary.distinct + ENDINGS
-    assert vocabulary.masses.min() >= 1
+    assert vocabulary.masses[: ENDINGS + len(vocabulary.head)].min() >= 1
