@@ -122,10 +122,17 @@ class ExactDeduplicator:
         return both.select("doc_id", "digest", F.nullif("text", "original_text").alias("variant"))
 
 
-def find_copies_in_files(spark: SparkSession, source: str) -> DataFrame:
-    """The `ExactDeduplicator.decisions` on a stored table, streamed from where it lies."""
+def find_copies_in_files(spark: SparkSession, source: str, batches: int = 2) -> DataFrame:
+    """The `ExactDeduplicator.decisions` on a stored table, streamed from where it lies.
+
+    Any micro-batch may have to read earlier files again. So the table's files are cut into at most
+    `batches` of them, and not into ever more of a fixed size.
+    """
+    rows = spark.read.schema(_INPUT_SCHEMA).parquet(source)
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    (limit,) = files.selectExpr(f"sum(file_size) DIV {batches:d} + max(file_size)").first()
     deduplicator = ExactDeduplicator(spark, scratch_path(spark, "exact-dedup"))
-    deduplicator.catch_up(source)
+    deduplicator.catch_up(source, limit or MAX_BATCH_BYTES)
     return deduplicator.decisions()
 
 

@@ -1,6 +1,5 @@
 """Exact deduplication across batches, stops and colliding digests."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,17 +7,15 @@ from cinetally.llm import exact_dedup, queries
 from cinetally.llm.exact_dedup import ExactDeduplicator, find_copies
 from cinetally.named_queries import stated_sql
 from tests.llm.support import ODD_TEXTS, awkward_docs, numbered, plain_docs, prose, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_query_matches_its_sql(spark, tmp_path):
     long_text = prose(1, 50_000)
     texts = numbered([*ODD_TEXTS * 2, long_text, long_text, f"{long_text} ", *["hot"] * 40, "Hot"])
     data_dir = write_corpus(tmp_path / "a folder", texts)
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected = connection.sql(stated_sql(queries.exact_copies)).fetchall()
-    assert_rows(queries.exact_copies(spark, data_dir), expected)
+    query = queries.exact_copies
+    assert_matches_sql(query(spark, data_dir), data_dir, stated_sql(query))
 
 
 def test_state_outlives_stops_and_bytes_decide_where_digests_collide(spark, tmp_path, monkeypatch):
