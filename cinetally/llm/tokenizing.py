@@ -62,6 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
                     "ids": Texts(ids.view(np.uint8), 4 * bounds_of(lengths)).to_arrow(),
                 }
             )
+            # Arrow would hold on to the encoder's working memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts(docs).mapInArrow(tokenize, schema)
