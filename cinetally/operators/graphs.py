@@ -3,6 +3,7 @@
 Each pass is stored in the shared folder, so a lost executor costs at most one pass.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
@@ -18,6 +19,9 @@ from cinetally.sources.tables import empty_table
 # A task follows chains within this many Arrow batches of edges at a time.
 BATCHES_PER_CHUNK = 100
 
+# Small partitions are combined up to this many edges, since longer chains make for fewer passes.
+EDGES_PER_TASK = 500_000
+
 
 def bipartite_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes with at least `k` neighbours each inside it, with that `degree`.
@@ -80,9 +84,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as passes:
         for seed in count():
             edges = passes.replace(_simple(edges), "edges")
-            if edges.isEmpty():
+            if not (edge_count := edges.count()):
                 break
-            lowest = _lowest_nearby(edges, seed).groupBy("node").agg(F.min_by("target", "draw"))
+            chunks = edges.coalesce(math.ceil(edge_count / EDGES_PER_TASK))
+            lowest = _lowest_nearby(chunks, seed).groupBy("node").agg(F.min_by("target", "draw"))
             merges.append(materialize(lowest.toDF("node", "component"), "merges"))
             for end in ("node", "neighbour"):
                 edges = _relabel(edges, end, merges[-1])

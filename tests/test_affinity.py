@@ -8,7 +8,7 @@ import pytest
 
 from cinetally.affinity import queries, rating_graph
 from cinetally.named_queries import with_shared_views
-from cinetally.operators import joins
+from cinetally.operators import graphs, joins
 from cinetally.schemas import RATINGS
 from tests.support import assert_rows, frame, rows_of, sql_rows
 
@@ -73,7 +73,9 @@ def test_islands(spark, data_dir):
     assert_rows(queries.rating_graph_islands(spark, data_dir), islands_by_hand(links))
 
 
-def test_islands_of_long_chains(spark):
+def test_islands_of_long_chains(spark, monkeypatch, configure):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 300)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled = random.Random(2).sample(range(1_000), 1_000)
     links = [(user, place + step) for place, user in enumerate(shuffled) for step in (0, 1)]
     links += [(user, user + step) for user in range(2_000, 3_000) for step in (0, 1)]
