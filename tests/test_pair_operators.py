@@ -56,6 +56,20 @@ def test_frequent_pairs_are_exact(spark, tiny_parts, wide_owners, min_owners):
     assert_rows(unweighted, [row[:3] for row in expected])
 
 
+def test_pairs_that_no_dominant_owner_holds_are_pruned_in_the_task(spark, monkeypatch):
+    passed_on, lane_totals = [], cooccurrence._lane_totals
+
+    def record(*arguments, **options):
+        passed_on.append(lane_totals(*arguments, **options))
+        return passed_on[-1]
+
+    monkeypatch.setattr(cooccurrence, "_lane_totals", record)
+    sets = {0: range(100), 1: [5, 6, -1, -2], 2: [-1], 3: [-2]}
+    links = as_links(spark, {owner: dict.fromkeys(items, 1.0) for owner, items in sets.items()})
+    assert_rows(cooccurrence.frequent_pairs(links, 2), [(5, 6, 2, 2), (6, 5, 2, 2)])
+    assert passed_on[0].count() == 1
+
+
 def test_more_dominant_owners_take_no_more_joins(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "DOMINANCE", 4)
     pairs = [cooccurrence.frequent_pairs(as_links(spark, owned_items(n)), 9) for n in (1, 7)]
