@@ -79,7 +79,7 @@ def awkward_docs(spark, texts, sources=None):
 
 
 def write_corpus(folder, texts, sources=None, labels=None):
-    """Make a data folder with the tables `documents` and `labels`. It needs an active session."""
+    """Make a data folder with the tables `documents` and `labels`."""
     sources = sources or {}
     docs = [(key, text, "en", sources.get(key), len(text or "")) for key, text in texts.items()]
     marks = [(doc_id, label, 0) for doc_id, label in (labels or {}).items()]
