@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH
+    spark-submit --py-files cinetally.zip corpus_pipeline.py DATA_DIR OUTPUT_PATH
 
 Each stage takes what the one before it kept, and its result is stored as Parquet in the cluster's
 shared folder. All stages but the last return rows with the columns that they were given, whatever
