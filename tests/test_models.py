@@ -121,7 +121,7 @@ def test_factors_reproduce_a_low_rank_matrix(spark):
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_a_hit_gets_its_exact_solution_however_its_cells_are_split(spark, implicit):
+def test_a_hit_gets_its_exact_solution_however_its_cells_are_split(spark, configure, implicit):
     draw = np.random.default_rng(1)
     matrix = draw.integers(1, 6, (200, 12)) * (draw.random((200, 12)) < [1] + [0.2] * 11)
     rows = [(*place, float(value)) for place, value in np.ndenumerate(matrix) if value]
@@ -132,6 +132,7 @@ def test_a_hit_gets_its_exact_solution_however_its_cells_are_split(spark, implic
         return [np.array([factors for _, factors in rows_of(table)]) for table in tables]
 
     users, movies = factors_of(cells.coalesce(1), [Setting(3, 0.1)])
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200"})
     _, split_movies = factors_of(cells.repartition(9), [Setting(5, 0.3), Setting(3, 0.1)])
     np.testing.assert_allclose(split_movies, movies, atol=1e-9)
 
