@@ -39,7 +39,9 @@ MAX_PASSAGES_PER_ANCHOR = 1_000
 
 _SPAN_SCHEMA = "doc_id long, start long, end long"
 _PASSAGE_SCHEMA = "anchor long, text binary, doc_id long, start long"
-_SORTED_BYTES = 16 * 1024**2
+
+# A task spells out about this many bytes of overlapping passages or windows at a time.
+_WORKING_BYTES = 16 * 1024**2
 
 
 def remove_repeated_substrings(
@@ -61,28 +63,39 @@ def remove_repeated_substrings(
         with SuffixIndex(spark, min_bytes) as index:
             part = F.pmod(F.xxhash64("doc_id"), batches)
             matches = [index.add(docs.where(part == number)) for number in range(batches)]
-            suspects = scratch.table(spans_per_document(stack(matches)), "suspects")
-        passages = stack(_passages(with_lists(docs, suspects, "inner"), min_bytes, scratch))
+            marked = with_lists(docs, spans_per_document(stack(matches)), "inner")
+            regions = scratch.table(_regions(marked), "regions")
+        passages = stack(_passages(regions, min_bytes, scratch))
         firsts = spans_per_document(_first_windows(passages, min_bytes))
+        suspects = spans_per_document(regions)
         both = with_lists(suspects, firsts.withColumnRenamed("spans", "firsts"), "left")
         repeats = materialize(_other_windows(both, min_bytes), "repeats")
     return remove_spans(docs, repeats)
 
 
-def _passages(marked: DataFrame, min_bytes: int, scratch: Scratch) -> Iterator[DataFrame]:
-    """The first of each distinct passage in the `spans` of texts, such that no anchor is crowded.
+def _regions(marked: DataFrame) -> DataFrame:
+    """The maximal runs of the `spans` of texts, each with its bytes as `text`."""
+
+    def cut_regions(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            content = Texts.of(batch["text"])
+            rows, starts, ends = listed_spans(batch["spans"])
+            text = content.cut(starts + content.bounds[rows], ends + content.bounds[rows])
+            yield _span_rows(batch["doc_id"].take(rows), starts, ends).append_column("text", text)
+
+    return marked.mapInArrow(cut_regions, f"{_SPAN_SCHEMA}, text binary")
+
+
+def _passages(regions: DataFrame, min_bytes: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The first of each distinct passage in the regions, such that no anchor is crowded.
 
     A passage is the windows that share an anchor. Where very many differ around one anchor, as
     around a common line, they are cut again with a longer one, at worst the whole window.
     """
     depth = min(SORT_DEPTH, min_bytes)
-    marked = marked.withColumn("start", F.lit(0).cast("long"))
     while True:
-        passages = (
-            _cut(marked.select("doc_id", "start", "text", "spans"), min_bytes, depth)
-            .groupBy("anchor", "text")
-            .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        )
+        first = F.min(F.struct("doc_id", "start")).alias("first")
+        passages = _cut(regions, min_bytes, depth).groupBy("anchor", "text").agg(first)
         passages = scratch.table(passages.select("anchor", "text", "first.*"), "passages")
         sizes = passages.groupBy("anchor").count()
         crowded = scratch.table(sizes.where(F.col("count") > MAX_PASSAGES_PER_ANCHOR), "crowded")
@@ -91,48 +104,38 @@ def _passages(marked: DataFrame, min_bytes: int, scratch: Scratch) -> Iterator[D
             return
         crowded = broadcast_if_small(crowded, count)
         yield skew_join(passages, crowded, "anchor", "left_anti")
-        whole = F.expr("array(named_struct('start', 0L, 'end', bigint(length(text))))")
-        marked = skew_join(passages, crowded, "anchor", "left_semi").withColumn("spans", whole)
+        regions = skew_join(passages, crowded, "anchor", "left_semi")
         depth = min_bytes - (min_bytes - depth) // 8
 
 
-def _cut(marked: DataFrame, min_bytes: int, depth: int) -> DataFrame:
+def _cut(regions: DataFrame, min_bytes: int, depth: int) -> DataFrame:
+    step = _WORKING_BYTES // (8 * min_bytes)
+
     def cut_passages(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             content = Texts.of(batch["text"])
-            rows, starts, ends = listed_spans(batch["spans"])
-            regions = {
-                "text": content.cut(starts + content.bounds[rows], ends + content.bounds[rows]),
-                "doc_id": batch["doc_id"].take(rows),
-                "start": batch["start"].to_numpy()[rows] + starts,
-            }
-            yield from _region_passages(pa.record_batch(regions), min_bytes, depth)
-
-    return marked.mapInArrow(cut_passages, _PASSAGE_SCHEMA)
-
-
-def _region_passages(regions: pa.RecordBatch, min_bytes: int, depth: int) -> Batches:
-    content = Texts.of(regions["text"])
-    spans = anchored_spans(content, min_bytes, depth)
-    step = _SORTED_BYTES // (8 * min_bytes)
-    for first in range(0, len(spans[0]), step):
-        anchors, starts, ends = (column[first : first + step] for column in spans)
-        owners = content.owners(starts)
-        yield pa.record_batch(
-            {
-                "anchor": hash_spans(content.data, anchors, anchors + depth).view(np.int64),
-                "text": content.cut(starts, ends),
-                "doc_id": regions["doc_id"].take(owners),
-                "start": regions["start"].to_numpy()[owners] + starts - content.bounds[owners],
-            }
-        )
+            origins = batch["start"].to_numpy() - content.bounds[:-1]
+            spans = anchored_spans(content, min_bytes, depth)
+            for first in range(0, len(spans[0]), step):
+                anchors, starts, ends = (column[first : first + step] for column in spans)
+                owners = content.owners(starts)
+                yield pa.record_batch(
+                    {
+                        "anchor": hash_spans(content.data, anchors, anchors + depth).view(np.int64),
+                        "text": content.cut(starts, ends),
+                        "doc_id": batch["doc_id"].take(owners),
+                        "start": origins[owners] + starts,
+                    }
+                )
+
+    return regions.select("doc_id", "start", "text").mapInArrow(cut_passages, _PASSAGE_SCHEMA)
 
 
 def _first_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
     """The ranges of starts of those windows that equal no earlier one."""
 
     def sort_windows(batches: Batches) -> Batches:
-        for batch in whole_groups(text_slices(batches, _SORTED_BYTES // min_bytes), "anchor"):
+        for batch in whole_groups(text_slices(batches, _WORKING_BYTES // min_bytes), "anchor"):
             batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
             content = Texts.of(batch["text"])
             counts = np.diff(content.bounds) - min_bytes + 1
