@@ -19,7 +19,8 @@ from cinetally.llm.corpus import texts
 # A worker remembers at most this many bytes of stretches and their ids.
 MAX_MEMO_BYTES = 48 * 1024**2
 
-_SLICE_BYTES = 6 * 1024**2
+_MAX_MEMO_PARTS = 256
+_SLICE_BYTES = 4 * 1024**2
 _STRETCHES_PER_CALL = 256
 
 # The bytes with which white space beyond ASCII begins in UTF-8.
@@ -101,21 +102,18 @@ class MemoEncoder:
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
     def _recall(self, stretches: pa.Array) -> pa.ListArray:
-        """The ids of distinct stretches. The memo keeps those that were needed most recently."""
+        """The ids of distinct stretches. A memo that is full starts again from these."""
         places = pc.index_in(self._memo["stretch"], stretches)
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(stretches)), known)
-        memo = pa.concat_batches(
-            [
-                self._memo.filter(places.is_valid()),
-                self._encode_each(stretches.take(unknown)),
-                self._memo.filter(places.is_null()),
-            ]
-        )
-        self._memo = memo.slice(0, len(memo) * MAX_MEMO_BYTES // max(memo.nbytes, MAX_MEMO_BYTES))
-        return memo["ids"].take(np.argsort(np.concatenate([known, unknown])))
-
-    def _encode_each(self, stretches: pa.Array) -> pa.RecordBatch:
+        learned = self._encode_each(stretches.take(unknown))
+        needed = pa.concat_tables([self._memo.filter(places.is_valid()), learned]).combine_chunks()
+        grown = pa.concat_tables([self._memo, learned])
+        is_full = grown.nbytes > MAX_MEMO_BYTES or grown["ids"].num_chunks > _MAX_MEMO_PARTS
+        self._memo = needed if is_full else grown
+        return needed["ids"].combine_chunks().take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_each(self, stretches: pa.Array) -> pa.Table:
         """Many stretches go into one call. Their ids are parted again by the bytes they spell."""
         parts = [np.empty(0, self._id_type)]
         for first in range(0, len(stretches), _STRETCHES_PER_CALL):
@@ -126,7 +124,7 @@ class MemoEncoder:
             parts.append(np.array(encoding.ids, self._id_type))
         ids = np.concatenate(parts)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), Texts.of(stretches).bounds)
-        return pa.record_batch({"stretch": stretches, "ids": as_lists(ids, bounds)})
+        return pa.table({"stretch": stretches, "ids": as_lists(ids, bounds)})
 
 
 @cache
