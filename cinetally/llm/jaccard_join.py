@@ -4,6 +4,8 @@ Documents meet in the buckets of their prefix signatures, and every link is veri
 sets. A pair that is connected already needs no link of its own. So a bucket's members are first
 compared with one pivot, and in the end only pairs from different components are formed. A large
 group of copies thus costs about one comparison per member, and no candidate is ever dropped.
+
+Where every link is wanted, and not just the groups, `find_similar_pairs` verifies all that meet.
 """
 
 import math
@@ -40,6 +42,18 @@ class NearDuplicates(NamedTuple):
     links: DataFrame
 
 
+class SimilarPairs(NamedTuple):
+    """All links, as two stored tables. Documents with the very same set form one class.
+
+    `members` holds each `doc_id` with `n_shingles`, its `class_id`, which is the smallest id of the
+    class, and `n_links`, the number of other documents that it links with. `pairs` holds every two
+    classes that link, as `class_id` and the greater `other_id`, with their `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> NearDuplicates:
     """The components that similar documents form.
 
@@ -49,21 +63,9 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
     A null or blank text has an empty set and links with nothing. Repeated rows are one document.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("words must be at least 1, and the threshold above 0 and at most 1")
-    spark, exact = docs.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
+    spark, exact = docs.sparkSession, _exact_threshold(words, threshold)
     with settings(spark, PROMPT_SHUFFLE_CLEANUP), Scratch(spark) as scratch:
-        sizes, shared = shingle_sets(documents_by_id(texts(docs)), words, scratch)
-        # Most documents end here: too many of their shingles are theirs alone.
-        can_link = _reaches(F.size("tokens"), F.col("size"), exact)
-        digest = F.unhex(F.sha2(F.col("tokens").cast("string"), 256))
-        sets = shared.join(sizes, "doc_id").where(can_link)
-        sets = sets.withColumn("digest", F.when(F.size("tokens") == F.col("size"), digest))
-        sets = scratch.table(sets, "sets")
-
-        copies = scratch.table(_equal_sets(sets), "copies")
-        later_ids = broadcast_if_small(copies.selectExpr("node AS doc_id"), copies.count())
-        distinct_sets = sets.join(later_ids, "doc_id", "left_anti").drop("digest")
+        sizes, copies, distinct_sets = _distinct_sets(docs, words, exact, scratch)
         links = stack([copies, *_spanning_links(distinct_sets, exact, scratch)])
         links = materialize(links, "links")
 
@@ -82,6 +84,61 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
         return NearDuplicates(materialize(groups, "groups"), links)
 
 
+def find_similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """The whole join, with sets, links and odd rows as in `find_near_duplicates`.
+
+    Equal sets are never paired, however many there are. Different ones are, so n edited copies of
+    one text may give n² / 2 pairs, formed in lanes. To drop copies, use `find_near_duplicates`.
+    """
+    spark, exact = docs.sparkSession, _exact_threshold(words, threshold)
+    with settings(spark, PROMPT_SHUFFLE_CLEANUP), Scratch(spark) as scratch:
+        sizes, copies, distinct_sets = _distinct_sets(docs, words, exact, scratch)
+        postings = _postings(distinct_sets, exact, scratch)
+        postings = scratch.table(_in_buckets(postings, _open_buckets(postings)), "postings")
+        pairs = _verify(_open_pairs(postings), distinct_sets, exact)
+        pairs = materialize(pairs.toDF("class_id", "other_id", "jaccard"), "pairs")
+
+        firsts = copies.selectExpr("node AS doc_id", "neighbour")
+        members = sizes.join(firsts, "doc_id", "left").selectExpr(
+            "doc_id", "size AS n_shingles", "nvl(neighbour, doc_id) AS class_id"
+        )
+        members = scratch.table(members, "members")
+        members = skew_join(members, _link_counts(members, pairs), "class_id")
+        return SimilarPairs(materialize(members, "members"), pairs)
+
+
+def _exact_threshold(words: int, threshold: float) -> Fraction:
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("words must be at least 1, and the threshold above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _distinct_sets(
+    docs: DataFrame, words: int, threshold: Fraction, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sizes of all sets, the links among equal ones, and the first of each that can link."""
+    sizes, shared = shingle_sets(documents_by_id(texts(docs)), words, scratch)
+    # Most documents end here: too many of their shingles are theirs alone.
+    can_link = _reaches(F.size("tokens"), F.col("size"), threshold)
+    digest = F.unhex(F.sha2(F.col("tokens").cast("string"), 256))
+    sets = shared.join(sizes, "doc_id").where(can_link)
+    sets = sets.withColumn("digest", F.when(F.size("tokens") == F.col("size"), digest))
+    sets = scratch.table(sets, "sets")
+
+    copies = scratch.table(_equal_sets(sets), "copies")
+    later_ids = broadcast_if_small(copies.selectExpr("node AS doc_id"), copies.count())
+    return sizes, copies, sets.join(later_ids, "doc_id", "left_anti").drop("digest")
+
+
+def _link_counts(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each class, its other members and all those of the classes that it links with."""
+    classes = members.groupBy("class_id").count()
+    both_ways = stack([pairs, pairs.toDF("other_id", "class_id", "jaccard")])
+    partners = skew_join(both_ways, classes.toDF("other_id", "count"), "other_id")
+    reached = stack([classes, partners.select(*classes.columns)])
+    return reached.groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+
+
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """A link from every document to the first one with the very same set."""
     complete = sets.where("digest IS NOT NULL").select("digest", F.col("doc_id").alias("node"))
@@ -92,17 +149,14 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 def _spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> list[DataFrame]:
     """Verified links that connect every pair of similar sets, directly or through others."""
-    postings = scratch.table(prefix_signatures(sets, threshold), "postings")
-    postings = postings.withColumn("component", F.col("doc_id"))
+    postings = _postings(sets, threshold, scratch)
     links, open_before = [], math.inf
     while True:
         buckets = scratch.table(_open_buckets(postings), "buckets")
         open_pairs, members = buckets.selectExpr(
             "nvl(sum(double(outsiders) * members), 0)", "nvl(sum(members), 0)"
         ).first()
-        postings = skew_join(postings, buckets, "signature")
-        postings = postings.where("size <= widest AND max_partner >= smallest")
-        postings = scratch.table(postings, "postings")
+        postings = scratch.table(_in_buckets(postings, buckets), "postings")
         if links and not MAX_PAIRS_PER_MEMBER * members < open_pairs <= open_before / 2:
             return [*links, scratch.table(_verify(_open_pairs(postings), sets, threshold), "links")]
 
@@ -119,6 +173,18 @@ def _spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> l
         )
 
 
+def _postings(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The stored signatures of sets, each set being a component by itself."""
+    postings = scratch.table(prefix_signatures(sets, threshold), "postings")
+    return postings.withColumn("component", F.col("doc_id"))
+
+
+def _in_buckets(postings: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The postings of open buckets, without those whose size suits no member."""
+    joined = skew_join(postings, buckets, "signature")
+    return joined.where("size <= widest AND max_partner >= smallest")
+
+
 def _open_buckets(postings: DataFrame) -> DataFrame:
     """The buckets with members of several components.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cinetally.llm import jaccard_join, queries, shingles
-from cinetally.llm.jaccard_join import find_near_duplicates
+from cinetally.llm.jaccard_join import find_near_duplicates, find_similar_pairs
 from cinetally.llm.prefix_signatures import signatures_of
 from cinetally.llm.shingles import HASH_BITS
 from tests.llm.support import (
@@ -100,6 +100,28 @@ def test_frequent_shingles_and_crowded_buckets_lose_no_link(spark, monkeypatch):
         assert 0.55 <= jaccard == len(one & other) / len(one | other)
 
 
+@pytest.mark.parametrize("count", [0, 90])
+def test_the_whole_join_has_every_link_and_pairs_no_equal_sets(spark, monkeypatch, count):
+    monkeypatch.setattr(jaccard_join, "OUTSIDERS_PER_LANE", 5)
+    copies = [edited(prose(seed % 2, 120), seed, seed % 5) for seed in range(count)]
+    texts = numbered([*ODD_TEXTS * 2, *copies] if count else [])
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}
+    links = {
+        (one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+        for one, other in combinations(sorted(sets), 2)
+        if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]) > 0
+    }
+    class_ids = {
+        key: min((one for one in sets if links.get((one, key)) == 1), default=key) for key in sets
+    }
+    degrees = Counter(doc_id for pair in links for doc_id in pair)
+
+    members, pairs = find_similar_pairs(awkward_docs(spark, texts))
+    assert_rows(members, [(key, len(sets[key]), class_ids[key], degrees[key]) for key in sets])
+    firsts = set(class_ids.values())
+    assert_rows(pairs, [(*pair, jaccard) for pair, jaccard in links.items() if firsts >= set(pair)])
+
+
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     meetings, verify = [], jaccard_join._verify
 
