@@ -84,7 +84,7 @@ def text_counts(text: Column | str, stop_words: Iterable[str] = STOP_WORDS) -> C
             "word_chars": F.length(F.concat_ws("", tokens)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_windows(tokens), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(tokens),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(spellings))),
             "n_lines": F.size(lines),
@@ -117,25 +117,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _windows(tokens: Column) -> Column:
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(
-        firsts,
-        lambda first, at: F.concat_ws(
-            " ", first, *(F.get(tokens, at + step) for step in range(1, REPEAT_WINDOW))
-        ),
-    )
+def _words_in_repeats(tokens: Column) -> Column:
+    """How many words lie in windows that occur more than once.
 
+    Hashes name the suspects, and only those are spelled out and compared. Both steps sort, so a
+    text of n words costs n log n at worst, and one without suspects is never sorted.
+    """
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that occur more than once. Sorting finds those in n log n."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(tokens, start + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(
@@ -143,10 +135,44 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    in_repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(all_differ, 0).otherwise(in_repeats)
+    def in_repeats(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 32).bitwiseOR(at))
+        suspects = _with_twins(placed, lambda entry: F.shiftright(entry, 32))
+        repeats = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(F.sort_array(repeats["start"]), covered))
+
+    return _let(_window_hashes(tokens), in_repeats)
+
+
+def _window_hashes(tokens: Column) -> Column:
+    """For each window, a hash of its first two and its last two words."""
+
+    def of_ends(pairs: Column) -> Column:
+        return _zip_apart(
+            pairs, REPEAT_WINDOW - 2, lambda first, last: first.bitwiseXOR(F.shiftleft(last, 1))
+        )
+
+    return _let(_zip_apart(tokens, 1, lambda word, following: F.xxhash64(word, following)), of_ends)
+
+
+def _zip_apart(items: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item with that `gap` places after it, for as long as there is one."""
+    count = F.greatest(F.size(items) - gap, F.lit(0))
+    return F.zip_with(F.slice(items, 1, count), F.slice(items, 1 + gap, count), combine)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, by which they must sort first, with another one."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(entries), of_sorted)
 
 
 def _is_bullet(line: Column) -> Column:

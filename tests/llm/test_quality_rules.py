@@ -1,5 +1,6 @@
 """Quality rules: the counts against plain Python, each rule at its limit, and the plan."""
 
+import random
 from collections import Counter
 
 from cinetally.llm import queries
@@ -43,6 +44,14 @@ def test_counts_are_those_of_plain_python(spark, small_dir, tmp_path):
     assert_rows(judged.selectExpr(*judged.columns[:7], "kept AND base_failed"), expected)
 
 
+def test_windows_that_hash_alike_are_told_apart_by_their_words(spark):
+    draw = random.Random(3)
+    drawn = (" ".join(draw.choices(["a", "b", "ab"], k=count)) for count in range(120))
+    texts = numbered(["a b X c d a b Y c d", "a b X c d a b Y c d a b X c d", *drawn])
+    judged = judge_quality(plain_docs(spark, texts)).select("doc_id", "n_repeat_words")
+    assert_rows(judged, [(doc_id, base_counts(text)[4]) for doc_id, text in texts.items()])
+
+
 def test_each_rule_passes_at_its_limit_and_fails_beyond(spark):
     def distinct(count, form="w{:03}", separator=" "):
         return separator.join(form.format(number) for number in range(count))
