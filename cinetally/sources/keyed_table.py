@@ -25,7 +25,8 @@ class KeyedTable:
     Every write goes to a new numbered folder and counts only once it is marked as committed, so a
     run that stops halfway leaves the table as it was. A write is a patch with the rows of the keys
     that changed, so what is written grows with the change and not with the table. After
-    `max_patches` patches the next write folds them into a new snapshot.
+    `max_patches` patches the next write folds them into a new snapshot. Each file of a snapshot
+    holds one range of keys, so a lookup of nearby keys reads only the footers of the others.
 
     The rows of a key's latest write stand. With `precedence`, which must name all other columns,
     its greatest row stands instead, and a change can be written without looking at what is stored.
@@ -122,7 +123,11 @@ class KeyedTable:
         return null_safe_join(rows, newest, self._keys, "left").where(is_current)
 
     def _commit(self, rows: DataFrame, write: _Write) -> None:
-        ordered = self._stamped(rows, write.version).sortWithinPartitions(self._keys[0])
+        rows = self._stamped(rows, write.version)
+        if write.kind == _SNAPSHOT:
+            # The task's number breaks ties, so the rows of a hot key run over several files.
+            rows = rows.repartitionByRange(*self._keys, F.spark_partition_id())
+        ordered = rows.sortWithinPartitions(self._keys[0])
         ordered.write.parquet(self._folder(write), mode="overwrite")
         mark_committed(self._spark, self._folder(write))
 

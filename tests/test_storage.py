@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from cinetally.sources.keyed_table import KeyedTable
@@ -61,6 +62,20 @@ def test_a_small_lookup_shuffles_no_unmatched_row(spark, tmp_path, configure):
     assert_rows(found, [(7, "old"), (8, "new")])
 
 
+def test_snapshot_files_hold_ranges_of_keys_and_share_a_hot_one(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_patches=0)
+    key = "if(id % 2 = 0, 500, id % 1000) AS key"
+    rows = spark.range(8_000).selectExpr(key, "string(id) AS value")
+    for write in (table.create, table.upsert):
+        write(rows)
+        paths = (urlparse(name).path for name in table.read().inputFiles())
+        files = sorted(pq.read_table(path)["key"].to_pylist() for path in paths)
+        keys = [key for file in files for key in file]
+        assert len(keys) == 8_000 and keys == sorted(keys)
+        assert max(map(len, files)) < 2_000
+
+
 def test_a_patch_leaves_stored_files_and_earlier_readings_alone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.create(frame(spark, [(1, "a"), (2, "b")], SCHEMA))
