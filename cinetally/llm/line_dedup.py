@@ -1,8 +1,8 @@
 """Remove blocks of lines that the corpus repeats, such as footers, menus and disclaimers.
 
-Texts are cut into chunks after each line at which a rolling hash of the last line hashes has a
-local minimum. A cut depends only on the few lines around it, so a block is cut alike wherever it
-stands, and an inserted line disturbs only its own surroundings.
+Every line opens a chunk and closes one, each just large enough not to recur by chance. So chunks
+overlap, and where one is cut depends only on its own content. A block of at least that size is
+covered by the chunks within it, and is therefore found whole wherever it stands.
 
 Chunks meet by fingerprint first. Only those whose fingerprint recurs are compared by their bytes.
 """
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.llm.arrays import GOLDEN, Batches, Texts, hash_spans, scramble, text_slices
+from cinetally.llm.arrays import Batches, Texts, hash_spans, text_slices
 from cinetally.llm.corpus import documents_by_id, texts
 from cinetally.llm.spans import remove_spans, with_lists
 from cinetally.operators.joins import skew_join
@@ -20,27 +20,24 @@ from cinetally.sources.scratch import Scratch, materialize
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2, min_bytes: int = 32
+    docs: DataFrame, *, min_lines: int = 2, min_bytes: int = 32
 ) -> DataFrame:
-    """Each document without the chunks that also stand earlier, in it or under a smaller id.
+    """Each document without the line blocks that also start earlier, in it or under a smaller id.
 
-    The rolling hash covers `window` lines, and a cut needs a hash below those of `radius` lines on
-    either side, which gives chunks of 2 × `radius` + 1 lines on average. Blank lines belong to the
-    line before them. Chunks of fewer than `min_lines` lines or `min_bytes` bytes always stay, since
-    they recur by chance. White space after a chunk is not compared, but goes with it.
+    Blank lines belong to the line before them. Blocks of fewer than `min_lines` lines or
+    `min_bytes` bytes don't count, since they recur by chance. White space after a block is not
+    compared, but goes with it.
 
     Returns `doc_id`, the remaining `text`, the removed byte `spans`, `n_bytes` and `n_removed`.
     A null text is empty, and repeated rows are one document.
     """
-    if min(window, radius, min_lines) < 1:
-        raise ValueError("window, radius and min_lines must be at least 1")
+    if min_lines < 1:
+        raise ValueError("min_lines must be at least 1")
 
     def cut_chunks(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             content = Texts.of(batch["text"])
-            starts, stops, ends, line_counts = _chunks(content, window, radius)
-            is_large = (line_counts >= min_lines) & (stops - starts >= min_bytes)
-            starts, stops, ends = starts[is_large], stops[is_large], ends[is_large]
+            starts, stops, ends = _chunks(content, min_lines, min_bytes)
             owners = content.owners(starts)
             yield pa.record_batch(
                 {
@@ -70,39 +67,33 @@ def remove_repeated_chunks(
         .select("doc_id", "suspects", F.col("text").cast("binary").alias("bytes"))
         .select("doc_id", "bytes", F.inline("suspects"))
         .groupBy(F.expr("substring(bytes, start + 1, compared)"))
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
         .select("first.*")
     )
     places = suspects.select("doc_id", F.inline("suspects"))
-    repeats = places.join(originals, ["doc_id", "start"], "left_anti")
+    repeats = places.join(originals, ["doc_id", "start", "end"], "left_anti")
     cleaned = remove_spans(docs, repeats)
     text = F.col("kept").cast("string").alias("text")
     return cleaned.select("doc_id", text, "spans", "n_bytes", "n_removed")
 
 
-def _chunks(content: Texts, window: int, radius: int) -> tuple[np.ndarray, ...]:
-    """Each chunk's start, its end without and with trailing white space, and its lines."""
+def _chunks(content: Texts, min_lines: int, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Each chunk's start, ascending, and its end without and with trailing white space."""
     starts, stops = _lines(content)
-    owners = content.owners(starts)
-    line_hashes = hash_spans(content.data, starts, stops)
-
-    rolling = line_hashes.copy()
-    for _ in range(window - 1):
-        rolling[1:] = line_hashes[1:] + rolling[:-1] * GOLDEN * (owners[1:] == owners[:-1])
-    rolling = scramble(rolling)
-    closes = np.ones(len(starts), bool)
-    for step in range(1, radius + 1):
-        same_text = owners[step:] == owners[:-step]
-        closes[:step] = False
-        closes[step:] &= same_text & (rolling[step:] < rolling[:-step])
-        closes[:-step] &= ~same_text | (rolling[:-step] < rolling[step:])
-    closes |= np.diff(owners, append=-1) != 0
-
-    lasts = np.flatnonzero(closes)
-    line_counts = np.diff(lasts, prepend=-1)
-    next_starts = np.append(starts, len(content.data))[lasts + 1]
-    ends = np.minimum(next_starts, content.bounds[owners[lasts] + 1])
-    return starts[lasts + 1 - line_counts], stops[lasts], ends, line_counts
+    owners, lines = content.owners(starts), np.arange(len(starts))
+    ends = np.minimum(np.append(starts, len(content.data))[1:], content.bounds[owners + 1])
+
+    ahead = np.maximum(lines + min_lines - 1, np.searchsorted(stops, starts + min_bytes))
+    # Short lines at the end of a block lie only in chunks that reach back from them.
+    back = np.searchsorted(starts, stops - min_bytes, "right") - 1
+    back = np.minimum(lines - min_lines + 1, back)
+    is_new = (back >= 0) & (ahead[back.clip(0)] != lines)
+    fits = ahead < len(lines)
+    firsts, lasts = np.r_[lines[fits], back[is_new]], np.r_[ahead[fits], lines[is_new]]
+
+    order = np.argsort(firsts, kind="stable")
+    order = order[owners[firsts[order]] == owners[lasts[order]]]
+    return starts[firsts[order]], stops[lasts[order]], ends[lasts[order]]
 
 
 def _lines(content: Texts) -> tuple[np.ndarray, np.ndarray]:

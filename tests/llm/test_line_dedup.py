@@ -1,12 +1,12 @@
-"""Removal of repeated line chunks, against a version that compares all chunks directly."""
+"""Removal of repeated line chunks, against a version that follows every two equal lines."""
 
+import random
 import re
+from collections import defaultdict
 
-import numpy as np
 import pytest
 
 from cinetally.llm import line_dedup
-from cinetally.llm.arrays import GOLDEN, hash_spans, scramble
 from cinetally.llm.line_dedup import remove_repeated_chunks
 from tests.llm.support import ODD_TEXTS, awkward_docs, numbered, plain_docs, prose
 from tests.support import assert_rows
@@ -14,45 +14,60 @@ from tests.support import assert_rows
 FOOTER = prose("footer", 30 * 12)
 
 
-def chunks_of(data, window, radius):
-    """The start, end and number of lines of each chunk of a text's bytes."""
-    lines = [line for line in re.finditer(rb"[^\n]+", data) if line[0].strip()]
-    spans = np.array([(line.start(), line.start() + len(line[0].rstrip())) for line in lines], int)
-    hashes = hash_spans(np.frombuffer(data, np.uint8), *spans.reshape(-1, 2).T).tolist()
-    sums = [
-        sum(value * int(GOLDEN) ** age for age, value in enumerate(hashes[at::-1][:window])) % 2**64
-        for at in range(len(lines))
-    ]
-    rolling, first = scramble(np.array(sums, np.uint64)).tolist(), 0
-    for at, value in enumerate(rolling):
-        around = rolling[at - radius : at] + rolling[at + 1 : at + 1 + radius]
-        is_last = at + 1 == len(lines)
-        if is_last or (at >= radius and value < min(around)):
-            end = len(data) if is_last else lines[at + 1].start()
-            yield lines[first].start(), end, at + 1 - first
-            first = at + 1
-
-
-def cleaned_texts(texts, window, radius):
-    seen = set()
+def common_block(lines, others):
+    """The leading lines that two lists share. White space after the last one may differ."""
+    block = []
+    for line, other in zip(lines, others):
+        if line.rstrip() == other.rstrip():
+            block.append(line)
+        if line != other:
+            break
+    return block
+
+
+def cleaned_texts(texts, min_lines=2, min_bytes=32):
+    seen = defaultdict(list)
     for doc_id in sorted(texts):
-        data, kept, position = (texts[doc_id] or "").encode(), b"", 0
-        for start, end, lines in chunks_of(data, window, radius):
-            chunk = data[start:end].rstrip()
-            if lines >= 2 and len(chunk) >= 32 and chunk in seen:
-                kept, position = kept + data[position:start], end
-            seen.add(chunk)
-        kept += data[position:]
+        data, removed = (texts[doc_id] or "").encode(), set()
+        starts = [line.start() for line in re.finditer(rb"[^\n]+", data) if line[0].strip()]
+        lead, *lines = (data[start:end] for start, end in zip([0, *starts], [*starts, len(data)]))
+        for at, line in enumerate(lines):
+            for others, place in seen[line.rstrip()]:
+                block = common_block(lines[at:], others[place:])
+                if len(block) >= min_lines and len(b"".join(block).rstrip()) >= min_bytes:
+                    removed.update(range(at, at + len(block)))
+            seen[line.rstrip()].append((lines, at))
+        kept = lead + b"".join(line for at, line in enumerate(lines) if at not in removed)
         yield doc_id, kept.decode(), len(data), len(data) - len(kept)
 
 
-@pytest.mark.parametrize(("window", "radius"), [(2, 1), (3, 2)])
-def test_later_chunks_go_and_first_ones_stay(spark, window, radius):
+@pytest.mark.parametrize(("min_lines", "min_bytes"), [(2, 32), (3, 50), (1, 0)])
+def test_later_chunks_go_and_first_ones_stay(spark, min_lines, min_bytes):
     framed = [f"{prose(n, 5 * n)}\n{FOOTER}\n{prose(-n, 3 * n)}" for n in range(12)]
     others = [FOOTER, f"\n \n{FOOTER}\n\n" * 3, FOOTER.replace("\n", "\r\n\n")]
-    texts = numbered([*ODD_TEXTS * 2, *framed, *others, prose(0, 20_000) * 2])
-    cleaned = remove_repeated_chunks(awkward_docs(spark, texts), window, radius)
-    assert_rows(cleaned.drop("spans"), cleaned_texts(texts, window, radius))
+    lines = ["a\n", "bb\n", "bb \n\n", "Menu bar\n", *(f"{prose(n, n)}\n" for n in range(1, 7))]
+    mixed = ["".join(random.Random(n).choices(lines, k=n % 15)) for n in range(150)]
+    texts = numbered([*ODD_TEXTS * 2, *framed, *others, *mixed, prose(0, 20_000) * 2])
+    docs = awkward_docs(spark, texts)
+    cleaned = remove_repeated_chunks(docs, min_lines=min_lines, min_bytes=min_bytes)
+    assert_rows(cleaned.drop("spans"), cleaned_texts(texts, min_lines, min_bytes))
+
+
+def test_short_blocks_go_whole_wherever_they_stand(spark):
+    blocks = [prose(f"block {n}", 12 * (2 + n % 5)) for n in range(25)]
+    blocks.append(f"Top\nUp\n{prose('menu', 12)}\nHome\nHelp\nFAQ")
+    texts, expected = {}, {}
+    for block in blocks:
+        for copy, counts in enumerate([(2, 2), (0, 3), (3, 3), (1, 1), (3, 0)]):
+            doc_id = len(texts)
+            before, after = (
+                "".join(prose(f"{doc_id} {side} {n}", 12) + "\n" for n in range(count))
+                for side, count in enumerate(counts)
+            )
+            texts[doc_id] = f"{before}{block}\n{after}"
+            expected[doc_id] = before + after if copy else texts[doc_id]
+    cleaned = remove_repeated_chunks(plain_docs(spark, texts))
+    assert_rows(cleaned["doc_id", "text"], expected.items())
 
 
 def test_a_shifted_block_is_found_and_a_single_common_line_is_not(spark):
@@ -72,4 +87,4 @@ def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "hash_spans", lambda data, starts, ends: 0 * starts)
     texts = {1: FOOTER, 2: prose(2, 300), 3: FOOTER}
     cleaned = remove_repeated_chunks(plain_docs(spark, texts))
-    assert_rows(cleaned.drop("spans"), cleaned_texts(texts, 2, 1))
+    assert_rows(cleaned.drop("spans"), cleaned_texts(texts))
