@@ -26,7 +26,8 @@ def remove_repeated_chunks(
 
     Blank lines belong to the line before them. Blocks of fewer than `min_lines` lines or
     `min_bytes` bytes don't count, since they recur by chance. White space after a block is not
-    compared, but goes with it.
+    compared, but goes with it. A block may overlap its earlier copy, so of a long run of identical
+    lines only the first stays.
 
     Returns `doc_id`, the remaining `text`, the removed byte `spans`, `n_bytes` and `n_removed`.
     A null text is empty, and repeated rows are one document.

@@ -70,6 +70,13 @@ def test_short_blocks_go_whole_wherever_they_stand(spark):
     assert_rows(cleaned["doc_id", "text"], expected.items())
 
 
+def test_a_run_of_identical_lines_keeps_only_the_first(spark):
+    before, line, after = (prose(part, 12) + "\n" for part in ("before", "run", "after"))
+    texts = {1: line * 200, 2: before + "ok\n" * 200 + after}
+    cleaned = remove_repeated_chunks(plain_docs(spark, texts))
+    assert_rows(cleaned["doc_id", "text"], [(1, line), (2, f"{before}ok\n{after}")])
+
+
 def test_a_shifted_block_is_found_and_a_single_common_line_is_not(spark):
     own = {n: prose(n, 12 * n) for n in range(1, 9)}
     texts = {n: f"{text}\n{FOOTER}" for n, text in own.items()}
