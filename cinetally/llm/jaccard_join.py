@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.corpus import documents_by_id, texts
+from cinetally.llm.link_counts import links_per_document
 from cinetally.llm.prefix_signatures import prefix_signatures
 from cinetally.llm.shingles import shingle_sets
 from cinetally.operators.graphs import connected_components
@@ -54,13 +55,18 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
 
 
-def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> NearDuplicates:
+def find_near_duplicates(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> NearDuplicates:
     """The components that similar documents form.
 
     A document's set is its distinct shingles of `words` words, with A-Z in lower case, or its whole
     sequence of words if that is shorter. Two documents link if intersection over union is at least
     `threshold`, compared exactly. The component's id is the smallest that links can reach.
 
+    With `count_links`, the groups also hold `n_links`, the number of other documents that each one
+    links with. That compares all distinct sets within a component.
+
     A null or blank text has an empty set and links with nothing. Repeated rows are one document.
     """
     spark, exact = docs.sparkSession, _exact_threshold(words, threshold)
@@ -80,6 +86,9 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
             F.coalesce("smallest", "doc_id").alias("component_id"),
             F.coalesce("members", F.lit(1)).alias("component_size"),
         )
+        if count_links:
+            counts = links_per_document(distinct_sets, copies, members, exact, scratch)
+            groups = groups.join(counts, "doc_id", "left").fillna(0, "n_links")
         links = links.toDF("doc_id", "other_id", "jaccard")
         return NearDuplicates(materialize(groups, "groups"), links)
 

@@ -90,8 +90,12 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or in a chain."""
-    return find_near_duplicates(read_documents(spark, data_dir), words=4, threshold=0.85).groups
+    """Group the documents that share 85% of their four-word shingles, directly or in a chain.
+
+    Each document also gets the number of those with which it does so directly.
+    """
+    docs = read_documents(spark, data_dir)
+    return find_near_duplicates(docs, words=4, threshold=0.85, count_links=True).groups
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

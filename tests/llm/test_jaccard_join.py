@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinetally.llm import jaccard_join, queries, shingles
+from cinetally.llm import jaccard_join, link_counts, queries, shingles
 from cinetally.llm.jaccard_join import find_near_duplicates, find_similar_pairs
 from cinetally.llm.prefix_signatures import signatures_of
 from cinetally.llm.shingles import HASH_BITS
@@ -71,6 +71,17 @@ def test_one_frequent_token_does_not_bring_sets_together():
     assert not one.keys() & other.keys()
 
 
+def expected_degrees(texts, words, percent):
+    sets = {doc_id: shingles_of(text, words) for doc_id, text in texts.items()}
+    degrees = dict.fromkeys(sets, 0)
+    for one, other in combinations(sets, 2):
+        both = len(sets[one] & sets[other])
+        if 100 * both >= percent * (len(sets[one]) + len(sets[other]) - both) > 0:
+            degrees[one] += 1
+            degrees[other] += 1
+    return degrees
+
+
 def test_query_finds_the_components_of_all_pairs(spark, small_dir, tmp_path):
     tokens = [f"w{number}" for number in range(400)]
     planted = [
@@ -83,7 +94,8 @@ def test_query_finds_the_components_of_all_pairs(spark, small_dir, tmp_path):
     stored = stored_column(small_dir, "documents", "text").values()
     texts = numbered([*ODD_TEXTS * 2, *planted, *stored])
     groups = queries.near_duplicate_groups(spark, write_corpus(tmp_path, texts))
-    assert_rows(groups, expected_groups(texts, 4, 85))
+    degrees = expected_degrees(texts, 4, 85)
+    assert_rows(groups, [(*row, degrees[row[0]]) for row in expected_groups(texts, 4, 85)])
 
 
 def test_frequent_shingles_and_crowded_buckets_lose_no_link(spark, monkeypatch):
@@ -122,6 +134,18 @@ def test_the_whole_join_has_every_link_and_pairs_no_equal_sets(spark, monkeypatc
     assert_rows(pairs, [(*pair, jaccard) for pair, jaccard in links.items() if firsts >= set(pair)])
 
 
+@pytest.mark.parametrize("sets_per_block", [4, link_counts.SETS_PER_BLOCK])
+def test_the_groups_count_every_link(spark, tmp_path, monkeypatch, sets_per_block):
+    monkeypatch.setattr(link_counts, "SETS_PER_BLOCK", sets_per_block)
+    copies = [edited(prose(seed % 2, 120), seed, seed % 5) for seed in range(90)]
+    chain = [" ".join(prose("chain", 400).split()[at : at + 200]) for at in range(0, 200, 8)]
+    long = prose("long", 24_000).split()
+    shifted = [" ".join(long[at : at + 19_000]) for at in range(0, 5_000, 700)]
+    texts = numbered([*ODD_TEXTS * 2, *copies, *copies[:9], *chain, *shifted])
+    groups = queries.near_duplicate_groups(spark, write_corpus(tmp_path, texts))
+    assert_rows(groups["doc_id", "n_links"], expected_degrees(texts, 4, 85).items())
+
+
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     meetings, verify = [], jaccard_join._verify
 
