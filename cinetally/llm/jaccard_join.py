@@ -4,6 +4,7 @@ Documents meet in the buckets of their prefix signatures, and every link is veri
 sets. A pair that is connected already needs no link of its own. So a bucket's members are first
 compared with one pivot, and in the end only pairs from different components are formed. A large
 group of copies thus costs about one comparison per member, and no candidate is ever dropped.
+Copies too heavily edited to link with a pivot are compared with their group in tiles (`crowds`).
 
 Where every link is wanted, and not just the groups, `find_similar_pairs` verifies all that meet.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.corpus import documents_by_id, texts
+from cinetally.llm.crowds import find_crowds, links_in_crowds
 from cinetally.llm.link_counts import links_per_document
 from cinetally.llm.prefix_signatures import prefix_signatures
 from cinetally.llm.shingles import shingle_sets
@@ -30,6 +32,9 @@ MAX_PAIRS_PER_MEMBER = 16
 # The pairs of one bucket are formed in lanes, each for about this many of its outsiders.
 OUTSIDERS_PER_LANE = 64
 
+# Up to this many open pairs are simply verified, which is cheaper than looking for crowds.
+FEW_PAIRS = 20_000
+
 
 class NearDuplicates(NamedTuple):
     """The outcome of a join, as two stored tables.
@@ -167,7 +172,7 @@ def _spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> l
         ).first()
         postings = scratch.table(_in_buckets(postings, buckets), "postings")
         if links and not MAX_PAIRS_PER_MEMBER * members < open_pairs <= open_before / 2:
-            return [*links, scratch.table(_verify(_open_pairs(postings), sets, threshold), "links")]
+            return [*links, *_remaining_links(postings, open_pairs, sets, threshold, scratch)]
 
         with_pivots = postings.select(_member().alias("one"), F.col("pivot").alias("other"))
         links.append(scratch.table(_verify(with_pivots, sets, threshold), "links"))
@@ -182,6 +187,19 @@ def _spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> l
         )
 
 
+def _remaining_links(
+    postings: DataFrame, open_pairs: float, sets: DataFrame, threshold: Fraction, scratch: Scratch
+) -> list[DataFrame]:
+    """The links that no pivot revealed: those of crowds from tiles, all others pair by pair."""
+    links = []
+    if open_pairs > FEW_PAIRS:
+        crowds = find_crowds(postings, MAX_PAIRS_PER_MEMBER, scratch)
+        if not crowds.isEmpty():
+            links.append(scratch.table(links_in_crowds(crowds, sets, threshold), "links"))
+            postings = skew_join(postings, crowds.select("main").distinct(), "main", "left_anti")
+    return [*links, scratch.table(_verify(_open_pairs(postings), sets, threshold), "links")]
+
+
 def _postings(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The stored signatures of sets, each set being a component by itself."""
     postings = scratch.table(prefix_signatures(sets, threshold), "postings")
@@ -210,7 +228,7 @@ def _open_buckets(postings: DataFrame) -> DataFrame:
     buckets = parts.groupBy("signature").agg(
         F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.max_by("component", "members").alias("main"),
+        F.max(F.struct("members", "component"))["component"].alias("main"),
         F.min("smallest").alias("smallest"),
         F.max("widest").alias("widest"),
         F.max("best")["member"].alias("pivot"),

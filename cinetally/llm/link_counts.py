@@ -74,7 +74,7 @@ def _links_in_tile(tile: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
     """For each set, the weight of the similar ones in the opposite block, which may be its own."""
     sizes, weights, blocks = (tile[name].to_numpy() for name in ("size", "weight", "block"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    overlaps = _overlaps(tile["tokens"], left, right)
+    overlaps = shared_tokens(tile["tokens"], left, right)
     unions = sizes[left, None] + sizes[right] - overlaps
     is_link = overlaps * threshold.denominator >= unions * threshold.numerator
     is_link &= left[:, None] != right
@@ -83,7 +83,7 @@ def _links_in_tile(tile: pa.RecordBatch, threshold: Fraction) -> np.ndarray:
     return counts
 
 
-def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def shared_tokens(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many tokens each of the `left` sets shares with each other one of the `right` sets."""
     tokens = sets.flatten().to_numpy()
     order = np.argsort(tokens)

@@ -159,3 +159,24 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     groups = find_near_duplicates(plain_docs(spark, texts)).groups
     assert_rows(groups.groupBy("component_id", "component_size").count(), [(0, 5_000, 5_000)])
     assert sum(meetings) < 10 * len(texts)
+
+
+def test_copies_that_miss_the_pivot_are_compared_in_tiles(spark, monkeypatch):
+    meetings, verify = [], jaccard_join._verify
+
+    def count_and_verify(rows, *rest):
+        meetings.append(rows.count())
+        return verify(rows, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
+    monkeypatch.setattr(link_counts, "SETS_PER_BLOCK", 40)
+    # Corrupted copies of one text, made up for the test.
+    draw = random.Random(3)
+    changes = [draw.sample(range(40), min(copy, draw.randint(3, 9))) for copy in range(400)]
+    texts = numbered([" ".join(f"w{at}{at in places}" for at in range(50)) for places in changes])
+    groups, links = find_near_duplicates(plain_docs(spark, texts), words=1)
+    assert_rows(groups, expected_groups(texts, 1, 80))
+    assert meetings[-1] < 10 * len(texts)
+    for *ids, jaccard in links.collect():
+        one, other = (shingles_of(texts[doc_id], 1) for doc_id in ids)
+        assert 0.8 <= jaccard == len(one & other) / len(one | other)
