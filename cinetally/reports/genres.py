@@ -1,17 +1,14 @@
 """Reports by genre. A vote counts once in each genre of its movie."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.ratings import (
-    is_like,
-    is_vote,
-    mean_vote,
-    rating_statistics,
-    summed_vote_totals,
-)
+from cinetally.functions.ratings import is_like, is_vote, mean_vote, summed_vote_totals, vote_totals
 from cinetally.operators.joins import skew_join
 from cinetally.operators.ranking import top_k
+from cinetally.operators.shares import Shares
 from cinetally.plans.views import movie_genres, votes_by
 from cinetally.reports.movies import best_rated
 from cinetally.schemas import OCCUPATIONS
@@ -20,16 +17,18 @@ from cinetally.sources.scratch import materialize
 
 def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies, votes, distinct voters and rating statistics of every genre, even an unrated one."""
-    genres = movie_genres(movies)
-    sizes = genres.groupBy("genre").agg(F.count("*").alias("movie_count"))
+    sizes = movie_genres(movies).groupBy("genre").agg(F.count("*").alias("movie_count"))
+    totals = [*vote_totals(), F.max("rating").alias("highest"), F.min("rating").alias("lowest")]
     reception = (
-        skew_join(ratings.where(is_vote()), genres, "movieid")
+        _by_user_and_genre(ratings.where(is_vote()), movies, lambda groups: groups.agg(*totals))
         .groupBy("genre")
         .agg(
-            F.count("*").alias("vote_count"),
-            F.count_distinct("userid").alias("user_count"),
-            *rating_statistics(),
+            *summed_vote_totals(),
+            F.count("userid").alias("user_count"),
+            F.max("highest").alias("max_rating"),
+            F.min("lowest").alias("min_rating"),
         )
+        .select("genre", "vote_count", "user_count", "max_rating", "min_rating", mean_vote())
     )
     return sizes.join(reception, "genre", "left").fillna(0, ["vote_count", "user_count"])
 
@@ -78,3 +77,16 @@ def occupation_affinity(ratings: DataFrame, movies: DataFrame, profiles: DataFra
     return cells.join(F.broadcast(occupations), "occupation").select(
         "occupation", "genre", "vote_count", mean_vote(), lift.alias("lift")
     )
+
+
+def _by_user_and_genre(
+    votes: DataFrame, movies: DataFrame, summarize: Callable[[GroupedData], DataFrame]
+) -> DataFrame:
+    """Summarize the votes of each user and genre, in tasks that get a fixed number of votes."""
+
+    def summarize_share(share: DataFrame) -> DataFrame:
+        return summarize(share.withColumn("genre", F.explode("genres")).groupBy("userid", "genre"))
+
+    genres = movie_genres(movies).groupBy("movieid").agg(F.collect_list("genre").alias("genres"))
+    shares = Shares(votes, "userid")
+    return shares.apply(summarize_share, skew_join(votes, shares.lookup(genres), "movieid"))
