@@ -43,19 +43,18 @@ def top_movies_per_genre(
 
 def top_genres_per_user(ratings: DataFrame, movies: DataFrame, size: int = 3) -> DataFrame:
     """The genres in which each user gave the most likes; ties go to the higher mean."""
-    votes = ratings.where(is_vote() & F.col("userid").isNotNull())
-    tastes = (
-        skew_join(votes, movie_genres(movies), "movieid")
-        .groupBy("userid", "genre")
-        .agg(
+
+    def favorites(groups: GroupedData) -> DataFrame:
+        tastes = groups.agg(
             F.count_if(is_like()).alias("liked_count"),
             F.count("*").alias("vote_count"),
             F.avg("rating").alias("avg_rating"),
         )
-        .where(F.col("liked_count") > 0)
-    )
-    order = [F.desc("liked_count"), F.desc("avg_rating"), "genre"]
-    return top_k(tastes, ["userid"], order, size).select(
+        order = [F.desc("liked_count"), F.desc("avg_rating"), "genre"]
+        return top_k(tastes.where(F.col("liked_count") > 0), ["userid"], order, size)
+
+    votes = ratings.where(is_vote() & F.col("userid").isNotNull())
+    return _by_user_and_genre(votes, movies, favorites).select(
         "userid", "rank", "genre", "liked_count", "vote_count", "avg_rating"
     )
 
