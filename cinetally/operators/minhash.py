@@ -4,10 +4,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators import parcels
 from cinetally.operators.baskets import partner_lists
 from cinetally.operators.joins import skew_join, spread, stack
 from cinetally.operators.ranking import number_rows
@@ -20,6 +22,9 @@ MIN_HASHES_PER_BAND = 4
 # A set with more items than this is hashed in several tasks.
 ITEMS_PER_SLICE = 10_000
 
+# A task looks for shared buckets among about this many at a time.
+BUCKETS_PER_SHARD = 1_000_000
+
 # A bucket with more sets than this is a crowd, which is broken up before its sets are paired.
 CROWD = 100
 
@@ -86,7 +91,9 @@ def _candidates(
     links: DataFrame, sets: DataFrame, threshold: float, bands: int, hashes: int
 ) -> DataFrame:
     """Pairs of sets that agree in all hashes of some band, and whose sizes allow a match."""
-    buckets = materialize(_buckets(skew_join(links, sets, "owner"), bands, hashes), "buckets")
+    shards = sets.count() * bands // BUCKETS_PER_SHARD + 1
+    buckets = _buckets(skew_join(links, sets, "owner"), bands, hashes, shards)
+    buckets = materialize(buckets, "buckets")
     occupants = materialize(_with_company(buckets), "occupants")
     crowds = occupants.where(F.col("count") > CROWD)
     if not crowds.isEmpty():
@@ -134,30 +141,66 @@ def _break_up(crowds: DataFrame, links: DataFrame, threshold: float) -> DataFram
     return stack([whole, skew_join(parts, better_whole, "crowd", "left_anti")])
 
 
-def _buckets(links: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One `bucket` per owner and band: a digest of the least values of the band's hashes."""
+def _buckets(links: DataFrame, bands: int, hashes: int, shards: int) -> DataFrame:
+    """Each owner's `bucket` in every band where it isn't alone: a digest of its least hashes.
+
+    Nearly all buckets have one owner. So they travel in parcels, and only shared ones become rows.
+    """
     minima = [f"least_{index}" for index in range(hashes)]
+    # Multiplying by an odd number permutes the 64-bit values, which are random already.
+    multipliers = np.random.default_rng(0).integers(2**62, size=(hashes, bands)) * 2 + 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Multiplying by an odd number permutes the 64-bit values, which are random already.
-        multipliers = np.random.default_rng(0).integers(2**62, size=(hashes, bands, 1)) * 2 + 1
-        for batch in batches:
-            owner, size, value = (column.to_numpy() for column in batch.columns)
-            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            keys = [np.tile(owner[starts], bands), np.tile(size[starts], bands)]
+        for batch in filter(len, batches):
+            value, lengths = batch["values"].flatten().to_numpy(), batch["values"].value_lengths()
+            starts = np.cumsum(lengths) - lengths.to_numpy()
+            keys = [np.tile(batch[name].to_numpy(), bands) for name in ("owner", "size")]
             band = np.repeat(np.arange(bands), len(starts))
-            least = [np.minimum.reduceat(of * value, starts, axis=1).ravel() for of in multipliers]
+            least = [
+                np.concatenate([np.minimum.reduceat(factor * value, starts) for factor in of_hash])
+                for of_hash in multipliers
+            ]
             yield pa.record_batch([*keys, band, *least], names=["owner", "size", "band", *minima])
 
-    values = links.select("owner", "size", F.xxhash64("item").alias("value"))
-    part = F.pmod("value", F.ceil(F.col("size") / ITEMS_PER_SLICE))
-    return (
-        spread(values, "owner", part)
-        .sortWithinPartitions("owner")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, size, bucket, *least = (column.to_numpy() for column in batch.columns)
+            for values in least:
+                bucket = pd.util.hash_array(bucket + values).view(np.int64)
+            # One owner per batch tells a bucket's shard of it, so a crowd overloads no shard.
+            is_later, has_company = (pd.Index(bucket).duplicated(keep) for keep in ("first", False))
+            addresses = np.where(is_later, np.arange(len(bucket)), bucket) % shards
+            yield parcels.as_batch(
+                {
+                    shard: parcels.pack(owner[at], size[at], bucket[at], has_company[at])
+                    for shard, at in parcels.rows_by_value(addresses)
+                }
+            )
+
+    def keep_shared(shard: pa.Table) -> pa.Table:
+        owner, size, bucket, has_company = parcels.unpack(shard["parcel"].to_pylist())
+        rows = pa.table({"owner": owner, "size": size, "bucket": bucket})
+        return rows.filter(has_company | pd.Index(bucket).duplicated(False))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_SLICE))
+        parts = spread(rows.withColumn("part", part), "owner", "part", at_least=shards // 4)
+        values = F.collect_list(F.xxhash64("item")).alias("values")
+        return parts.groupBy("owner", "part", "size").agg(values)
+
+    is_large = F.col("size") > ITEMS_PER_SLICE
+    small = sliced(links.where(~is_large)).mapInArrow(lambda sets: deal(sign(sets)), parcels.SCHEMA)
+    large = (
+        sliced(links.where(is_large))
         .mapInArrow(sign, ", ".join(f"{name} long" for name in ["owner", "size", "band", *minima]))
         .groupBy("owner", "size", "band")
-        .agg(F.xxhash64("band", *map(F.min, minima)).alias("bucket"))
-        .drop("band")
+        .agg(*(F.min(name).alias(name) for name in minima))
+        .mapInArrow(deal, parcels.SCHEMA)
+    )
+    return (
+        spread(stack([small, large]), "address", at_least=shards // 4)
+        .groupBy("address")
+        .applyInArrow(keep_shared, "owner long, size long, bucket long")
     )
 
 

@@ -2,10 +2,19 @@
 
 import numpy as np
 
-from cinetally.operators import parcels
+from cinetally.operators import minhash, parcels
+from tests.support import assert_rows
 
 
 def test_parcels_keep_every_bit():
     columns = [np.array([-(2**63), 0, 2**63 - 1]), np.float32([1.1]), np.zeros(0, bool)]
     for column, twice in zip(columns, parcels.unpack([parcels.pack(*columns)] * 2), strict=True):
         np.testing.assert_array_equal(twice, np.tile(column, 2), strict=True)
+
+
+def test_only_shared_buckets_become_rows_however_a_set_is_sliced(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "ITEMS_PER_SLICE", 10)
+    strangers = spark.range(3_000).selectExpr("id div 10 AS owner", "id AS item", "10L AS size")
+    sliced_twin = spark.range(10).selectExpr("-1L AS owner", "id AS item", "40L AS size")
+    buckets = minhash._buckets(strangers.union(sliced_twin), bands=7, hashes=4, shards=3)
+    assert_rows(buckets.groupBy("owner").count(), [(-1, 7), (0, 7)])
