@@ -18,7 +18,7 @@ def similar_movies(ratings: DataFrame, size: int = 10, min_common_raters: int =
     votes = materialize(latest, "votes")
     norms = votes.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     cosine = F.col("product") / (F.col("norm") * F.col("other_norm"))
-    pairs = _with_both_ends(frequent_pairs(votes, min_common_raters), norms).select(
+    pairs = frequent_pairs(votes, min_common_raters, norms).select(
         F.col("item").alias("movieid"),
         F.col("other").alias("similar_movieid"),
         F.col("shared").alias("common_raters"),
@@ -43,7 +43,7 @@ def also_liked_rules(
     all_fans = likes.agg(F.count_distinct("owner")).scalar()
     confidence = F.col("shared") / F.col("fans")
     return (
-        _with_both_ends(frequent_pairs(likes, min_fans), fans)
+        frequent_pairs(likes, min_fans, fans)
         .where(confidence >= min_confidence)
         .select(
             F.col("item").alias("movieid"),
@@ -73,10 +73,3 @@ def recommend_from_favorites(ratings: DataFrame, size: int = 5, neighbours: int
     )
     best = top_k(candidates, ["userid"], [F.desc("score"), "movieid"], size)
     return best.select("userid", "rank", "movieid", "score")
-
-
-def _with_both_ends(pairs: DataFrame, figures: DataFrame) -> DataFrame:
-    """Join a figure per item to a pair's item as it is, and to its other as `other_<figure>`."""
-    _, figure = figures.columns
-    with_first = skew_join(pairs, figures, "item")
-    return skew_join(with_first, figures.toDF("other", f"other_{figure}"), "other")

@@ -9,21 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import skew_join, spread
+from cinetally.operators.joins import broadcast_if_small, skew_join, spread
+from cinetally.sources.scratch import materialize
 
 BASKET_SIZE = 256
 
 _PLACES = 2**31
 
 
+def large_owners(links: DataFrame) -> DataFrame:
+    """The stored owners who need several `baskets`. Where they are few, a join moves no link."""
+    counts = materialize(_basket_counts(links), "baskets")
+    return broadcast_if_small(counts, counts.count())
+
+
 def partner_lists(
-    links: DataFrame, carry: Sequence[str] = (), both_ways: bool = False
+    links: DataFrame,
+    carry: Sequence[str] = (),
+    both_ways: bool = False,
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """Each of the distinct (owner, item) links with arrays `other_item` of its owner's items.
 
     An array holds at most about `BASKET_SIZE` items, and every column in `carry` gets a parallel
     array `other_<column>`. Of two items, one lists the other, and it is the same one for all
-    owners. With `both_ways` each lists the other, and also itself.
+    owners. With `both_ways` each lists the other, and also itself. `large` may give the
+    `large_owners` of a table that holds these links, which spares counting them.
     """
     index, lows, size = F.col("index"), F.col("lows"), F.size("other_item")
     within_basket, is_low = lows == size, index < lows
@@ -31,7 +42,7 @@ def partner_lists(
     end = F.when(is_low, size).otherwise(lows if both_ways else 0)
     lists = {f"other_{name}": F.col("entries")[name] for name in ("item", *carry)}
     return (
-        _tiles(links)
+        _tiles(links, _basket_counts(links) if large is None else large)
         .withColumns(lists)
         .select("*", F.posexplode("entries").alias("index", "entry"))
         .where(start < end)
@@ -44,17 +55,21 @@ def partner_lists(
     )
 
 
-def _tiles(links: DataFrame) -> DataFrame:
+def _basket_counts(links: DataFrame) -> DataFrame:
+    counts = links.groupBy("owner").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("baskets"))
+    return counts.where("baskets > 1")
+
+
+def _tiles(links: DataFrame, large: DataFrame) -> DataFrame:
     """The `entries` of each basket, and of each two baskets, of an owner.
 
     Items get a pseudo-random place that is the same for all owners, and an owner's baskets hold
     consecutive ranges of places. So the first `lows` entries of a tile are its lower basket.
     """
-    counts = links.groupBy("owner").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("baskets"))
     place, baskets = F.pmod(F.xxhash64("item"), F.lit(_PLACES)), F.coalesce("baskets", F.lit(1))
     entry = F.struct(place.alias("place"), "item", *links.drop("owner", "item").columns)
     copies = (
-        skew_join(links, counts.where("baskets > 1"), "owner", "left")
+        skew_join(links, large, "owner", "left")
         .withColumn("basket", F.floor(place / _PLACES * baskets))
         .withColumn("met", F.explode(F.sequence(F.lit(0), baskets - 1)))
         .withColumns({"low": F.least("basket", "met"), "high": F.greatest("basket", "met")})

@@ -2,8 +2,8 @@
 
 No owner is sampled or cut short. The work is kept in check in three ways:
 
-- An owner's pairs never become rows. An item's partners travel as arrays to one task, which adds
-  them up and passes on only the totals that can still matter.
+- An owner's pairs never become rows. An item's partners travel in compressed parcels to one task,
+  which adds them up and passes on only the totals that can still matter.
 - A popular item is split into lanes by owner, and a large owner into baskets.
 - An owner who has so many items that their pairs would outweigh all others is never paired up. What
   they add is looked up for the pairs that the other owners produce.
@@ -12,7 +12,7 @@ No owner is sampled or cut short. The work is kept in check in three ways:
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.baskets import partner_lists
+from cinetally.operators import parcels
+from cinetally.operators.baskets import large_owners, partner_lists
 from cinetally.operators.joins import skew_join, spread, stack
 from cinetally.operators.ranking import top_k
 
@@ -30,6 +31,9 @@ from cinetally.operators.ranking import top_k
 MEETINGS_PER_BUNDLE = 400_000
 BUNDLES_PER_TASK = 200
 
+# Up to this many bundles share an address, so that their parcels are large enough to compress.
+BUNDLES_PER_ADDRESS = 16
+
 # An owner is dominant if the square of their items is more than this many times all links. Each
 # takes one bit of a signed byte; any beyond that are paired up like everyone else.
 DOMINANCE = 16
@@ -44,11 +48,14 @@ class _Workload(NamedTuple):
     meetings: int
 
 
-def frequent_pairs(links: DataFrame, min_owners: int) -> DataFrame:
+def frequent_pairs(
+    links: DataFrame, min_owners: int, figures: DataFrame | None = None
+) -> DataFrame:
     """Both directions of each (item, other) that at least `min_owners` owners have in common.
 
     `shared` counts those owners. If the links have a `weight`, `product` sums the products of their
-    two weights.
+    two weights. A table of `figures`, one for each `item`, adds the item's figure as it is and that
+    of the other as `other_<figure>`. They are joined while each pair is still a single row.
     """
     carry, measures = [], ["shared"]
     if "weight" in links.columns:
@@ -58,16 +65,21 @@ def frequent_pairs(links: DataFrame, min_owners: int) -> DataFrame:
     kept = skew_join(links, _items(links, load).where(F.col("owners") >= min_owners), "item")
     totals = {"shared": F.sum("shared") + F.max("held"), "product": F.sum("product")}
     pairs = (
-        _lane_totals(kept, load, [*carry, "holders"], min_shared=min_owners)
+        _lane_totals(kept, large_owners(links), load, [*carry, "holders"], min_shared=min_owners)
         .groupBy("item", "other")
         .agg(*(totals[name].alias(name) for name in measures))
         .where(F.col("shared") >= min_owners)
     )
     if carry and load.dominant:
         pairs = _add_products(pairs, links, load.dominant)
-    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    directions = F.inline(F.array(F.struct("item", "other"), mirrored))
-    return pairs.select(directions, *measures)
+    swapped = {"item": "other", "other": "item"}
+    if figures is not None:
+        _, name = figures.columns
+        pairs = skew_join(pairs, figures, "item")
+        pairs = skew_join(pairs, figures.toDF("other", f"other_{name}"), "other")
+        swapped |= {name: f"other_{name}", f"other_{name}": name}
+    mirrored = F.struct(*(F.col(source).alias(name) for name, source in swapped.items()))
+    return pairs.select(F.inline(F.array(F.struct(*swapped), mirrored)), *measures)
 
 
 def top_overlaps(links: DataFrame, k: int) -> DataFrame:
@@ -77,7 +89,8 @@ def top_overlaps(links: DataFrame, k: int) -> DataFrame:
     """
     load = _measure(links, MAX_DOMINANT_OWNERS)
     items = _items(links, load)
-    contenders = _lane_totals(skew_join(links, items, "item"), load, ["holders"], best=k)
+    marked = skew_join(links, items, "item")
+    contenders = _lane_totals(marked, large_owners(links), load, ["holders"], best=k)
     if load.dominant:
         contenders = stack([contenders, _held_contenders(items, len(load.dominant), k)])
     shared = (F.sum("shared") + F.max("held")).alias("shared")
@@ -112,6 +125,7 @@ def _items(links: DataFrame, load: _Workload) -> DataFrame:
 
 def _lane_totals(
     links: DataFrame,
+    large: DataFrame,
     load: _Workload,
     carry: Sequence[str],
     min_shared: int = 1,
@@ -156,16 +170,38 @@ def _lane_totals(
             totals = totals[totals.split | (totals.groupby("item").cumcount() < best)]
         return pa.Table.from_pandas(totals.drop(columns="split"), preserve_index=False)
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in parcels.chunks(batches):
+            groups = parcels.rows_by_value(chunk["bundle"].to_numpy() % addresses)
+            yield parcels.as_batch({address: packed(chunk.take(at)) for address, at in groups})
+
+    def packed(rows: pa.RecordBatch) -> bytes:
+        columns = [*rows.select(scalars).columns, *(rows[name].flatten() for name in arrays)]
+        return parcels.pack(*map(np.asarray, [rows["other_item"].value_lengths(), *columns]))
+
+    def add_up_parcels(received: pa.Table) -> pa.Table:
+        lengths, *columns = parcels.unpack(received["parcel"].to_pylist())
+        columns, bounds = dict(zip([*scalars, *arrays], columns)), np.r_[0, np.cumsum(lengths)]
+        columns |= {name: pa.ListArray.from_arrays(bounds, columns[name]) for name in arrays}
+        rows, groups = pa.table(columns), parcels.rows_by_value(columns["bundle"])
+        return pa.concat_tables(add_up(rows.take(at)) for _, at in groups)
+
+    scalars = ["bundle", "item", "split", *carry]
+    arrays = [f"other_{name}" for name in ("item", *carry)]
     bundles = max(1, math.ceil(load.meetings / MEETINGS_PER_BUNDLE))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    addresses = max(4 * cores, math.ceil(bundles / BUNDLES_PER_ADDRESS))
     lanes = F.ceil(F.col("owners") * (bundles / max(1, load.links)))
     lane = F.pmod(F.xxhash64("owner"), lanes)
     routes = {"split": lanes > 1, "bundle": F.pmod(F.xxhash64("item", lane), F.lit(bundles))}
     paired = links.where(~F.col("owner").isin(load.dominant))
-    lists = partner_lists(paired, carry, both_ways=best is not None).withColumns(routes)
+    lists = partner_lists(paired, carry, best is not None, large).withColumns(routes)
+    dealt = lists.select(*scalars, *arrays).mapInArrow(deal, parcels.SCHEMA)
+    schema = "item long, other long, shared long, product double, held long"
     return (
-        spread(lists.drop("owner", "owners"), "bundle", at_least=bundles // BUNDLES_PER_TASK)
-        .groupBy("bundle")
-        .applyInArrow(add_up, "item long, other long, shared long, product double, held long")
+        spread(dealt, "address", at_least=bundles // BUNDLES_PER_TASK)
+        .groupBy("address")
+        .applyInArrow(add_up_parcels, schema)
     )
 
 

@@ -2,8 +2,8 @@
 
 import numpy as np
 
-from cinetally.operators import minhash, parcels
-from tests.support import assert_rows
+from cinetally.operators import cooccurrence, minhash, parcels
+from tests.support import assert_rows, frame, plan_of
 
 
 def test_parcels_keep_every_bit():
@@ -18,3 +18,13 @@ def test_only_shared_buckets_become_rows_however_a_set_is_sliced(spark, monkeypa
     sliced_twin = spark.range(10).selectExpr("-1L AS owner", "id AS item", "40L AS size")
     buckets = minhash._buckets(strangers.union(sliced_twin), bands=7, hashes=4, shards=3)
     assert_rows(buckets.groupBy("owner").count(), [(-1, 7), (0, 7)])
+
+
+def test_partners_travel_in_parcels_and_both_ends_get_their_figures(spark):
+    rows = [(owner, item, float(item)) for owner in range(3) for item in (1, 2)]
+    links = frame(spark, rows, "owner bigint, item bigint, weight float")
+    figures = frame(spark, [(1, 7), (2, 8)], "item long, n int")
+    pairs = cooccurrence.frequent_pairs(links, 2, figures)
+    assert "hashpartitioning(address" in plan_of(pairs)
+    found = pairs.select("item", "other", "n", "other_n", "shared", "product")
+    assert_rows(found, [(1, 2, 7, 8, 3, 6.0), (2, 1, 8, 7, 3, 6.0)])
