@@ -44,16 +44,22 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def write_table(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, max_files: int | None = None, is_stored: bool = False
+) -> DataFrame:
     """Replace the content of a folder with `rows` as Parquet, and return the stored table.
 
     `max_files` caps the number of data files. It adds a shuffle, so that only the write itself is
-    narrowed to that many tasks and the work before it stays parallel.
+    narrowed to that many tasks and the work before it stays parallel. Where `rows` just reads a
+    table, `is_stored` spares that shuffle: each writer streams its share of the compressed files.
     """
     if max_files is None:
         writer = rows.write
     elif max_files >= 1:
-        gathered = rows.repartitionById(max_files, F.spark_partition_id() % max_files)
+        if is_stored:
+            gathered = rows.coalesce(max_files)
+        else:
+            gathered = rows.repartitionById(max_files, F.spark_partition_id() % max_files)
         writer = gathered.write.options(**_CAPPED_FILE_OPTIONS)
     else:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
