@@ -25,6 +25,7 @@ from cinetally.functions.ratings import (
 from cinetally.operators.joins import skew_join
 from cinetally.operators.ranking import top_k
 from cinetally.operators.sessions import number_sessions, span_bounds, time_slot
+from cinetally.operators.shares import Shares
 from cinetally.plans.views import identified
 from cinetally.schemas import HIGHEST_STAR, LOWEST_STAR
 
@@ -118,15 +119,24 @@ def campaign_days(
 
     `extreme_raters` counts those who gave the lowest or highest star, the mark of a campaign.
     """
+
+    def count_raters(share: DataFrame) -> DataFrame:
+        return (
+            share.groupBy("movieid", "day", "userid")
+            .agg(F.bool_or(F.col("rating").isin(LOWEST_STAR, HIGHEST_STAR)).alias("extreme"))
+            .groupBy("movieid", "day")
+            .agg(F.count("*").alias("raters"), F.count_if("extreme").alias("extreme_raters"))
+        )
+
+    votes = ratings.where(has_both_ids() & is_vote() & has_plausible_time())
+    votes = votes.withColumn("day", rating_day())
+    shares = Shares(votes, "movieid", "day")
     raters = F.col("raters")
     baseline = Window.partitionBy("movieid").orderBy("day").rangeBetween(-baseline_days, -1)
     rating_date = F.date_from_unix_date("day").alias("rating_date")
     return (
-        ratings.where(has_both_ids() & is_vote() & has_plausible_time())
-        .groupBy("movieid", rating_day().alias("day"), "userid")
-        .agg(F.bool_or(F.col("rating").isin(LOWEST_STAR, HIGHEST_STAR)).alias("extreme"))
-        .groupBy("movieid", "day")
-        .agg(F.count("*").alias("raters"), F.count_if("extreme").alias("extreme_raters"))
+        shares.apply(count_raters, votes)
+        .repartition(shares.tasks, "movieid")
         .withColumn("prior_raters", F.coalesce(F.sum(raters).over(baseline), F.lit(0)))
         .where((raters >= min_raters) & (baseline_days * raters >= surge * F.col("prior_raters")))
         .select("movieid", rating_date, "raters", "prior_raters", "extreme_raters")
