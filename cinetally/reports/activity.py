@@ -97,11 +97,16 @@ def movie_stats_history(ratings: DataFrame) -> DataFrame:
 
 def weekly_trending(ratings: DataFrame, size: int = 10) -> DataFrame:
     """For each week, the movies whose distinct raters grew most over the week before."""
+
+    def count_raters(share: DataFrame) -> DataFrame:
+        return share.groupBy("movieid", "week").agg(F.count_distinct("userid").alias("raters"))
+
+    rated = ratings.where(has_both_ids() & has_plausible_time()).withColumn("week", rating_week())
+    shares = Shares(rated, "movieid", "week")
     week_before = Window.partitionBy("movieid").orderBy("week").rangeBetween(-7, -7)
     growing = (
-        ratings.where(has_both_ids() & has_plausible_time())
-        .groupBy("movieid", rating_week().alias("week"))
-        .agg(F.count_distinct("userid").alias("raters"))
+        shares.apply(count_raters, rated)
+        .repartition(shares.tasks, "movieid")
         .withColumn("prior_raters", F.coalesce(F.sum("raters").over(week_before), F.lit(0)))
         .withColumn("gain", F.col("raters") - F.col("prior_raters"))
         .where(F.col("gain") > 0)
