@@ -29,7 +29,8 @@ def cluster_user_tastes(
     """
     space = GenreSpace.of_allowed_genres(movies, genre_names)
     mix = space.vector("mentions[{i}] / mention_count").alias("mix")
-    mixes = space.user_mentions(links(ratings)).select("userid", "mention_count", mix)
+    rated = materialize(links(ratings), "links")
+    mixes = space.user_mentions(rated).select("userid", "mention_count", mix)
     members = assign_audiences(mixes, count)
     centres = members.groupBy("cluster_id").agg(space.vector("avg(mix[{i}])").alias("centre"))
     distance = space.total("pow(mix[{i}] - centre[{i}], 2)").alias("distance")

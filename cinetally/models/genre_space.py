@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import skew_join
+from cinetally.operators.shares import Shares
 from cinetally.plans.views import movie_genres
 from cinetally.sources.scratch import materialize
 
@@ -44,13 +45,15 @@ class GenreSpace:
         return F.expr(" + ".join(element.format(i=i) for i in range(len(self.names))))
 
     def user_mentions(self, links: DataFrame) -> DataFrame:
-        """For each user with a labelled movie, the `mentions` of each genre and `mention_count`."""
-        return (
-            skew_join(links, self.movies, "movieid")
-            .groupBy("userid")
-            .agg(self.vector("sum(labels[{i}])").alias("mentions"))
-            .withColumn("mention_count", self.total("mentions[{i}]"))
-        )
+        """For each user with a labelled movie, the `mentions` of each genre and `mention_count`.
+
+        `links` is read several times, so it should be a stored table.
+        """
+        sums = self.vector("sum(labels[{i}])").alias("mentions")
+        shares = Shares(links, "userid")
+        labelled = skew_join(links, shares.lookup(self.movies), "movieid")
+        users = shares.apply(lambda rows: rows.groupBy("userid").agg(sums), labelled)
+        return users.withColumn("mention_count", self.total("mentions[{i}]"))
 
 
 def hashed_genre_mixes(links: DataFrame, movies: DataFrame) -> DataFrame:

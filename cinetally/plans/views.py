@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from cinetally.functions.ratings import has_both_ids, is_vote, vote_totals
 from cinetally.functions.titles import genre_pieces
 from cinetally.operators.ranking import greatest_per_key
+from cinetally.operators.shares import Shares
 
 PAIR = ("userid", "movieid")
 
 
 def links(ratings: DataFrame) -> DataFrame:
     """The distinct (userid, movieid) pairs of the rows that have both ids."""
-    return ratings.where(has_both_ids()).select(*PAIR).distinct()
+    pairs = ratings.where(has_both_ids()).select(*PAIR)
+    return Shares(pairs, *PAIR).apply(lambda share: share.distinct(), pairs)
 
 
 def latest_votes(ratings: DataFrame) -> DataFrame:
